@@ -17,12 +17,12 @@ __all__ = [
     "json_path",
     "strict_json_value",
     "strict_json_object",
+    "with_strict_json",
     "variant_type",
     "is_json_object",
     "json_string",
     "json_integer",
     "json_string_or_null",
-    "explode_once",
 ]
 
 
@@ -51,26 +51,58 @@ def _array_element(arr: Column, index: int) -> Column:
     return F.try_variant_get(arr, f"$[{index}]", "variant")
 
 
-def strict_json_value(text: Column) -> Column:
-    """Variant of ``text`` when it is exactly one JSON value, else NULL.
+def _wrapped_parse(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
 
-    White space may surround the value. The text is parsed as the only
-    element of an array, ``[text]``: the parser must then reach our closing
-    bracket, so trailing junk fails the parse or shows up as a second element.
-    The one way to close the array early is a ``]`` inside the text, so only
-    texts holding a ``]`` are checked once more as ``[text,0]``, which must
-    give exactly two elements.
+def _single_value(wrapped: Column, text: Column) -> Column:
+    """Element 0 of ``[text]`` when ``text`` was exactly one JSON value.
+
+    The parser must reach our closing bracket, so trailing junk fails the
+    parse or shows up as a second element. The one way to close the array
+    early is a ``]`` inside the text, so only texts holding a ``]`` are
+    parsed once more as ``[text,0]``, which must give exactly two elements.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = wrapped.isNotNull() & _array_element(wrapped, 1).isNull()
     probe = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    closes_in_text = (
-        _array_element(probe, 1).isNull() | _array_element(probe, 2).isNotNull()
-    )
+    closes_in_text = _array_element(probe, 1).isNull() | _array_element(probe, 2).isNotNull()
     no_early_close = (F.instr(text, "]") == 0) | ~closes_in_text
     return F.when(single & no_early_close, _array_element(wrapped, 0))
 
 
+# An object value starts with '{' after optional JSON white space.
+_OBJECT_START = r"^[ \t\n\r]*\{"
+
+
+def strict_json_value(text: Column) -> Column:
+    """Variant of ``text`` when it is exactly one JSON value, else NULL.
+
+    White space may surround the value; repeated keys make it NULL. As a
+    single column expression the parse may run more than once per row;
+    :func:`with_strict_json` parses once.
+    """
+    return _single_value(_wrapped_parse(text), text)
+
+
+def with_strict_json(df: DataFrame, text: str, name: str, *keep: str, objects_only: bool = True) -> DataFrame:
+    """``keep…, text, name``: the text's strict JSON value (see
+    :func:`strict_json_value`) or NULL, parsed exactly once per row.
+
+    Each stage is its own projection and the last is a one-element explode:
+    Catalyst does not inline an expensive expression used twice, and a filter
+    on ``name`` cannot be pushed below the explode, where it would repeat
+    the parse. With ``objects_only`` a value that is not an object is NULL;
+    after a successful parse that is read from the first character.
+    """
+    t = F.col(text)
+    wrapped = df.select(*keep, t, _wrapped_parse(t).alias("_wrapped"))
+    single = wrapped.select(*keep, t, _single_value(F.col("_wrapped"), t).alias("_value"))
+    value = F.col("_value")
+    if objects_only:
+        value = F.when(t.rlike(_OBJECT_START), value)
+    return single.select(*keep, t, F.explode(F.array(value)).alias(name))
+
+
 def variant_type(v: Column) -> Column:
     """Spark's type name of a variant value: STRING, BIGINT, OBJECT<...>, ..."""
     return F.schema_of_variant(v)
@@ -82,8 +114,7 @@ def is_json_object(v: Column) -> Column:
 
 def strict_json_object(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON object, else NULL."""
-    value = strict_json_value(text)
-    return F.when(is_json_object(value), value)
+    return F.when(text.rlike(_OBJECT_START), strict_json_value(text))
 
 
 def json_string_or_null(v: Column, path: str) -> Column:
@@ -110,13 +141,3 @@ def json_integer(v: Column, path: str) -> Column:
     """
     field = F.try_variant_get(v, path, "variant")
     return F.when(variant_type(field) == "BIGINT", F.try_variant_get(field, "$", "bigint"))
-
-
-def explode_once(df: DataFrame, value: Column, name: str, *keep: str) -> DataFrame:
-    """Project ``value`` as column ``name`` behind an optimizer barrier.
-
-    A filter on a parsed column would otherwise be pushed below the
-    projection with the parse inlined, parsing every line twice. A
-    one-element explode keeps the parse in one place and costs nothing.
-    """
-    return df.select(*keep, F.explode(F.array(value)).alias(name))

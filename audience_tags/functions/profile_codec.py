@@ -7,10 +7,10 @@ any rule parses to NULL as a whole, so callers can quarantine it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .json_fields import strict_json_object, variant_type
+from .json_fields import variant_type, with_strict_json
 
 # Field separator of a profile line, and the separator between its ids.
 FIELD_SEP = "\x01"
@@ -28,69 +28,77 @@ def profile_uid(line: Column) -> Column:
     return F.substring_index(line, FIELD_SEP, 1)
 
 
-def _entry_id(entry: Column) -> Column:
-    field = F.try_variant_get(entry, "$.id", "variant")
-    kind = variant_type(field)
+def _entry_fields(entry: Column) -> Column:
+    """The raw ``id``, ``w`` and ``advs`` of one tax entry with their variant types."""
+    id_v = F.try_variant_get(entry, "$.id", "variant")
+    w_v = F.try_variant_get(entry, "$.w", "variant")
+    return F.struct(
+        id_v.alias("id_v"),
+        variant_type(id_v).alias("id_t"),
+        w_v.alias("w_v"),
+        variant_type(w_v).alias("w_t"),
+        F.try_variant_get(entry, "$.advs", "array<variant>").alias("advs_v"),
+    )
+
+
+def _entry_id(raw: Column) -> Column:
+    kind = raw["id_t"]
     # Integers beyond 64 bits are stored as DECIMAL(p,0) with p >= 19.
     integral = (kind == "BIGINT") | kind.rlike(r"^DECIMAL\((19|[2-9][0-9]|1[0-9][0-9]),0\)$")
-    return (
-        F.when(kind == "STRING", F.try_variant_get(field, "$", "string"))
-        .when(integral, F.try_variant_get(field, "$", "string"))
-    )
+    return F.when((kind == "STRING") | integral, F.try_variant_get(raw["id_v"], "$", "string"))
 
 
-def _entry_weight(entry: Column) -> Column:
+def _entry_weight(raw: Column) -> Column:
     """Weight truncated toward zero; NULL when missing, not numeric or beyond int32."""
-    field = F.try_variant_get(entry, "$.w", "variant")
-    kind = variant_type(field)
-    text = F.try_variant_get(field, "$", "string")
+    kind, value = raw["w_t"], raw["w_v"]
+    text = F.try_variant_get(value, "$", "string")
     numeric = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
     from_text = F.when(
         text.rlike(WEIGHT_TEXT),
         F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("int"),
     )
-    return (
-        F.when(numeric, F.try_variant_get(field, "$", "int"))
-        .when(kind == "STRING", from_text)
-        .cast("bigint")
-    )
+    return F.when(numeric, F.try_variant_get(value, "$", "int")).when(kind == "STRING", from_text).cast("bigint")
 
 
-def _entry_sites(entry: Column) -> Column:
-    items = F.try_variant_get(entry, "$.advs", "array<variant>")
+def _entry_sites(raw: Column) -> Column:
+    items = raw["advs_v"]
     all_strings = F.forall(items, lambda x: variant_type(x) == "STRING")
-    return F.when(
-        all_strings, F.transform(items, lambda x: F.try_variant_get(x, "$", "string"))
-    )
+    return F.when(all_strings, F.transform(items, lambda x: F.try_variant_get(x, "$", "string")))
 
 
-def parse_profile_line(line: Column) -> Column:
-    """Typed profile ``struct<uid, ids, tax>`` of a stored line, or NULL if invalid.
+def with_parsed_profile(lines: DataFrame, name: str, *keep: str) -> DataFrame:
+    """``keep…, line, name``: each stored line with its typed profile
+    ``struct<uid, ids, tax>``, or NULL when the line is invalid.
 
     Rules: at least three U+0001 fields (later ones ignored); ids are the
     non-empty U+0003 parts of field 2; field 3 is one JSON object without
     repeated keys whose ``tax`` is an array of objects with ``id`` (string
     or integer, read as text), ``w`` (number, or signed decimal text,
     truncated toward zero, within int32) and ``advs`` (array of strings).
+
+    Every stage is a projection of its own so each parse and lookup runs
+    once per line (see ``with_strict_json``).
     """
-    fields = F.split(line, FIELD_SEP, -1)
-    body = strict_json_object(F.get(fields, 2))
-    entries = F.try_variant_get(body, "$.tax", "array<variant>")
-    tax = F.transform(
-        entries,
-        lambda e: F.struct(
-            _entry_weight(e).alias("w"), _entry_id(e).alias("id"), _entry_sites(e).alias("advs")
-        ),
-    )
-    ids = F.filter(F.split(F.get(fields, 1), ID_SEP, -1), lambda x: x != "")
-    complete = F.forall(
-        tax, lambda t: t["w"].isNotNull() & t["id"].isNotNull() & t["advs"].isNotNull()
+    cols = [*keep, "line"]
+    fields = lines.select(*cols, F.split("line", FIELD_SEP, -1).alias("_f"))
+    bodies = with_strict_json(
+        fields.select(*cols, "_f", F.get("_f", 2).alias("_body_text")), "_body_text", "_body", *cols, "_f"
     )
-    valid = (F.size(fields) >= 3) & entries.isNotNull() & complete
-    return F.when(
-        valid,
-        F.struct(F.get(fields, 0).alias("uid"), ids.alias("ids"), tax.alias("tax")),
+    entries = bodies.select(*cols, "_f", F.try_variant_get("_body", "$.tax", "array<variant>").alias("_entries"))
+    raw = entries.select(*cols, "_f", "_entries", F.transform("_entries", _entry_fields).alias("_raw"))
+    typed = raw.select(
+        *cols,
+        "_f",
+        "_entries",
+        F.transform(
+            "_raw", lambda r: F.struct(_entry_weight(r).alias("w"), _entry_id(r).alias("id"), _entry_sites(r).alias("advs"))
+        ).alias("_tax"),
     )
+    complete = F.forall("_tax", lambda t: t["w"].isNotNull() & t["id"].isNotNull() & t["advs"].isNotNull())
+    valid = (F.size("_f") >= 3) & F.col("_entries").isNotNull() & complete
+    ids = F.filter(F.split(F.get("_f", 1), ID_SEP, -1), lambda x: x != "")
+    profile = F.when(valid, F.struct(F.get("_f", 0).alias("uid"), ids.alias("ids"), F.col("_tax").alias("tax")))
+    return typed.select(*cols, F.explode(F.array(profile)).alias(name))
 
 
 def render_profile_line(uid: Column, ids: Column, tax: Column) -> Column:

@@ -1,6 +1,6 @@
 """Turning raw event-log lines into typed events.
 
-Each line is parsed once into a variant (see ``explode_once``); every field
+Each line is parsed once into a variant (see ``with_strict_json``); every field
 is then read by its JSON type from that variant.
 """
 
@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import (
-    explode_once,
     json_integer,
     json_path,
     json_string,
     json_string_or_null,
-    strict_json_object,
+    with_strict_json,
 )
 
 # Output column -> (path in the event object, JSON type read there).
@@ -53,7 +52,7 @@ def parse_event_lines(log: DataFrame) -> DataFrame:
     repeated keys. Empty lines are left out here.
     """
     non_empty = log.where(F.length("line") > 0)
-    return explode_once(non_empty, strict_json_object(F.col("line")), "event", "day_id", "line")
+    return with_strict_json(non_empty, "line", "event", "day_id")
 
 
 def extract_event_fields(

@@ -19,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_fields import explode_once
-from ..functions.profile_codec import parse_profile_line, profile_uid, render_profile_line
+from ..functions.profile_codec import profile_uid, render_profile_line, with_parsed_profile
 
 CONTRIBUTION_TYPE = "struct<id:string,listed:boolean,entry:boolean,w:bigint,adv:string>"
 
@@ -141,7 +140,7 @@ def merge_profiles(*sources: DataFrame, keys: tuple[str, ...] = ("uid",)) -> Dat
 
 def parse_profile_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Stored lines with their parse: ``keep…, line, profile`` (NULL when invalid)."""
-    return explode_once(lines, parse_profile_line(F.col("line")), "profile", *keep, "line")
+    return with_parsed_profile(lines, "profile", *keep)
 
 
 def parsed_profiles(lines: DataFrame, *keep: str) -> DataFrame:

@@ -64,7 +64,20 @@ def read_event_log(
         df = df.withColumn("day_id", F.lit(parse_day(day)))
     elif day is not None:
         df = df.where(F.col("day_id") == F.lit(parse_day(day)))
-    return df.select(F.col("day_id").cast("date").alias("day_id"), "line")
+    return spread(df.select(F.col("day_id").cast("date").alias("day_id"), "line"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan yields fewer partitions.
+
+    Parsing log lines is CPU-bound; a small file with few row groups would
+    otherwise be parsed by few tasks. Large inputs already have more splits
+    than cores and are left as they are (no shuffle).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def parse_day(day: str | dt.date) -> dt.date:
