@@ -30,6 +30,23 @@ from . import inputs
 # Most files a daily profile folder is written as.
 DAILY_MAX_FILES = 50
 
+# DuckDB statements of what the lookup-table jobs return.
+_RULE_PARTS_SQL = """
+    SELECT parts[1] AS key, parts[2] AS rule_id
+    FROM (SELECT string_split(line, chr(9)) AS parts FROM tag_rules)
+    WHERE len(parts) >= 2 AND parts[1] <> '' AND parts[2] <> ''"""
+PRIVATE_RULE_TABLE_SQL = f"SELECT key, max(rule_id) AS rule_id FROM ({_RULE_PARTS_SQL}) GROUP BY key"
+RULE_KEY_CONFLICTS_SQL = f"""
+    SELECT key, list_sort(list(DISTINCT rule_id)) AS rule_ids, max(rule_id) AS kept
+    FROM ({_RULE_PARTS_SQL}) GROUP BY key HAVING count(DISTINCT rule_id) >= 2"""
+GROUP_DICT_ENTRIES_SQL = r"""
+    SELECT replace(parts[1], '+', ' ') AS key, unnest(parts[2:]) AS tag
+    FROM (SELECT string_split(text, chr(9)) AS parts
+          FROM (SELECT regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS text FROM group_dict)
+          WHERE text <> '')
+    WHERE len(parts) >= 2"""
+MERGED_GROUP_DICT_SQL = f"SELECT key, list_sort(list(DISTINCT tag)) AS tags FROM ({GROUP_DICT_ENTRIES_SQL}) GROUP BY key"
+
 
 # Reading the log --------------------------------------------------------------
 

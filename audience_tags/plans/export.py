@@ -18,9 +18,80 @@ from ..operators import serving as S
 from ..sources.files import check_no_overlap, new_run_dir
 from ..sources.tables import MOBILE_TAGS, PC_TAGS, day_slice, latest_day, parse_day, read_table, table_path
 from ..sources.writers import write_command_shards
+from .reference_sql import VALID_TAG_TOKENS_SQL, base62_sql, command_columns_sql
 
 PLATFORMS = ("mobile", "pc")
 
+# DuckDB statements of what the exports return, over views named after the
+# tables; ``D`` is the export day, by default the latest day of mobile_tags.
+LATEST_MOBILE_DAY_SQL = "(SELECT max(day_id) FROM mobile_tags)"
+LATEST_PC_DAY_SQL = "(SELECT max(day_id) FROM pc_tags)"
+
+
+def mobile_export_sql(mode: str, day_sql: str = LATEST_MOBILE_DAY_SQL) -> str:
+    whole = "AND m.updtime > x.d - 30 AND (m.credit < 50 OR m.credit > 97)" if mode == "whole" else ""
+    return f"""
+        SELECT {command_columns_sql()} FROM (
+          SELECT DISTINCT m.zuid AS key, 3888000 AS ttl,
+                 array_to_string(list_filter(m.tags, lambda t: t IS NOT NULL), ',') AS value
+          FROM mobile_tags m, (SELECT {day_sql} AS d) x
+          WHERE m.day_id = x.d AND length(m.zuid) = 32 AND len(m.tags) >= 1 {whole})"""
+
+
+def pc_export_sql(mode: str, day_sql: str = LATEST_PC_DAY_SQL) -> str:
+    if mode == "whole":
+        ttl, extra, group = "(30 - datediff('day', v.updtime, x.d)) * 86400", "AND v.updtime > x.d - 30", "v.uid, v.updtime, x.d"
+    else:
+        ttl, extra, group = "2592000", "", "v.uid"
+    return f"""
+        SELECT {command_columns_sql()} FROM (
+          SELECT v.uid AS key, {ttl} AS ttl,
+                 array_to_string(list_transform(list_sort(list(DISTINCT v.tag)), lambda t: {base62_sql('t')}), ',') AS value
+          FROM ({VALID_TAG_TOKENS_SQL}) v, (SELECT {day_sql} AS d) x
+          WHERE v.day_id = x.d AND v.tag IS NOT NULL {extra}
+          GROUP BY {group})"""
+
+
+def serving_export_sql(mode: str, day_sql: str = LATEST_MOBILE_DAY_SQL) -> str:
+    return f"""
+        SELECT 'mobile' AS platform, * FROM ({mobile_export_sql(mode, day_sql)})
+        UNION ALL
+        SELECT 'pc' AS platform, * FROM ({pc_export_sql(mode, day_sql)})"""
+
+
+VALID_MOBILE_DEVICES_SQL = "SELECT * FROM mobile_tags WHERE length(zuid) = 32 AND len(tags) >= 1"
+RECENT_MOBILE_DEVICES_SQL = f"""
+    SELECT m.* FROM mobile_tags m, (SELECT {LATEST_MOBILE_DAY_SQL} AS d) x
+    WHERE m.day_id = x.d AND m.updtime > x.d - 30"""
+MOBILE_CREDIT_OUTLIERS_SQL = "SELECT * FROM mobile_tags WHERE credit < 50 OR credit > 97"
+MOBILE_REJECTED_ROWS_SQL = f"""
+    SELECT * FROM (
+      SELECT m.*, CASE WHEN m.zuid IS NULL OR length(m.zuid) <> 32 THEN 'bad_id'
+                       WHEN m.tags IS NULL OR len(m.tags) = 0 THEN 'no_tags' END AS reason
+      FROM mobile_tags m, (SELECT {LATEST_MOBILE_DAY_SQL} AS d) x WHERE m.day_id = x.d)
+    WHERE reason IS NOT NULL"""
+PC_VALID_TAGS_SQL = f"SELECT uid, updtime, day_id, tag FROM ({VALID_TAG_TOKENS_SQL}) WHERE tag IS NOT NULL"
+PC_REJECTED_TOKENS_SQL = f"SELECT uid, updtime, day_id, token FROM ({VALID_TAG_TOKENS_SQL}) WHERE tag IS NULL"
+PC_TAG_SETS_SQL = f"""
+    SELECT day_id, uid, tag_ids, array_to_string(list_transform(tag_ids, lambda t: {base62_sql('t')}), ',') AS value
+    FROM (SELECT day_id, uid, list_sort(list(DISTINCT tag)) AS tag_ids
+          FROM ({VALID_TAG_TOKENS_SQL}) WHERE tag IS NOT NULL GROUP BY day_id, uid)"""
+BASE62_TAG_CODES_SQL = f"""
+    SELECT tag, {base62_sql('tag')} AS code
+    FROM (SELECT DISTINCT tag FROM ({VALID_TAG_TOKENS_SQL}) WHERE tag IS NOT NULL)"""
+MOBILE_INCR_EXPORT_SQL = mobile_export_sql("incr")
+MOBILE_WHOLE_EXPORT_SQL = mobile_export_sql("whole")
+PC_INCR_EXPORT_SQL = pc_export_sql("incr")
+PC_WHOLE_EXPORT_SQL = pc_export_sql("whole")
+SERVING_EXPORT_JOB_SQL = serving_export_sql("incr")
+SHARD_LOAD_REPORT_SQL = f"""
+    SELECT platform, partition_id, count(*) AS commands, count(DISTINCT key) AS keys,
+           CAST(sum(strlen(kv) + 2) AS BIGINT) AS bytes
+    FROM ({SERVING_EXPORT_JOB_SQL}) GROUP BY platform, partition_id"""
+PC_KEY_CONFLICTS_SQL = f"""
+    SELECT key, count(*) AS commands, min(ttl) AS min_ttl, max(ttl) AS max_ttl
+    FROM ({PC_WHOLE_EXPORT_SQL}) GROUP BY key HAVING count(*) >= 2"""
+
 
 def _mobile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MOBILE_TAGS)

@@ -26,6 +26,16 @@ from .daily import daily_profile_job, daily_profiles
 WHOLE_MAX_FILES = 60
 INCREMENT_MAX_FILES = 40
 
+# DuckDB statements of what the line-level jobs return.
+INCREMENTAL_PROFILE_JOB_SQL = """
+    SELECT d.uid, d.line
+    FROM (SELECT split_part(line, chr(1), 1) AS uid, line FROM profile_daily
+          WHERE day_id = (SELECT max(day_id) FROM profile_daily)) d
+    JOIN (SELECT split_part(line, chr(1), 1) AS uid FROM profile_history) w ON d.uid = w.uid"""
+PROFILE_UID_CONFLICTS_SQL = """
+    SELECT split_part(line, chr(1), 1) AS uid, count(*) AS lines, count(DISTINCT line) AS distinct_lines
+    FROM profile_history GROUP BY 1 HAVING count(*) >= 2"""
+
 
 def parsed_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid stored lines of history and daily tables as typed profiles."""
