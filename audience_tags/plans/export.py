@@ -266,7 +266,7 @@ def check_command_files(spark: SparkSession, path: str, shards: int = DEFAULT_SH
     and each piece is checked: declared lengths must equal the UTF-8 byte
     lengths of key, ttl and value. Bytes after a frame in its piece are bad.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     pieces = files.select(
         "platform", F.col("partition_id").cast("int"), F.explode(F.split("value", _BEFORE_HEADER, -1)).alias("piece")
     )
