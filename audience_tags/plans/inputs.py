@@ -17,6 +17,7 @@ from ..sources.tables import (
     read_event_log,
     read_lines,
     read_table,
+    spread,
     table_path,
 )
 
@@ -46,11 +47,13 @@ def dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, PROFILE_HISTORY).select("line")
+    """Stored merged profile lines; spread over all cores when the scan is
+    small, since parsing them is CPU-bound."""
+    return spread(read_table(spark, tables_dir, PROFILE_HISTORY).select("line"))
 
 
 def daily_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, PROFILE_DAILY).select(F.col("day_id").cast("date"), "line")
+    return spread(read_table(spark, tables_dir, PROFILE_DAILY).select(F.col("day_id").cast("date"), "line"))
 
 
 def stored_profile_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
