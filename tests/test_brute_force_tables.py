@@ -194,3 +194,55 @@ def test_pc_tokens_split_exactly(spark, odd):
     assert Counter(tuple(r) for r in export.pc_rejected_tokens(spark, odd).collect()) == rejected
     codes = {r.tag: r.code for r in export.base62_tag_codes(spark, odd).collect()}
     assert codes == {t: B.base62(t) for (_, _, _, t) in valid}
+
+
+def _parsed_stored(odd):
+    return [p for p in (B.parse_profile(l) for _, _, l in _stored(odd)) if p is not None]
+
+
+def test_tax_entries_and_merged_parts(spark, odd):
+    parsed = _parsed_stored(odd)
+    entries = Counter((u, i, w, tuple(a)) for u, _, tax in parsed for i, w, a in tax)
+    got = Counter((r.uid, r.id, r.w, tuple(r.advs)) for r in whole.profile_tax_entries(spark, odd).collect())
+    assert got == entries
+    merged = B.merge(parsed)
+    weights = {(r.uid, r.id): (r.w, r.advs) for r in whole.merged_tag_weights(spark, odd).collect()}
+    assert weights == {(u, i): (w, list(a)) for u, (_, tax) in merged.items() for i, w, a in tax}
+    ids = {r.uid: r.ids for r in whole.merged_tag_ids(spark, odd).collect()}
+    assert ids == {u: i for u, (i, _) in merged.items()}
+
+
+def test_whole_from_log_and_its_stream(spark, odd, log, rule_lines, dict_lines):
+    hits = B.hits(log, rule_lines, dict_lines)
+    extra = [(u, [i], [(i, w, (a,))]) for _, u, i, a, w in hits]
+    want = B.merge(_parsed_stored(odd) + extra)
+    got = _profile_map(whole.whole_from_event_log(spark, odd).collect(), lambda r: r.uid)
+    assert got == want
+    from audience_tags.streaming import profiles as streams
+
+    streamed = _profile_map(streams.stream_whole_profiles(spark, odd).collect(), lambda r: r.uid)
+    assert streamed == want
+
+
+def test_increment_from_log(spark, odd, log, rule_lines, dict_lines):
+    last = max(d for d, _ in log)
+    today = {u: v for (d, u), v in B.profiles_of_hits(B.hits(log, rule_lines, dict_lines)).items() if d == last}
+    hist = Counter(l.split("\x01", 1)[0] for (l,) in _rows(f"{odd}/profile_history.parquet", ["line"]))
+    want = Counter()
+    for u, (ids, tax) in today.items():
+        want[(u, tuple(ids), tuple(tax))] += hist[u]
+    want = +want
+    got = Counter(
+        (r.uid, tuple(sorted(r.ids)), tuple(sorted((t.id, t.w, tuple(sorted(t.advs))) for t in r.tax)))
+        for r in whole.increment_from_event_log(spark, odd).collect()
+    )
+    assert got == want
+
+
+def test_canonical_lines_read_back(spark, odd):
+    lines = whole.canonical_profile_lines(spark, odd)
+    from audience_tags.operators import profiles as P
+
+    back = _profile_map(P.parsed_profiles(lines.select("line")).collect(), lambda r: r.uid)
+    assert back == _profile_map(whole.whole_profile_job(spark, odd).collect(), lambda r: r.uid)
+    assert lines.where("uid <> split_part(line, '\\u0001', 1)").count() == 0
