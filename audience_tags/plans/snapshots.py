@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.profiles import merge_profiles, parsed_profiles
@@ -27,17 +27,40 @@ from . import inputs
 PROFILE_SCHEMA = "uid string, ids array<string>, tax array<struct<w:bigint,id:string,advs:array<string>>>"
 
 
+def merge_profile_array(profiles: Column) -> Column:
+    """One merged ``struct<ids, tax>`` from an array of profiles of one user.
+
+    Same result as :func:`merge_profiles`: ids union, weights add per id over
+    every entry, sites union; arrays sorted. Used where a user has only a
+    few rows (a stored row plus one day's lines), so array work is small.
+    """
+    entries = F.flatten(F.transform(profiles, lambda p: p["tax"]))
+    ids = F.array_sort(F.array_distinct(F.flatten(F.transform(profiles, lambda p: p["ids"]))))
+    tax_ids = F.array_sort(F.array_distinct(F.transform(entries, lambda e: e["id"])))
+
+    def entry(i: Column) -> Column:
+        same = F.filter(entries, lambda e: e["id"] == i)
+        weight = F.aggregate(same, F.lit(0).cast("bigint"), lambda acc, e: acc + e["w"])
+        sites = F.array_sort(F.array_distinct(F.flatten(F.transform(same, lambda e: e["advs"]))))
+        return F.struct(weight.alias("w"), i.alias("id"), sites.alias("advs"))
+
+    return F.struct(ids.alias("ids"), F.transform(tax_ids, entry).alias("tax"))
+
+
 def apply_profiles(table: DataFrame, updates: DataFrame) -> DataFrame:
     """``table`` (one merged row per uid) with ``updates`` merged in.
 
-    Only users present in ``updates`` are re-merged; other rows pass through
-    unchanged. One shuffle of the table on uid splits it into both parts.
+    One shuffle on uid brings each user's stored row and new rows together;
+    users without new rows pass through unchanged, and only the others are
+    merged. The table is never exploded into tag rows.
     """
-    touched = updates.select("uid").distinct().withColumn("_touched", F.lit(True))
-    flagged = table.join(touched, "uid", "left")
-    unchanged = flagged.where(F.col("_touched").isNull()).select("uid", "ids", "tax")
-    merged = merge_profiles(flagged.where(F.col("_touched")).select("uid", "ids", "tax"), updates.select("uid", "ids", "tax"))
-    return unchanged.unionByName(merged)
+    rows = table.select("uid", F.struct("ids", "tax").alias("_p"), F.lit(False).alias("_new")).unionByName(
+        updates.select("uid", F.struct("ids", "tax").alias("_p"), F.lit(True).alias("_new"))
+    )
+    grouped = rows.groupBy("uid").agg(F.collect_list("_p").alias("_ps"), F.max("_new").alias("_touched"))
+    unchanged = ~F.col("_touched") & (F.size("_ps") == 1)
+    merged = F.when(unchanged, F.get("_ps", 0)).otherwise(merge_profile_array(F.col("_ps")))
+    return grouped.select("uid", merged.alias("_m")).select("uid", "_m.ids", "_m.tax")
 
 
 class ProfileStore:
