@@ -5,7 +5,7 @@ whole-stage code generation; no Python touches a row.
 
 Spark's ``try_parse_json`` already rejects malformed text and objects that
 repeat a key, but it stops after the first JSON value, so ``{"a":1} x`` would
-read as an object. :func:`strict_json_object` closes that gap.
+read as an object. :func:`with_strict_json` closes that gap.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ __all__ = [
     "strict_json_object",
     "with_strict_json",
     "variant_type",
-    "is_json_object",
     "json_string",
     "json_integer",
     "json_string_or_null",
@@ -108,10 +107,6 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_json_object(v: Column) -> Column:
-    return variant_type(v).startswith("OBJECT")
-
-
 def strict_json_object(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON object, else NULL."""
     return F.when(text.rlike(_OBJECT_START), strict_json_value(text))

@@ -20,7 +20,6 @@ ID_SEP = "\x03"
 WEIGHT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 TAX_ENTRY_TYPE = "struct<w:bigint,id:string,advs:array<string>>"
-PROFILE_COLUMNS = ("uid", "ids", "tax")
 
 
 def profile_uid(line: Column) -> Column:

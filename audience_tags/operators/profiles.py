@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from ..functions.profile_codec import profile_uid, render_profile_line, with_parsed_profile
 
-CONTRIBUTION_TYPE = "struct<id:string,listed:boolean,entry:boolean,w:bigint,adv:string>"
-
-
 def _contribution(id_: Column, listed: bool, entry: bool, w: Column, adv: Column) -> Column:
     return F.struct(
         id_.cast("string").alias("id"),

@@ -29,7 +29,6 @@ DEVICE_ID_LENGTH = 32
 # A valid PC tag token: optional sign, digits, optionally '.' and more digits.
 TAG_TOKEN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 
-COMMAND_COLUMNS = ("key", "ttl", "value", "partition_id", "kv")
 MODES = ("incr", "whole")
 
 

@@ -18,9 +18,6 @@ PART_SEP = "\x03"
 # Lookup tables up to this many rows are broadcast; above it they shuffle.
 BROADCAST_MAX_ROWS = 200_000
 
-HIT_COLUMNS = ("day_id", "uid", "id", "adv", "w")
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
@@ -58,7 +55,7 @@ def _with_lookups(
     return out
 
 
-def _event_hits(joined: DataFrame) -> Column:
+def _event_hits() -> Column:
     site = F.col("sid")
     return F.concat(_private_hit(F.col("_rule_id"), site), _public_hits(F.col("_tags"), site))
 
@@ -79,7 +76,7 @@ def tag_events(
     """
     joined = _with_lookups(events, rules, dictionary, rule_key, dict_key)
     return (
-        joined.select("day_id", "uid", F.explode(_event_hits(joined)).alias("hit"))
+        joined.select("day_id", "uid", F.explode(_event_hits()).alias("hit"))
         .select("day_id", "uid", F.col("hit.id").alias("id"), F.col("hit.adv").alias("adv"), F.lit(1).cast("bigint").alias("w"))
     )
 
@@ -96,7 +93,7 @@ def packed_event_hits(
     by U+0002. Events without a hit are dropped."""
     joined = _with_lookups(events, rules, dictionary, rule_key, dict_key)
     packed = F.array_join(
-        F.transform(_event_hits(joined), lambda h: F.concat_ws(PART_SEP, h["id"], h["adv"], F.lit("1"))),
+        F.transform(_event_hits(), lambda h: F.concat_ws(PART_SEP, h["id"], h["adv"], F.lit("1"))),
         HIT_SEP,
     )
     return drop_untagged(joined.select("day_id", "uid", packed.alias("hits")), "hits")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.events import bad_event_lines as _bad_lines
 from ..operators.events import events_with_string_field as _with_string
@@ -46,6 +47,9 @@ GROUP_DICT_ENTRIES_SQL = r"""
           WHERE text <> '')
     WHERE len(parts) >= 2"""
 MERGED_GROUP_DICT_SQL = f"SELECT key, list_sort(list(DISTINCT tag)) AS tags FROM ({GROUP_DICT_ENTRIES_SQL}) GROUP BY key"
+REPEATED_LOG_LINES_SQL = """
+    SELECT line, count(*) AS copies, min(day_id) AS first_day, max(day_id) AS last_day
+    FROM ua_log WHERE length(line) > 0 GROUP BY line HAVING count(*) >= 2"""
 
 
 # Reading the log --------------------------------------------------------------
@@ -66,6 +70,22 @@ def events_with_string_field(spark: SparkSession, tables_dir: str, path: str = "
     return _with_string(inputs.event_log(spark, tables_dir), path)
 
 
+def repeated_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-empty log lines logged more than once, with their number of copies
+    and first and last day folder. Every copy of a tagged line adds weight to
+    its user's profile, so this shows how much of the weight is repetition.
+
+    Lines are compared as whole texts; the count combines map-side, so a line
+    repeated very often still ships one partial row per task.
+    """
+    log = inputs.event_log(spark, tables_dir).where(F.length("line") > 0)
+    return (
+        log.groupBy("line")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("day_id").alias("first_day"), F.max("day_id").alias("last_day"))
+        .where(F.col("copies") >= 2)
+    )
+
+
 # Lookup tables ------------------------------------------------------------------
 
 
@@ -125,6 +145,20 @@ def user_tag_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _weights(tag_hits(spark, tables_dir))
 
 
+def audience_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and tag id: how many users the tag reached and how many hits
+    it had. This is the audience size the serving store sells per tag.
+
+    Built from the per-user tag weights, so each user counts once per tag
+    and day; both counts are sums that combine map-side, so a very popular
+    tag is not gathered in one task.
+    """
+    weights = user_tag_weights(spark, tables_dir)
+    return weights.groupBy("day_id", "id").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("w").cast("bigint").alias("hits")
+    )
+
+
 # Profiles -------------------------------------------------------------------------
 
 

@@ -20,8 +20,6 @@ from ..sources.tables import MOBILE_TAGS, PC_TAGS, day_slice, latest_day, parse_
 from ..sources.writers import write_command_shards
 from .reference_sql import VALID_TAG_TOKENS_SQL, base62_sql, command_columns_sql
 
-PLATFORMS = ("mobile", "pc")
-
 # DuckDB statements of what the exports return, over views named after the
 # tables; ``D`` is the export day, by default the latest day of mobile_tags.
 LATEST_MOBILE_DAY_SQL = "(SELECT max(day_id) FROM mobile_tags)"

@@ -246,3 +246,15 @@ def test_canonical_lines_read_back(spark, odd):
     back = _profile_map(P.parsed_profiles(lines.select("line")).collect(), lambda r: r.uid)
     assert back == _profile_map(whole.whole_profile_job(spark, odd).collect(), lambda r: r.uid)
     assert lines.where("uid <> split_part(line, '\\u0001', 1)").count() == 0
+
+
+def test_audience_reach(spark, odd, log, rule_lines, dict_lines):
+    per_user = {}
+    for d, u, i, _, w in B.hits(log, rule_lines, dict_lines):
+        per_user[(d, u, i)] = per_user.get((d, u, i), 0) + w
+    want = {}
+    for (d, _, i), w in per_user.items():
+        users, hits = want.get((d, i), (0, 0))
+        want[(d, i)] = (users + 1, hits + w)
+    got = {(r.day_id, r.id): (r.users, r.hits) for r in daily.audience_reach(spark, odd).collect()}
+    assert got == want

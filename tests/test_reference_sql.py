@@ -8,13 +8,14 @@ import pytest
 
 from audience_tags.plans import daily, export, whole
 
-TABLES = ["tag_rules", "group_dict", "profile_history", "profile_daily", "mobile_tags", "pc_tags"]
+TABLES = ["ua_log", "tag_rules", "group_dict", "profile_history", "profile_daily", "mobile_tags", "pc_tags"]
 
 CASES = {
     "private_rule_table": (daily.private_rule_table, daily.PRIVATE_RULE_TABLE_SQL),
     "rule_key_conflicts": (daily.rule_key_conflicts, daily.RULE_KEY_CONFLICTS_SQL),
     "group_dict_entries": (daily.group_dict_entries, daily.GROUP_DICT_ENTRIES_SQL),
     "merged_group_dict": (daily.merged_group_dict, daily.MERGED_GROUP_DICT_SQL),
+    "repeated_log_lines": (daily.repeated_log_lines, daily.REPEATED_LOG_LINES_SQL),
     "incremental_profile_job": (whole.incremental_profile_job, whole.INCREMENTAL_PROFILE_JOB_SQL),
     "profile_uid_conflicts": (whole.profile_uid_conflicts, whole.PROFILE_UID_CONFLICTS_SQL),
     "valid_mobile_devices": (export.valid_mobile_devices, export.VALID_MOBILE_DEVICES_SQL),
