@@ -139,32 +139,37 @@ def upsert_daily_into_whole(
     return store.table()
 
 
-def rolling_snapshots(
-    spark: SparkSession, root: str, start: DataFrame, daily: DataFrame, days: list[dt.date]
-) -> DataFrame:
-    """Merged snapshot after each day in ``days`` (ascending), one folder per day.
+def rolling_snapshots(spark: SparkSession, root: str, start: DataFrame, daily: DataFrame) -> DataFrame:
+    """Merged snapshot after each day of ``daily`` (ascending), one folder per day.
 
-    A day whose folder was committed by an earlier run is not recomputed, so
-    a stopped run resumes after the last finished day.
+    ``daily`` (``day_id, uid, ids, tax``) is first written once under
+    ``root/daily`` partitioned by day, so each step reads only its day. A day
+    whose snapshot folder was committed by an earlier run is not recomputed,
+    so a stopped run resumes after the last finished day.
     """
-    snapshots = f"{root.rstrip('/')}/snapshots"
+    root = root.rstrip("/")
+    by_day = f"{root}/daily"
+    if not exists(spark, f"{by_day}/_SUCCESS"):
+        daily.select("day_id", "uid", "ids", "tax").write.mode("overwrite").partitionBy("day_id").parquet(by_day)
+    days = sorted(name.split("=", 1)[1] for name in list_names(spark, by_day) if name.startswith("day_id="))
+    snapshots = f"{root}/snapshots"
     previous = start.select("uid", "ids", "tax")
-    for day in sorted(days):
+    for day in days:
         folder = f"{snapshots}/day_id={day}"
         if not exists(spark, f"{folder}/_SUCCESS"):
-            updates = daily.where(F.col("day_id") == F.lit(day)).select("uid", "ids", "tax")
+            updates = spark.read.parquet(f"{by_day}/day_id={day}").select("uid", "ids", "tax")
             apply_profiles(previous, updates).write.mode("overwrite").parquet(folder)
         previous = spark.read.parquet(folder)
+    if not days:
+        return spark.createDataFrame([], f"day_id date, {PROFILE_SCHEMA}")
     return spark.read.parquet(snapshots).select(F.col("day_id").cast("date"), "uid", "ids", "tax")
 
 
 def rolling_whole_snapshots(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Replay the stored days one by one onto the history: ``day_id, uid, ids, tax``
     for the merged snapshot after each day, covering every user known so far."""
-    root = root or new_run_dir(spark, "rolling-snapshots")
-    daily = _daily_profiles_of(spark, tables_dir)
-    days = [r[0] for r in inputs.daily_lines(spark, tables_dir).select("day_id").distinct().collect()]
-    start_path = f"{root.rstrip('/')}/start"
+    root = (root or new_run_dir(spark, "rolling-snapshots")).rstrip("/")
+    start_path = f"{root}/start"
     if not exists(spark, f"{start_path}/_SUCCESS"):
         _history_profiles(spark, tables_dir).write.mode("overwrite").parquet(start_path)
-    return rolling_snapshots(spark, root, spark.read.parquet(start_path), daily, days)
+    return rolling_snapshots(spark, root, spark.read.parquet(start_path), _daily_profiles_of(spark, tables_dir))
