@@ -82,3 +82,22 @@ def events_with_string_field(log: DataFrame, path: str = "uid") -> DataFrame:
     return parsed.where(json_string_or_null(F.col("event"), json_path(path)).isNotNull()).select(
         "day_id", "line"
     )
+
+
+def explode_json_array(events: DataFrame, column: str, path: str, element_type: str = "string", name: str = "value") -> DataFrame:
+    """One row per element of the JSON array at ``path`` of the variant
+    ``column`` (for example the parsed ``event``), as ``element_type``.
+
+    Elements of another JSON type are NULL (a string array read as bigint
+    gives NULLs); a missing or non-array value gives no row.
+    """
+    items = F.try_variant_get(F.col(column), json_path(path), "array<variant>")
+    element = F.col(name)
+    if element_type == "string":
+        typed = F.when(F.schema_of_variant(element) == "STRING", F.try_variant_get(element, "$", "string"))
+    elif element_type == "bigint":
+        typed = F.when(F.schema_of_variant(element) == "BIGINT", F.try_variant_get(element, "$", "bigint"))
+    else:
+        typed = F.try_variant_get(element, "$", element_type)
+    keep = [c for c in events.columns if c != name]
+    return events.select(*keep, F.explode(items).alias(name)).withColumn(name, typed)

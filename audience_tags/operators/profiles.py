@@ -115,6 +115,14 @@ def profiles_from_hits(hits: DataFrame, keys: tuple[str, ...] = ("day_id", "uid"
     return nest_profiles(user_tag_weights(hits, keys), list(keys))
 
 
+def union_profiles(*frames: DataFrame) -> DataFrame:
+    """Bag union of profile sets (``uid, ids, tax``): every row of each kept."""
+    out = frames[0].select("uid", "ids", "tax")
+    for f in frames[1:]:
+        out = out.unionByName(f.select("uid", "ids", "tax"))
+    return out
+
+
 def merge_profiles(*sources: DataFrame, keys: tuple[str, ...] = ("uid",)) -> DataFrame:
     """Merge profiles and/or hits into one profile per ``keys``.
 

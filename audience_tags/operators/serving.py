@@ -152,6 +152,30 @@ def base62_tag_codes(valid_tags: DataFrame, alphabet: str = BASE62_ALPHABET) ->
 # Commands ----------------------------------------------------------------------
 
 
+def join_device_tags(tags: Column) -> Column:
+    """A device's tag list as stored: non-NULL elements joined by commas,
+    order, repeats and empty elements kept."""
+    return F.array_join(tags, ",")
+
+
+def with_fixed_ttl(df: DataFrame, days: int) -> DataFrame:
+    """Adds ``ttl``: a constant expiry of ``days`` days, in seconds."""
+    return df.withColumn("ttl", F.lit(days * DAY_SECONDS).cast("bigint"))
+
+
+def with_remaining_ttl(df: DataFrame, day: str | dt.date, max_days: int = MAX_AGE_DAYS) -> DataFrame:
+    """Adds ``ttl``: the rest of the ``max_days`` validity window of ``updtime``
+    as seen on ``day``, in seconds (more than the window for future dates)."""
+    age = F.datediff(_day(day), F.col("updtime"))
+    return df.withColumn("ttl", ((F.lit(max_days) - age) * DAY_SECONDS).cast("bigint"))
+
+
+def dedup_commands(commands: DataFrame) -> DataFrame:
+    """Identical ``key, ttl, value`` commands once; a key with two values keeps both.
+    Deduplication combines map-side, so a busy repeated device ships one row per task."""
+    return commands.select("key", "ttl", "value").distinct()
+
+
 def render_commands(commands: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """``key, ttl, value`` plus ``partition_id`` and the ``kv`` frame."""
     return commands.select(
@@ -174,12 +198,8 @@ def mobile_commands(day_rows: DataFrame, day: str | dt.date, mode: str = "incr",
     rows = valid_mobile_devices(day_rows)
     if mode == "whole":
         rows = rows.where(is_recent(day) & outside_credit_band())
-    commands = rows.select(
-        F.col("zuid").alias("key"),
-        F.lit(MOBILE_TTL_DAYS * DAY_SECONDS).cast("bigint").alias("ttl"),
-        F.array_join("tags", ",").alias("value"),
-    ).distinct()
-    return render_commands(commands, shards)
+    commands = with_fixed_ttl(rows.select(F.col("zuid").alias("key"), join_device_tags(F.col("tags")).alias("value")), MOBILE_TTL_DAYS)
+    return render_commands(dedup_commands(commands), shards)
 
 
 def pc_commands(
@@ -197,13 +217,10 @@ def pc_commands(
     mode = check_mode(mode)
     tags = pc_valid_tags(day_rows)
     if mode == "incr":
-        sets = compact_tag_sets(tags, ["uid"], alphabet)
-        ttl = F.lit(PC_TTL_DAYS * DAY_SECONDS).cast("bigint")
+        sets = with_fixed_ttl(compact_tag_sets(tags, ["uid"], alphabet), PC_TTL_DAYS)
     else:
-        sets = compact_tag_sets(tags.where(is_recent(day)), ["uid", "updtime"], alphabet)
-        age = F.datediff(_day(day), F.col("updtime"))
-        ttl = ((F.lit(MAX_AGE_DAYS) - age) * DAY_SECONDS).cast("bigint")
-    commands = sets.select(F.col("uid").alias("key"), ttl.alias("ttl"), "value")
+        sets = with_remaining_ttl(compact_tag_sets(tags.where(is_recent(day)), ["uid", "updtime"], alphabet), day)
+    commands = sets.select(F.col("uid").alias("key"), "ttl", "value")
     return render_commands(commands, shards)
 
 

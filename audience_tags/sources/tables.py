@@ -12,6 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.lookups import group_dict_entries, private_rule_table
+from ..operators.profiles import parsed_profiles
+
 EVENT_LOG = "ua_log"
 TAG_RULES = "tag_rules"
 GROUP_DICT = "group_dict"
@@ -104,3 +107,23 @@ def day_slice(df: DataFrame, day: str | dt.date, column: str = "day_id") -> Data
     """Rows of one day. The bare column is compared with a literal so the
     filter reaches the scan (partition pruning or row-group skipping)."""
     return df.where(F.col(column) == F.lit(parse_day(day)))
+
+
+def read_tag_rules(spark: SparkSession, path: str, sep: str = "\t", fmt: str | None = None) -> DataFrame:
+    """Private rules file as one ``key, rule_id`` per site key."""
+    return private_rule_table(read_lines(spark, path, fmt), sep)
+
+
+def read_group_dict(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Public dictionary file as ``key, tag`` rows (one per tag field)."""
+    return group_dict_entries(read_lines(spark, path, fmt))
+
+
+def read_profiles(spark: SparkSession, paths: str | list[str], fmt: str | None = None) -> DataFrame:
+    """Valid stored profile lines of one or more folders as ``uid, ids, tax``."""
+    return parsed_profiles(spread(read_lines(spark, paths, fmt).select("line")))
+
+
+def read_day(spark: SparkSession, path: str, day: str | dt.date) -> DataFrame:
+    """One day of a day-sliced Parquet table."""
+    return day_slice(spark.read.parquet(path), day)
