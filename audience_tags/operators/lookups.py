@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 
+def _literal_pattern(text: str) -> str:
+    """A regular expression matching ``text`` literally."""
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def rule_lines(lines: DataFrame, sep: str = "\t") -> DataFrame:
     """``key, rule_id`` of every usable rule line.
 
     A line needs two fields; extra fields are ignored; an empty key or id
     drops the line. Nothing is trimmed or case-folded.
     """
-    parts = F.split("line", sep, -1)
+    parts = F.split("line", _literal_pattern(sep), -1)
     return (
         lines.select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("rule_id"))
         .where((F.col("key") != "") & (F.col("rule_id") != ""))

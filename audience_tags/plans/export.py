@@ -268,23 +268,29 @@ def check_command_files(spark: SparkSession, path: str, shards: int = DEFAULT_SH
     pieces = files.select(
         "platform", F.col("partition_id").cast("int"), F.explode(F.split("value", _BEFORE_HEADER, -1)).alias("piece")
     )
+    # One regex per piece; the matched frame then splits exactly at CR LF
+    # into *4, $5, setex, $Lk, key, $Lt, ttl, $Lv, value and a final "".
+    frames = pieces.select(
+        "platform", "partition_id", F.octet_length("piece").alias("size"), F.regexp_extract("piece", _FRAME, 0).alias("frame")
+    )
+    parts = frames.select("platform", "partition_id", "size", "frame", F.split("frame", "\r\n", -1).alias("p"))
 
-    def group(i: int):
-        return F.regexp_extract("piece", _FRAME, i)
+    def declared(i: int):
+        return F.substring(F.get("p", i), 2, 20).try_cast("int")
 
-    frame, key, ttl, value = group(0), group(2), group(4), group(6)
+    key = F.get("p", 4)
     complete = (
-        (frame != "")
-        & (F.octet_length(key) == group(1).try_cast("int"))
-        & (F.octet_length(ttl) == group(3).try_cast("int"))
-        & (F.octet_length(value) == group(5).try_cast("int"))
+        (F.col("frame") != "")
+        & (F.octet_length(key) == declared(3))
+        & (F.octet_length(F.get("p", 6)) == declared(5))
+        & (F.octet_length(F.get("p", 8)) == declared(7))
     )
-    checked = pieces.select(
+    checked = parts.select(
         "platform",
         "partition_id",
         complete.alias("complete"),
-        F.octet_length("piece").alias("size"),
-        F.octet_length(frame).alias("frame_size"),
+        "size",
+        F.octet_length("frame").alias("frame_size"),
         (S.shard_of(key, shards) != F.col("partition_id")).alias("wrong_shard"),
     )
     return checked.groupBy("platform", "partition_id").agg(
