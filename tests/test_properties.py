@@ -73,3 +73,15 @@ def test_tokens_match_plain_python(spark, toks):
     df = spark.createDataFrame([(t,) for t in toks], "t string")
     got = [r[0] for r in df.select(S.token_tag(F.col("t"))).collect()]
     assert got == [B.token_tag(t) for t in toks]
+
+
+@SETTINGS
+@given(st.lists(profile, min_size=1, max_size=10), st.lists(profile, min_size=1, max_size=10), st.integers(0, 30))
+def test_applying_a_day_equals_merging_all(spark, stored, day, hot_copies):
+    from audience_tags.plans.snapshots import apply_profiles
+
+    table = P.merge_profiles(spark.createDataFrame(stored, PROFILE_TYPE))
+    # One user holding many of the day's rows.
+    day_rows = day + [day[0]] * hot_copies
+    updates = spark.createDataFrame(day_rows, PROFILE_TYPE)
+    assert _as_set(apply_profiles(table, updates)) == _brute(stored + day_rows)
