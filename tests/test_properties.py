@@ -18,6 +18,10 @@ ids = st.sampled_from(["1", "2", "30", "100022", "", "x y", "店"])
 sites = st.sampled_from(["s", "t", "", "a\"b", "店"])
 entry = st.tuples(st.integers(-(2**31), 2**31 - 1), ids, st.lists(sites, max_size=3))
 profile = st.tuples(st.sampled_from(["u", "v", "", "U"]), st.lists(ids, max_size=3), st.lists(entry, max_size=4))
+# Weights small enough that sums over a generated set stay within 32 bits,
+# the range a stored line may hold.
+small_entry = st.tuples(st.integers(-(2**24), 2**24), ids, st.lists(sites, max_size=3))
+small_profile = st.tuples(st.sampled_from(["u", "v", "", "U"]), st.lists(ids, max_size=3), st.lists(small_entry, max_size=4))
 
 
 def _as_set(df):
@@ -44,7 +48,7 @@ def test_merge_is_order_free(spark, rows, rnd):
 
 
 @SETTINGS
-@given(st.lists(profile, min_size=1, max_size=12))
+@given(st.lists(small_profile, min_size=1, max_size=12))
 def test_reading_inverts_rendering(spark, rows):
     merged = P.merge_profiles(spark.createDataFrame(rows, PROFILE_TYPE))
     back = P.parsed_profiles(P.render_profiles(merged).select("line"))
