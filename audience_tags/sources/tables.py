@@ -70,17 +70,23 @@ def read_event_log(
     return spread(df.select(F.col("day_id").cast("date").alias("day_id"), "line"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when its scan yields fewer partitions.
+# Inputs with at most this many scan splits may be spread over all cores.
+SPREAD_MAX_SPLITS = 64
 
-    Parsing log lines is CPU-bound; a small file with few row groups would
-    otherwise be parsed by few tasks. Large inputs already have more splits
-    than cores and are left as they are (no shuffle).
+
+def spread(df: DataFrame, max_splits: int = SPREAD_MAX_SPLITS) -> DataFrame:
+    """``df`` spread over all cores when its scan is small.
+
+    Parsing lines is CPU-bound; a small file with few row groups would
+    otherwise be parsed by few tasks. Only inputs with at most ``max_splits``
+    splits (a few GB at the default split size) are shuffled for this; larger
+    inputs already run as many tasks and are never shuffled just to add more.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    splits = df.rdd.getNumPartitions()
+    return df.repartition(cores) if splits < cores and splits <= max_splits else df
 
 
 def parse_day(day: str | dt.date) -> dt.date:
