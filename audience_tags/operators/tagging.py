@@ -15,17 +15,23 @@ from pyspark.sql import functions as F
 HIT_SEP = "\x02"
 PART_SEP = "\x03"
 
-# Lookup tables up to this many rows are broadcast; above it they shuffle.
+# Lookup tables up to this many rows and bytes are broadcast; above it they shuffle.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows
+    whose JSON text adds up to at most ``max_bytes`` bytes.
 
-    The count stops after ``max_rows + 1`` rows, so checking a large table
+    The check reads at most ``max_rows + 1`` rows, so checking a large table
     stays cheap. Without the hint Spark plans a shuffle join, and adaptive
     execution may still broadcast it when runtime sizes are small.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    size = F.octet_length(F.to_json(F.struct(*df.columns)))
+    rows, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    return F.broadcast(df) if rows <= max_rows and (total or 0) <= max_bytes else df
 
 
 def _private_hit(rule_id: Column, site: Column) -> Column:
