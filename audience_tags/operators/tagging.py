@@ -19,9 +19,7 @@ PART_SEP = "\x03"
 BROADCAST_MAX_ROWS = 200_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
-) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows
     whose JSON text adds up to at most ``max_bytes`` bytes.
 
@@ -29,6 +27,8 @@ def broadcast_if_small(
     stays cheap. Without the hint Spark plans a shuffle join, and adaptive
     execution may still broadcast it when runtime sizes are small.
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    max_bytes = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
     size = F.octet_length(F.to_json(F.struct(*df.columns)))
     rows, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
     return F.broadcast(df) if rows <= max_rows and (total or 0) <= max_bytes else df
