@@ -62,8 +62,10 @@ def is_recent(day: str | dt.date, max_days: int = MAX_AGE_DAYS) -> Column:
 
 
 def outside_credit_band(low: float = CREDIT_LOW, high: float = CREDIT_HIGH) -> Column:
-    """Credit below ``low`` or above ``high``; the bounds themselves and NULL fail."""
-    return (F.col("credit") < low) | (F.col("credit") > high)
+    """Credit below ``low`` or above ``high``; the bounds themselves, NULL and
+    NaN fail (Spark orders NaN above every number, so it is excluded here)."""
+    credit = F.col("credit")
+    return ((credit < low) | (credit > high)) & ~F.isnan(credit)
 
 
 def valid_mobile_devices(df: DataFrame, id_length: int = DEVICE_ID_LENGTH) -> DataFrame:
