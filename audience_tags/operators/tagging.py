@@ -19,6 +19,7 @@ PART_SEP = "\x03"
 BROADCAST_MAX_ROWS = 200_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows
     whose JSON text adds up to at most ``max_bytes`` bytes.

@@ -16,10 +16,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.profiles import merge_profiles, parsed_profiles
+from ..operators.profiles import apply_profiles, merge_profiles, parsed_profiles
 from ..sources.files import exists, list_names, new_run_dir, read_marker, rename, write_marker
 from ..sources.tables import latest_day, parse_day
 from . import inputs
@@ -27,61 +27,6 @@ from . import inputs
 PROFILE_SCHEMA = "uid string, ids array<string>, tax array<struct<w:bigint,id:string,advs:array<string>>>"
 
 
-def _no_sites() -> Column:
-    return F.array().cast("array<string>")
-
-
-def _tax_map(profile: Column) -> Column:
-    """A merged profile's tax as a map ``id -> struct<w, advs>`` (ids are unique)."""
-    return F.map_from_entries(
-        F.transform(profile["tax"], lambda e: F.struct(e["id"], F.struct(e["w"].alias("w"), e["advs"].alias("advs"))))
-    )
-
-
-def merge_two_profiles(a: Column, b: Column) -> Column:
-    """Merge two merged profiles ``struct<ids, tax>`` of one user.
-
-    Same result as :func:`merge_profiles` on the two: ids union, weights add
-    per id, sites union, arrays sorted. Hash maps keep it linear in the
-    number of tags.
-    """
-    merged = F.map_zip_with(
-        _tax_map(a),
-        _tax_map(b),
-        lambda _, x, y: F.struct(
-            (F.coalesce(x["w"], F.lit(0)) + F.coalesce(y["w"], F.lit(0))).cast("bigint").alias("w"),
-            F.array_sort(F.array_union(F.coalesce(x["advs"], _no_sites()), F.coalesce(y["advs"], _no_sites()))).alias("advs"),
-        ),
-    )
-    tax = F.transform(
-        F.array_sort(F.map_entries(merged)),
-        lambda e: F.struct(e["value"]["w"].alias("w"), e["key"].alias("id"), e["value"]["advs"].alias("advs")),
-    )
-    return F.struct(F.array_sort(F.array_union(a["ids"], b["ids"])).alias("ids"), tax.alias("tax"))
-
-
-def apply_profiles(table: DataFrame, updates: DataFrame) -> DataFrame:
-    """``table`` (one merged row per uid) with ``updates`` merged in.
-
-    The updates are folded per user first (map-side combined, so a user
-    holding a large share of the day's rows stays cheap); then one shuffle
-    on uid brings at most two rows per user together: the stored one and the
-    day's. Users without new rows pass through unchanged, new users are
-    inserted, and only users with both are merged.
-    """
-    day = merge_profiles(updates.select("uid", "ids", "tax"))
-    rows = table.select("uid", F.struct("ids", "tax").alias("_p"), F.lit(False).alias("_new")).unionByName(
-        day.select("uid", F.struct("ids", "tax").alias("_p"), F.lit(True).alias("_new"))
-    )
-    grouped = rows.groupBy("uid").agg(
-        F.first(F.when(~F.col("_new"), F.col("_p")), ignorenulls=True).alias("_old"),
-        F.first(F.when(F.col("_new"), F.col("_p")), ignorenulls=True).alias("_day"),
-    )
-    old, new = F.col("_old"), F.col("_day")
-    merged = F.when(new.isNull(), old).when(old.isNull(), new).otherwise(merge_two_profiles(old, new))
-    return grouped.select("uid", merged.alias("_m")).select("uid", "_m.ids", "_m.tax")
-
-
 class ProfileStore:
     """A merged profile table kept as committed versions under ``root``."""
 

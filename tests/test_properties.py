@@ -82,7 +82,7 @@ def test_tokens_match_plain_python(spark, toks):
 @SETTINGS
 @given(st.lists(profile, min_size=1, max_size=10), st.lists(profile, min_size=1, max_size=10), st.integers(0, 30))
 def test_applying_a_day_equals_merging_all(spark, stored, day, hot_copies):
-    from audience_tags.plans.snapshots import apply_profiles
+    from audience_tags.operators.profiles import apply_profiles
 
     table = P.merge_profiles(spark.createDataFrame(stored, PROFILE_TYPE))
     # One user holding many of the day's rows.
