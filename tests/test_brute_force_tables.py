@@ -258,3 +258,29 @@ def test_audience_reach(spark, odd, log, rule_lines, dict_lines):
         want[(d, i)] = (users + 1, hits + w)
     got = {(r.day_id, r.id): (r.users, r.hits) for r in daily.audience_reach(spark, odd).collect()}
     assert got == want
+
+
+def test_packed_parser_output_unpacks_to_hits(spark, odd, log, rule_lines, dict_lines):
+    from audience_tags.operators.tagging import parse_hits
+
+    packed = daily.ua_parser_tagging(spark, odd)
+    assert packed.where("hits = ''").count() == 0
+    got = Counter(tuple(r) for r in parse_hits(packed).collect())
+    assert got == Counter(B.hits(log, rule_lines, dict_lines))
+
+
+def test_every_rolling_snapshot(spark, odd):
+    from audience_tags.plans import snapshots
+
+    hist = [B.parse_profile(l) for (l,) in _rows(f"{odd}/profile_history.parquet", ["line"])]
+    days = _rows(f"{odd}/profile_daily.parquet", ["day_id", "line"])
+    got = {}
+    for r in snapshots.rolling_whole_snapshots(spark, odd).collect():
+        got.setdefault(r.day_id, {})[r.uid] = (
+            sorted(r.ids), sorted((t.id, t.w, tuple(sorted(t.advs))) for t in r.tax)
+        )
+    assert sorted(got) == sorted({d for d, _ in days})
+    for d in got:
+        upto = [B.parse_profile(l) for dd, l in days if dd <= d]
+        want = B.merge(p for p in hist + upto if p is not None)
+        assert got[d] == want
