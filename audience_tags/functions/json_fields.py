@@ -22,6 +22,9 @@ __all__ = [
     "json_string",
     "json_integer",
     "json_string_or_null",
+    "variant_fields",
+    "string_value",
+    "integer_value",
 ]
 
 
@@ -112,10 +115,31 @@ def strict_json_object(text: Column) -> Column:
     return F.when(text.rlike(_OBJECT_START), strict_json_value(text))
 
 
+def variant_fields(v: Column, keys: list[str]) -> Column:
+    """``struct`` of the values at ``keys`` of a variant object, each still a
+    variant (NULL when absent, or when ``v`` is not an object).
+
+    One cast reads all keys at once, matching them exactly; keeping the
+    values as variants means the cast itself can never fail.
+    """
+    fields = ",".join("`" + k.replace("`", "``") + "`:variant" for k in keys)
+    return F.try_variant_get(v, "$", f"struct<{fields}>")
+
+
+def string_value(field: Column, default: str | None = "") -> Column:
+    """A variant value as text if it is a JSON string, else ``default``."""
+    value = F.when(variant_type(field) == "STRING", F.try_variant_get(field, "$", "string"))
+    return value if default is None else F.coalesce(value, F.lit(default))
+
+
+def integer_value(field: Column) -> Column:
+    """A variant value as bigint if it is a JSON integer within 64 bits, else NULL."""
+    return F.when(variant_type(field) == "BIGINT", F.try_variant_get(field, "$", "bigint"))
+
+
 def json_string_or_null(v: Column, path: str) -> Column:
     """The JSON string at exactly ``path``; NULL for any other type or absence."""
-    field = F.try_variant_get(v, path, "variant")
-    return F.when(variant_type(field) == "STRING", F.try_variant_get(field, "$", "string"))
+    return string_value(F.try_variant_get(v, path, "variant"), None)
 
 
 def json_string(v: Column, path: str, default: str = "") -> Column:
@@ -124,7 +148,7 @@ def json_string(v: Column, path: str, default: str = "") -> Column:
     Numbers, nulls, objects, arrays and absent keys all give the default,
     so a numeric uid reads as ``''``.
     """
-    return F.coalesce(json_string_or_null(v, path), F.lit(default))
+    return string_value(F.try_variant_get(v, path, "variant"), default)
 
 
 def json_integer(v: Column, path: str) -> Column:
@@ -134,5 +158,4 @@ def json_integer(v: Column, path: str) -> Column:
     stored by the variant encoder as integers; ``1.0``, ``1e2``, quoted
     numbers and larger numbers are other variant types and read as NULL.
     """
-    field = F.try_variant_get(v, path, "variant")
-    return F.when(variant_type(field) == "BIGINT", F.try_variant_get(field, "$", "bigint"))
+    return integer_value(F.try_variant_get(v, path, "variant"))

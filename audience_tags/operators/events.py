@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import (
-    json_integer,
+    integer_value,
     json_path,
-    json_string,
     json_string_or_null,
+    string_value,
+    variant_fields,
     with_strict_json,
 )
 
@@ -37,11 +38,11 @@ EVENT_FIELDS: dict[str, tuple[str, str]] = {
 }
 
 
-def _field(event: Column, path: str, kind: str) -> Column:
+def _typed(value: Column, kind: str) -> Column:
     if kind == "string":
-        return json_string(event, json_path(path))
+        return string_value(value)
     if kind == "integer":
-        return json_integer(event, json_path(path))
+        return integer_value(value)
     raise ValueError(f"unknown field type {kind!r}")
 
 
@@ -62,12 +63,34 @@ def extract_event_fields(
 
     Strings default to ``''`` when the value at the path is not a JSON string;
     integers are NULL unless the value is a JSON integer within 64 bits.
-    Columns a later step does not use are pruned, so their reads cost nothing.
+    Paths have one or two keys. All top-level keys are read by one cast of the
+    event, and all keys under one parent by one more cast, each in its own
+    projection; columns a later step does not use are pruned.
     """
     fields = EVENT_FIELDS if fields is None else fields
-    parsed = parse_event_lines(log).where(F.col("event").isNotNull())
-    return parsed.select(
-        "day_id", *[_field(F.col("event"), path, kind).alias(name) for name, (path, kind) in fields.items()]
+    paths = {name: path.split(".") for name, (path, _) in fields.items()}
+    if any(len(p) > 2 for p in paths.values()):
+        raise ValueError("event field paths have one or two keys")
+    top = list(dict.fromkeys(p[0] for p in paths.values()))
+    parents = list(dict.fromkeys(p[0] for p in paths.values() if len(p) == 2))
+    events = parse_event_lines(log).where(F.col("event").isNotNull())
+    level1 = events.select("day_id", variant_fields(F.col("event"), top).alias("_top"))
+    level2 = level1.select(
+        "day_id",
+        "_top",
+        *[
+            variant_fields(F.col("_top")[parent], list(dict.fromkeys(p[1] for p in paths.values() if len(p) == 2 and p[0] == parent))).alias(f"_sub{i}")
+            for i, parent in enumerate(parents)
+        ],
+    )
+
+    def value(path: list[str]) -> Column:
+        if len(path) == 1:
+            return F.col("_top")[path[0]]
+        return F.col(f"_sub{parents.index(path[0])}")[path[1]]
+
+    return level2.select(
+        "day_id", *[_typed(value(paths[name]), kind).alias(name) for name, (_, kind) in fields.items()]
     )
 
 
