@@ -250,23 +250,24 @@ def merge_two_profiles(a: Column, b: Column) -> Column:
     return F.struct(F.array_sort(F.array_union(a["ids"], b["ids"])).alias("ids"), tax.alias("tax"))
 
 
-def apply_profiles(table: DataFrame, updates: DataFrame) -> DataFrame:
-    """``table`` (one merged row per uid) with ``updates`` merged in.
-
-    The updates are folded per user first (map-side combined, so a user
-    holding a large share of the day's rows stays cheap); then one shuffle
-    on uid brings at most two rows per user together: the stored one and the
-    day's. Users without new rows pass through unchanged, new users are
-    inserted, and only users with both are merged.
+def apply_profiles(table: DataFrame, updates: DataFrame, keys: tuple[str, ...] = ("uid",)) -> DataFrame:
+    """``table`` (one merged row per ``keys``) with ``updates`` merged in.
+
+    The updates are folded per key first (map-side combined, so a user
+    holding a large share of the new rows stays cheap); then one shuffle on
+    the keys brings at most two rows per key together: the stored one and
+    the new one. Keys without new rows pass through unchanged, new keys are
+    inserted, and only keys with both are merged.
     """
-    day = merge_profiles(updates.select("uid", "ids", "tax"))
-    rows = table.select("uid", F.struct("ids", "tax").alias("_p"), F.lit(False).alias("_new")).unionByName(
-        day.select("uid", F.struct("ids", "tax").alias("_p"), F.lit(True).alias("_new"))
+    k = list(keys)
+    new_rows = merge_profiles(updates.select(*k, "ids", "tax"), keys=keys)
+    rows = table.select(*k, F.struct("ids", "tax").alias("_p"), F.lit(False).alias("_new")).unionByName(
+        new_rows.select(*k, F.struct("ids", "tax").alias("_p"), F.lit(True).alias("_new"))
     )
-    grouped = rows.groupBy("uid").agg(
+    grouped = rows.groupBy(*k).agg(
         F.first(F.when(~F.col("_new"), F.col("_p")), ignorenulls=True).alias("_old"),
         F.first(F.when(F.col("_new"), F.col("_p")), ignorenulls=True).alias("_day"),
     )
     old, new = F.col("_old"), F.col("_day")
     merged = F.when(new.isNull(), old).when(old.isNull(), new).otherwise(merge_two_profiles(old, new))
-    return grouped.select("uid", merged.alias("_m")).select("uid", "_m.ids", "_m.tax")
+    return grouped.select(*k, merged.alias("_m")).select(*k, "_m.ids", "_m.tax")

@@ -25,14 +25,21 @@ from ..sources.tables import latest_day, parse_day
 from . import inputs
 
 PROFILE_SCHEMA = "uid string, ids array<string>, tax array<struct<w:bigint,id:string,advs:array<string>>>"
+_KEY_TYPES = {"day_id": "date", "uid": "string"}
 
 
 class ProfileStore:
-    """A merged profile table kept as committed versions under ``root``."""
+    """A merged profile table kept as committed versions under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Each version is one row per ``keys`` (``uid``, or ``day_id, uid``) plus a
+    manifest naming everything applied so far (days, or input files), so the
+    same input is never applied twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...] = ("uid",)):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys = tuple(keys)
 
     def _data(self, version: int) -> str:
         return f"{self.root}/v{version:06d}"
@@ -47,40 +54,45 @@ class ProfileStore:
         ]
         return max(committed) if committed else None
 
-    def applied_days(self) -> list[str]:
+    def applied(self) -> list[str]:
+        """Names of everything applied to the latest version."""
         v = self.version()
         if v is None:
             return []
-        return json.loads(read_marker(self.spark, self._manifest(v)))["applied_days"]
+        return json.loads(read_marker(self.spark, self._manifest(v)))["applied"]
 
     def table(self) -> DataFrame:
         v = self.version()
         if v is None:
-            return self.spark.createDataFrame([], PROFILE_SCHEMA)
+            key_ddl = ", ".join(f"{k} {_KEY_TYPES[k]}" for k in self.keys if k != "uid")
+            return self.spark.createDataFrame([], f"{key_ddl + ', ' if key_ddl else ''}{PROFILE_SCHEMA}")
         return self.spark.read.parquet(self._data(v))
 
-    def _commit(self, version: int, frame: DataFrame, days: list[str]) -> None:
-        frame.write.mode("overwrite").parquet(self._data(version))
+    def _commit(self, version: int, frame: DataFrame, applied: list[str]) -> None:
+        frame.select(*self.keys, "ids", "tax").write.mode("overwrite").parquet(self._data(version))
         tmp = self._manifest(version) + ".tmp"
-        write_marker(self.spark, tmp, json.dumps({"applied_days": sorted(days)}))
+        write_marker(self.spark, tmp, json.dumps({"applied": sorted(applied)}))
         rename(self.spark, tmp, self._manifest(version))
 
     def initialize(self, profiles: DataFrame) -> None:
         """Store ``profiles`` as the first version if the store is empty."""
         if self.version() is None:
-            self._commit(0, profiles.select("uid", "ids", "tax"), [])
+            self._commit(0, profiles, [])
 
-    def apply_day(self, day: str | dt.date, updates: DataFrame) -> bool:
-        """Merge one day's profiles into the table once; False if already applied."""
-        day_s = str(parse_day(day))
-        days = self.applied_days()
-        if day_s in days:
+    def apply(self, names: list[str], updates: DataFrame) -> bool:
+        """Merge ``updates`` (profiles) in under ``names`` as one new version;
+        False, and nothing written, if any of the names was applied before."""
+        done = self.applied()
+        if set(names) & set(done):
             return False
         v = self.version()
-        nxt = 0 if v is None else v + 1
-        self._commit(nxt, apply_profiles(self.table(), updates), [*days, day_s])
+        self._commit(0 if v is None else v + 1, apply_profiles(self.table(), updates, self.keys), [*done, *names])
         return True
 
+    def apply_day(self, day: str | dt.date, updates: DataFrame) -> bool:
+        """Merge one day's profiles into the table once; False if already applied."""
+        return self.apply([str(parse_day(day))], updates)
+
 
 def _daily_profiles_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_profiles(inputs.daily_lines(spark, tables_dir), "day_id")

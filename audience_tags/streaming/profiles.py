@@ -4,10 +4,12 @@ The stream turns each arriving log row into its tag hits (the same parse
 and broadcast lookups as the batch jobs) and appends them to a Parquet hit
 table through Spark's file sink. The sink's commit log plus the source
 offsets in the checkpoint make every log row count exactly once across
-restarts. Because profile merging is associative, the current profiles are
-always the fold of the hit table (plus, for merged profiles, a stored base
-snapshot); rows for a day keep changing as late lines of that day arrive,
-and nothing is dropped for lateness.
+restarts. Compaction folds committed hit files into a versioned profile
+store (per day and user, or per user starting from the merged history),
+recording the files it folded in the same commit. Because merging is
+associative, the current profiles are the store plus the hits committed
+since; rows for a day keep changing as late lines of that day arrive, and
+nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -16,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.lookups import merged_group_dict, private_rule_table
-from ..operators.profiles import merge_profiles, profiles_from_hits
+from ..operators.profiles import apply_profiles, profiles_from_hits
 from ..operators.tagging import tag_events
 from ..plans import inputs
+from ..plans.snapshots import ProfileStore
 from ..plans.whole import whole_profile_job
 from ..sources.files import exists, is_file, new_run_dir
 from ..sources.tables import EVENT_LOG, GROUP_DICT, TAG_RULES, read_lines, table_path
 
 LOG_SCHEMA = "day_id date, line string"
+HIT_SCHEMA = "uid string, id string, adv string, w bigint, day_id date"
 
 
 def start_hit_stream(
@@ -61,16 +65,39 @@ def start_hit_stream(
     return writer.start(out_path)
 
 
-def current_daily_profiles(spark: SparkSession, hits_path: str) -> DataFrame:
-    """Daily profiles of everything the stream has committed so far."""
-    return profiles_from_hits(spark.read.parquet(hits_path))
+def committed_hit_files(spark: SparkSession, hits_path: str) -> list[str]:
+    """Files the hit stream has committed (read through the sink's log)."""
+    if not exists(spark, f"{hits_path}/_spark_metadata"):
+        return []
+    return sorted(spark.read.schema(HIT_SCHEMA).parquet(hits_path).inputFiles())
 
 
-def current_whole_profiles(spark: SparkSession, base_path: str, hits_path: str) -> DataFrame:
-    """The stored base snapshot merged with every committed hit."""
-    base = spark.read.parquet(base_path)
-    hits = spark.read.parquet(hits_path).select("uid", "id", "adv", "w")
-    return merge_profiles(base, hits)
+def _read_hits(spark: SparkSession, hits_path: str, files: list[str]) -> DataFrame:
+    return spark.read.schema(HIT_SCHEMA).option("basePath", hits_path).parquet(*files)
+
+
+def compact_hits(spark: SparkSession, hits_path: str, store: ProfileStore) -> int:
+    """Fold the committed hit files not yet in ``store`` into a new version of
+    it; returns how many files were folded. The files folded are recorded in
+    the same commit, so a rerun after a stop folds each file exactly once."""
+    folded = set(store.applied())
+    new = [f for f in committed_hit_files(spark, hits_path) if f not in folded]
+    if new:
+        store.apply(new, profiles_from_hits(_read_hits(spark, hits_path, new), store.keys))
+    return len(new)
+
+
+def current_profiles(spark: SparkSession, hits_path: str, store: ProfileStore) -> DataFrame:
+    """The stored profiles with every committed hit not yet folded merged in.
+
+    Reads grow with the stored table plus the hits since the last
+    compaction, not with the whole history of the stream.
+    """
+    folded = set(store.applied())
+    new = [f for f in committed_hit_files(spark, hits_path) if f not in folded]
+    if not new:
+        return store.table()
+    return apply_profiles(store.table(), profiles_from_hits(_read_hits(spark, hits_path, new), store.keys), store.keys)
 
 
 def _lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -79,27 +106,30 @@ def _lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
     return rules, dictionary
 
 
-def stream_daily_profiles(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Run the log stream once over all available rows; return the daily profiles."""
-    run_dir = run_dir or new_run_dir(spark, "stream-daily")
+def _run_stream(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
     rules, dictionary = _lookups(spark, tables_dir)
-    query = start_hit_stream(
-        spark, table_path(tables_dir, EVENT_LOG), rules, dictionary, f"{run_dir}/hits", f"{run_dir}/checkpoint"
-    )
+    hits = f"{run_dir}/hits"
+    query = start_hit_stream(spark, table_path(tables_dir, EVENT_LOG), rules, dictionary, hits, f"{run_dir}/checkpoint")
     query.awaitTermination()
-    return current_daily_profiles(spark, f"{run_dir}/hits")
+    return hits
+
+
+def stream_daily_profiles(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Run the log stream over all available rows, fold its hits into the
+    stored daily profiles, and return them (one row per day and user)."""
+    run_dir = run_dir or new_run_dir(spark, "stream-daily")
+    hits = _run_stream(spark, tables_dir, run_dir)
+    store = ProfileStore(spark, f"{run_dir}/profiles", ("day_id", "uid"))
+    compact_hits(spark, hits, store)
+    return current_profiles(spark, hits, store)
 
 
 def stream_whole_profiles(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Start from the stored merged profiles, stream the log in, return the
-    merged profiles once all available rows are processed."""
+    """Start from the stored merged profiles, stream the log in, fold its hits
+    into the merged profiles and return them (one row per user)."""
     run_dir = run_dir or new_run_dir(spark, "stream-whole")
-    base = f"{run_dir}/base"
-    if not exists(spark, f"{base}/_SUCCESS"):
-        whole_profile_job(spark, tables_dir).write.mode("overwrite").parquet(base)
-    rules, dictionary = _lookups(spark, tables_dir)
-    query = start_hit_stream(
-        spark, table_path(tables_dir, EVENT_LOG), rules, dictionary, f"{run_dir}/hits", f"{run_dir}/checkpoint"
-    )
-    query.awaitTermination()
-    return current_whole_profiles(spark, base, f"{run_dir}/hits")
+    store = ProfileStore(spark, f"{run_dir}/profiles", ("uid",))
+    store.initialize(whole_profile_job(spark, tables_dir))
+    hits = _run_stream(spark, tables_dir, run_dir)
+    compact_hits(spark, hits, store)
+    return current_profiles(spark, hits, store)

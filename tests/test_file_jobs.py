@@ -113,7 +113,7 @@ def test_profile_store_applies_a_day_once(spark, odd, scratch):
     a = snapshots.upsert_daily_into_whole(spark, odd, store_root=root)
     before = _profile_set(a)
     store = snapshots.ProfileStore(spark, root)
-    assert store.version() == 1 and len(store.applied_days()) == 1
+    assert store.version() == 1 and len(store.applied()) == 1
     again = snapshots.upsert_daily_into_whole(spark, odd, store_root=root)
     assert _profile_set(again) == before and store.version() == 1
     # A version written without its manifest is invisible.
@@ -147,20 +147,24 @@ def test_stream_restart_counts_each_row_once(spark, odd, scratch):
     run = f"{scratch}/stream"
     rules = private_rule_table(read_lines(spark, table_path(odd, "tag_rules")))
     dictionary = merged_group_dict(read_lines(spark, table_path(odd, "group_dict")))
+    store = snapshots.ProfileStore(spark, f"{run}/profiles", ("day_id", "uid"))
 
     def run_once():
         q = streams.start_hit_stream(spark, src, rules, dictionary, f"{run}/hits", f"{run}/cp", max_files_per_trigger=1)
         q.awaitTermination()
 
+    def key(df):
+        return sorted((r.day_id, r.uid, tuple(r.ids), tuple((t.id, t.w, tuple(t.advs)) for t in r.tax)) for r in df.collect())
+
     run_once()
+    assert streams.compact_hits(spark, f"{run}/hits", store) > 0
     log.where(F.col("day_id") > days[half]).repartition(3).write.mode("append").parquet(src)
     run_once()
     run_once()
-    got = streams.current_daily_profiles(spark, f"{run}/hits")
-    want = daily.daily_profile_backfill(spark, odd)
-
-    def key(df):
-        return sorted((r.day_id, r.uid, tuple(r.ids), tuple((t.id, t.w, tuple(t.advs)) for t in r.tax)) for r in df.collect())
-
-    assert key(got) == key(want)
+    want = key(daily.daily_profile_backfill(spark, odd))
+    # Stored profiles plus the hits committed since the last compaction.
+    assert key(streams.current_profiles(spark, f"{run}/hits", store)) == want
+    assert streams.compact_hits(spark, f"{run}/hits", store) > 0
+    assert streams.compact_hits(spark, f"{run}/hits", store) == 0
+    assert key(store.table()) == want
     assert os.path.isdir(f"{run}/cp/offsets")
