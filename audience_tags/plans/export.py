@@ -18,7 +18,7 @@ from ..operators import serving as S
 from ..sources.files import check_no_overlap, new_run_dir
 from ..sources.tables import MOBILE_TAGS, PC_TAGS, day_slice, latest_day, parse_day, read_table, table_path
 from ..sources.writers import write_command_shards
-from .reference_sql import VALID_TAG_TOKENS_SQL, base62_sql, command_columns_sql
+from .duckdb_sql import VALID_TAG_TOKENS_SQL, base62_sql, command_columns_sql
 
 # DuckDB statements of what the exports return, over views named after the
 # tables; ``D`` is the export day, by default the latest day of mobile_tags.
