@@ -250,17 +250,22 @@ def merge_two_profiles(a: Column, b: Column) -> Column:
     return F.struct(F.array_sort(F.array_union(a["ids"], b["ids"])).alias("ids"), tax.alias("tax"))
 
 
-def apply_profiles(table: DataFrame, updates: DataFrame, keys: tuple[str, ...] = ("uid",)) -> DataFrame:
+def apply_profiles(
+    table: DataFrame, updates: DataFrame, keys: tuple[str, ...] = ("uid",), folded: bool = False
+) -> DataFrame:
     """``table`` (one merged row per ``keys``) with ``updates`` merged in.
 
     The updates are folded per key first (map-side combined, so a user
-    holding a large share of the new rows stays cheap); then one shuffle on
-    the keys brings at most two rows per key together: the stored one and
-    the new one. Keys without new rows pass through unchanged, new keys are
+    holding a large share of the new rows stays cheap) unless ``folded``
+    says they already hold one merged row per key; then one shuffle on the
+    keys brings at most two rows per key together: the stored one and the
+    new one. Keys without new rows pass through unchanged, new keys are
     inserted, and only keys with both are merged.
     """
     k = list(keys)
-    new_rows = merge_profiles(updates.select(*k, "ids", "tax"), keys=keys)
+    new_rows = updates.select(*k, "ids", "tax")
+    if not folded:
+        new_rows = merge_profiles(new_rows, keys=keys)
     rows = table.select(*k, F.struct("ids", "tax").alias("_p"), F.lit(False).alias("_new")).unionByName(
         new_rows.select(*k, F.struct("ids", "tax").alias("_p"), F.lit(True).alias("_new"))
     )

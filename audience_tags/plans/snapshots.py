@@ -79,14 +79,16 @@ class ProfileStore:
         if self.version() is None:
             self._commit(0, profiles, [])
 
-    def apply(self, names: list[str], updates: DataFrame) -> bool:
-        """Merge ``updates`` (profiles) in under ``names`` as one new version;
-        False, and nothing written, if any of the names was applied before."""
+    def apply(self, names: list[str], updates: DataFrame, folded: bool = False) -> bool:
+        """Merge ``updates`` (profiles; ``folded`` if already one merged row per
+        key) in under ``names`` as one new version; False, and nothing
+        written, if any of the names was applied before."""
         done = self.applied()
         if set(names) & set(done):
             return False
         v = self.version()
-        self._commit(0 if v is None else v + 1, apply_profiles(self.table(), updates, self.keys), [*done, *names])
+        merged = apply_profiles(self.table(), updates, self.keys, folded)
+        self._commit(0 if v is None else v + 1, merged, [*done, *names])
         return True
 
     def apply_day(self, day: str | dt.date, updates: DataFrame) -> bool:
@@ -118,15 +120,17 @@ def upsert_daily_into_whole(
 def rolling_snapshots(spark: SparkSession, root: str, start: DataFrame, daily: DataFrame) -> DataFrame:
     """Merged snapshot after each day of ``daily`` (ascending), one folder per day.
 
-    ``daily`` (``day_id, uid, ids, tax``) is first written once under
-    ``root/daily`` partitioned by day, so each step reads only its day. A day
+    ``daily`` (``day_id, uid, ids, tax``) is first folded to one row per day
+    and user and written once under ``root/daily`` partitioned by day, so
+    each step reads only its day's merged rows. A day
     whose snapshot folder was committed by an earlier run is not recomputed,
     so a stopped run resumes after the last finished day.
     """
     root = root.rstrip("/")
     by_day = f"{root}/daily"
     if not exists(spark, f"{by_day}/_SUCCESS"):
-        daily.select("day_id", "uid", "ids", "tax").write.mode("overwrite").partitionBy("day_id").parquet(by_day)
+        folded = merge_profiles(daily.select("day_id", "uid", "ids", "tax"), keys=("day_id", "uid"))
+        folded.write.mode("overwrite").partitionBy("day_id").parquet(by_day)
     days = sorted(name.split("=", 1)[1] for name in list_names(spark, by_day) if name.startswith("day_id="))
     snapshots = f"{root}/snapshots"
     previous = start.select("uid", "ids", "tax")
@@ -134,7 +138,7 @@ def rolling_snapshots(spark: SparkSession, root: str, start: DataFrame, daily: D
         folder = f"{snapshots}/day_id={day}"
         if not exists(spark, f"{folder}/_SUCCESS"):
             updates = spark.read.parquet(f"{by_day}/day_id={day}").select("uid", "ids", "tax")
-            apply_profiles(previous, updates).write.mode("overwrite").parquet(folder)
+            apply_profiles(previous, updates, folded=True).write.mode("overwrite").parquet(folder)
         previous = spark.read.parquet(folder)
     if not days:
         return spark.createDataFrame([], f"day_id date, {PROFILE_SCHEMA}")

@@ -83,7 +83,7 @@ def compact_hits(spark: SparkSession, hits_path: str, store: ProfileStore) -> in
     folded = set(store.applied())
     new = [f for f in committed_hit_files(spark, hits_path) if f not in folded]
     if new:
-        store.apply(new, profiles_from_hits(_read_hits(spark, hits_path, new), store.keys))
+        store.apply(new, profiles_from_hits(_read_hits(spark, hits_path, new), store.keys), folded=True)
     return len(new)
 
 
@@ -97,7 +97,8 @@ def current_profiles(spark: SparkSession, hits_path: str, store: ProfileStore) -
     new = [f for f in committed_hit_files(spark, hits_path) if f not in folded]
     if not new:
         return store.table()
-    return apply_profiles(store.table(), profiles_from_hits(_read_hits(spark, hits_path, new), store.keys), store.keys)
+    new_profiles = profiles_from_hits(_read_hits(spark, hits_path, new), store.keys)
+    return apply_profiles(store.table(), new_profiles, store.keys, folded=True)
 
 
 def _lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
