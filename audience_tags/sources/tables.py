@@ -84,9 +84,14 @@ def spread(df: DataFrame, max_splits: int = SPREAD_MAX_SPLITS) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small_scan(df, max_splits) else df
+
+
+def is_small_scan(df: DataFrame, max_splits: int = SPREAD_MAX_SPLITS) -> bool:
+    """Whether a batch DataFrame's scan has fewer splits than cores and at
+    most ``max_splits`` splits (cheap to reshuffle, worth spreading)."""
     splits = df.rdd.getNumPartitions()
-    return df.repartition(cores) if splits < cores and splits <= max_splits else df
+    return splits < df.sparkSession.sparkContext.defaultParallelism and splits <= max_splits
 
 
 def parse_day(day: str | dt.date) -> dt.date:

@@ -24,7 +24,7 @@ from ..plans import inputs
 from ..plans.snapshots import ProfileStore
 from ..plans.whole import whole_profile_job
 from ..sources.files import exists, is_file, new_run_dir
-from ..sources.tables import EVENT_LOG, GROUP_DICT, TAG_RULES, read_lines, table_path
+from ..sources.tables import EVENT_LOG, GROUP_DICT, TAG_RULES, is_small_scan, read_lines, table_path
 
 LOG_SCHEMA = "day_id date, line string"
 HIT_SCHEMA = "uid string, id string, adv string, w bigint, day_id date"
@@ -39,21 +39,33 @@ def start_hit_stream(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    spread: bool | None = None,
 ) -> StreamingQuery:
     """Stream the Parquet log under ``log_path`` into the hit table ``out_path``.
 
     ``available_now`` processes what is there and stops (a scheduled run);
-    otherwise the query keeps running and picks up new log files.
+    otherwise the query keeps running and picks up new log files. ``spread``
+    reshuffles each micro-batch over all cores before parsing; by default it
+    is on only when the source, as it stands, is a small scan (few splits),
+    so a large backlog is never shuffled just to add tasks.
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
+    glob = None
     if is_file(spark, log_path):
         # A file source watches a folder; a single-file table is watched
         # through its folder, restricted to that file's name.
-        log_path, name = log_path.rstrip("/").rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
+        log_path, glob = log_path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     log = reader.parquet(log_path)
+    if spread is None:
+        static = spark.read.schema(LOG_SCHEMA)
+        if glob:
+            static = static.option("pathGlobFilter", glob)
+        spread = is_small_scan(static.parquet(log_path))
+    if spread:
+        log = log.repartition(spark.sparkContext.defaultParallelism)
     hits = tag_events(inputs.tagging_events(log), rules, dictionary)
     writer = (
         hits.writeStream.format("parquet")
