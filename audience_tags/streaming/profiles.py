@@ -27,7 +27,7 @@ from ..sources.files import exists, is_file, new_run_dir
 from ..sources.tables import EVENT_LOG, GROUP_DICT, TAG_RULES, is_small_scan, read_lines, table_path
 
 LOG_SCHEMA = "day_id date, line string"
-HIT_SCHEMA = "uid string, id string, adv string, w bigint, day_id date"
+HIT_SCHEMA = "day_id date, uid string, id string, adv string, w bigint"
 
 
 def start_hit_stream(
@@ -70,7 +70,6 @@ def start_hit_stream(
     writer = (
         hits.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)
-        .partitionBy("day_id")
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -84,8 +83,8 @@ def committed_hit_files(spark: SparkSession, hits_path: str) -> list[str]:
     return sorted(spark.read.schema(HIT_SCHEMA).parquet(hits_path).inputFiles())
 
 
-def _read_hits(spark: SparkSession, hits_path: str, files: list[str]) -> DataFrame:
-    return spark.read.schema(HIT_SCHEMA).option("basePath", hits_path).parquet(*files)
+def _read_hits(spark: SparkSession, files: list[str]) -> DataFrame:
+    return spark.read.schema(HIT_SCHEMA).parquet(*files)
 
 
 def compact_hits(spark: SparkSession, hits_path: str, store: ProfileStore) -> int:
@@ -95,7 +94,7 @@ def compact_hits(spark: SparkSession, hits_path: str, store: ProfileStore) -> in
     folded = set(store.applied())
     new = [f for f in committed_hit_files(spark, hits_path) if f not in folded]
     if new:
-        store.apply(new, profiles_from_hits(_read_hits(spark, hits_path, new), store.keys), folded=True)
+        store.apply(new, profiles_from_hits(_read_hits(spark, new), store.keys), folded=True)
     return len(new)
 
 
@@ -109,7 +108,7 @@ def current_profiles(spark: SparkSession, hits_path: str, store: ProfileStore) -
     new = [f for f in committed_hit_files(spark, hits_path) if f not in folded]
     if not new:
         return store.table()
-    new_profiles = profiles_from_hits(_read_hits(spark, hits_path, new), store.keys)
+    new_profiles = profiles_from_hits(_read_hits(spark, new), store.keys)
     return apply_profiles(store.table(), new_profiles, store.keys, folded=True)
 
 
