@@ -86,6 +86,27 @@ def repeated_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_event_lines(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
+    """Valid events logged in a day folder later than the day of their
+    ``serverTime`` (taken in ``time_zone``): ``day_id, server_day, days_late,
+    uid, sid``. Late lines still count for their folder's day, so this shows
+    how much of each day's profile happened earlier. Events without an
+    integer ``serverTime`` are left out.
+    """
+    fields = {"uid": ("uid", "string"), "sid": ("sid", "string"), "server_time": ("serverTime", "integer")}
+    events = extract_event_fields(inputs.event_log(spark, tables_dir), fields)
+    # Wall-clock time in the session zone (how Spark shows an instant), moved to time_zone.
+    session_zone = spark.conf.get("spark.sql.session.timeZone")
+    wall = F.timestamp_seconds("server_time").cast("timestamp_ntz")
+    server_day = F.to_date(F.convert_timezone(F.lit(session_zone), F.lit(time_zone), wall))
+    return (
+        events.where(F.col("server_time").isNotNull())
+        .select("day_id", server_day.alias("server_day"), "uid", "sid")
+        .where(F.col("server_day") < F.col("day_id"))
+        .select("day_id", "server_day", F.datediff("day_id", "server_day").cast("bigint").alias("days_late"), "uid", "sid")
+    )
+
+
 # Lookup tables ------------------------------------------------------------------
 
 

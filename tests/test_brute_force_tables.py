@@ -284,3 +284,23 @@ def test_every_rolling_snapshot(spark, odd):
         upto = [B.parse_profile(l) for dd, l in days if dd <= d]
         want = B.merge(p for p in hist + upto if p is not None)
         assert got[d] == want
+
+
+def test_late_event_lines(spark, odd, log):
+    import datetime as _dt
+
+    want = Counter()
+    for ev in B.event_fields(log):
+        if ev["server_time"] is None:
+            continue
+        server_day = (_dt.datetime(1970, 1, 1) + _dt.timedelta(seconds=ev["server_time"])).date()
+        if server_day < ev["day_id"]:
+            want[(ev["day_id"], server_day, (ev["day_id"] - server_day).days, ev["uid"], ev["sid"])] += 1
+    got = Counter(tuple(r) for r in daily.late_event_lines(spark, odd).collect())
+    assert got == want and sum(want.values()) > 0
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert Counter(tuple(r) for r in daily.late_event_lines(spark, odd).collect()) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
