@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--date", required=True)
     e.add_argument("--mode", required=True)
     e.add_argument("--out", required=True)
-    e.add_argument("--files-per-shard", type=int, default=1)
+    e.add_argument("--files-per-shard", type=int, help="default: from the day's row count")
     return p
 
 

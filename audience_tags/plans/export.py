@@ -9,6 +9,7 @@ then renders frames and shard numbers once per command.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -222,6 +223,18 @@ def shard_load_report(spark: SparkSession, tables_dir: str, date: str | None = N
     return S.shard_load(serving_export_job(spark, tables_dir, date, mode))
 
 
+# Most commands one file of a shard should hold when the file count is chosen automatically.
+COMMANDS_PER_FILE = 2_000_000
+
+
+def files_per_shard_for(mobile: DataFrame, pc: DataFrame, day: dt.date, shards: int = DEFAULT_SHARDS) -> int:
+    """Files per shard so that no file holds more than ``COMMANDS_PER_FILE``
+    commands. A platform never has more commands than input rows that day,
+    and counting them reads only the day's slice."""
+    rows = max(day_slice(mobile, day).count(), day_slice(pc, day).count())
+    return max(1, math.ceil(rows / (shards * COMMANDS_PER_FILE)))
+
+
 def write_serving_export(
     spark: SparkSession,
     mobile_path: str,
@@ -229,15 +242,19 @@ def write_serving_export(
     date: str,
     mode: str,
     out_path: str,
-    files_per_shard: int = 1,
+    files_per_shard: int | None = None,
     shards: int = DEFAULT_SHARDS,
 ) -> None:
     """Validate ``date`` and ``mode``, then replace ``out_path`` with gzip
-    command files under ``platform=…/partition_id=…`` folders."""
+    command files under ``platform=…/partition_id=…`` folders
+    (``files_per_shard`` by default from :func:`files_per_shard_for`)."""
     day = parse_day(date)
     mode = S.check_mode(mode)
     check_no_overlap(spark, out_path, [mobile_path, pc_path])
-    commands = export_commands(spark.read.parquet(mobile_path), spark.read.parquet(pc_path), str(day), mode, shards)
+    mobile, pc = spark.read.parquet(mobile_path), spark.read.parquet(pc_path)
+    if files_per_shard is None:
+        files_per_shard = files_per_shard_for(mobile, pc, day, shards)
+    commands = export_commands(mobile, pc, str(day), mode, shards)
     write_command_shards(commands, out_path, files_per_shard)
 
 
