@@ -168,3 +168,24 @@ def test_stream_restart_counts_each_row_once(spark, odd, scratch):
     assert streams.compact_hits(spark, f"{run}/hits", store) == 0
     assert key(store.table()) == want
     assert os.path.isdir(f"{run}/cp/offsets")
+
+
+def test_daily_job_reads_a_text_day_folder(spark, scratch):
+    folder = Path(scratch, "log", "day_id=2024-01-30")
+    folder.mkdir(parents=True)
+    # Made-up log lines for the test, including a broken one and an empty one.
+    folder.joinpath("part-0.txt").write_text(
+        '{"uid":"u1","sid":"s","others":{"title":"red hat"}}\n'
+        '{"uid":"u1","sid":"t","others":{"title":"red hat"}}\n'
+        '{"uid":"u2",\n'
+        "\n"
+    )
+    rules = Path(scratch, "rules.txt")
+    rules.write_text("s\t100\n")
+    words = Path(scratch, "dict.txt")
+    words.write_text("red+hat\t7\t8\n")
+    out = f"{scratch}/out"
+    daily.run_daily_profile_job(spark, str(folder), str(rules), str(words), out, day="2024-01-30", max_files=2)
+    lines = [gzip.decompress(p.read_bytes()).decode() for p in _files(out)]
+    text = "".join(lines).strip().split("\n")
+    assert text == ['u1\x01100\x037\x038\x01{"tax":[{"w":1,"id":"100","advs":["s"]},{"w":2,"id":"7","advs":["s","t"]},{"w":2,"id":"8","advs":["s","t"]}]}']
