@@ -24,7 +24,7 @@ from ..operators.profiles import profiles_from_hits
 from ..operators.profiles import user_tag_weights as _weights
 from ..operators.tagging import packed_event_hits, tag_events
 from ..sources.files import check_no_overlap
-from ..sources.tables import TAG_RULES, latest_day, read_event_log, read_lines, table_path
+from ..sources.tables import GROUP_DICT, TAG_RULES, latest_day, read_event_log, read_lines, table_path
 from ..sources.writers import write_profile_lines
 from . import inputs
 
@@ -122,12 +122,12 @@ def rule_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_dict_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Public dictionary lines as ``key, tag`` pairs."""
-    return _dict_entries(read_lines(spark, table_path(tables_dir, "group_dict")))
+    return _dict_entries(read_lines(spark, table_path(tables_dir, GROUP_DICT)))
 
 
 def merged_group_dict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The public dictionary as one tag set per key."""
-    return _merged_dict(read_lines(spark, table_path(tables_dir, "group_dict")))
+    return _merged_dict(read_lines(spark, table_path(tables_dir, GROUP_DICT)))
 
 
 # Hits ---------------------------------------------------------------------------

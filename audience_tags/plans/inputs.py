@@ -12,6 +12,7 @@ from ..operators.lookups import merged_group_dict, private_rule_table
 from ..sources.tables import (
     EVENT_LOG,
     GROUP_DICT,
+    TAG_RULES,
     PROFILE_DAILY,
     PROFILE_HISTORY,
     read_event_log,
@@ -39,7 +40,7 @@ def tagging_events(log: DataFrame) -> DataFrame:
 
 
 def rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return private_rule_table(read_lines(spark, table_path(tables_dir, "tag_rules")))
+    return private_rule_table(read_lines(spark, table_path(tables_dir, TAG_RULES)))
 
 
 def dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
