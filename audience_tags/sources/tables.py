@@ -82,16 +82,21 @@ def spread(df: DataFrame, max_splits: int = SPREAD_MAX_SPLITS) -> DataFrame:
     splits (a few GB at the default split size) are shuffled for this; larger
     inputs already run as many tasks and are never shuffled just to add more.
     """
-    if df.isStreaming:
+    if df.isStreaming or not is_small_scan(df, max_splits):
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small_scan(df, max_splits) else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def is_small_scan(df: DataFrame, max_splits: int = SPREAD_MAX_SPLITS) -> bool:
     """Whether a batch DataFrame's scan has fewer splits than cores and at
     most ``max_splits`` splits (cheap to reshuffle, worth spreading)."""
-    splits = df.rdd.getNumPartitions()
-    return splits < df.sparkSession.sparkContext.defaultParallelism and splits <= max_splits
+    try:
+        splits = df.rdd.getNumPartitions()
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        # Sessions that expose no RDDs (Spark Connect) keep the scan as it is.
+        return False
+    return splits < cores and splits <= max_splits
 
 
 def parse_day(day: str | dt.date) -> dt.date:
