@@ -33,7 +33,9 @@ class ProfileStore:
 
     Each version is one row per ``keys`` (``uid``, or ``day_id, uid``) plus a
     manifest naming everything applied so far (days, or input files), so the
-    same input is never applied twice.
+    same input is never applied twice. A store has one writer at a time
+    (schedule its upserts or compactions one after another); readers may run
+    at any time and see the latest committed version.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...] = ("uid",)):
