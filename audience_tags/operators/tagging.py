@@ -28,11 +28,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: in
     stays cheap. Without the hint Spark plans a shuffle join, and adaptive
     execution may still broadcast it when runtime sizes are small.
     """
+    return broadcast_small_ones([df], max_rows, max_bytes)[0]
+
+
+def broadcast_small_ones(
+    frames: list[DataFrame], max_rows: int | None = None, max_bytes: int | None = None
+) -> list[DataFrame]:
+    """:func:`broadcast_if_small` for several lookups, checked in one job."""
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     max_bytes = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
-    size = F.octet_length(F.to_json(F.struct(*df.columns)))
-    rows, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
-    return F.broadcast(df) if rows <= max_rows and (total or 0) <= max_bytes else df
+    stats = None
+    for i, df in enumerate(frames):
+        size = F.octet_length(F.to_json(F.struct(*df.columns)))
+        one = df.limit(max_rows + 1).agg(
+            F.lit(i).alias("i"), F.count(F.lit(1)).alias("rows"), F.sum(size).cast("bigint").alias("bytes")
+        )
+        stats = one if stats is None else stats.unionByName(one)
+    small = {r.i: r.rows <= max_rows and (r.bytes or 0) <= max_bytes for r in stats.collect()}
+    return [F.broadcast(df) if small[i] else df for i, df in enumerate(frames)]
 
 
 def _private_hit(rule_id: Column, site: Column) -> Column:
@@ -48,14 +61,20 @@ def _public_hits(tags: Column, site: Column) -> Column:
 def _with_lookups(
     events: DataFrame, rules: DataFrame | None, dictionary: DataFrame | None, rule_key: str, dict_key: str
 ) -> DataFrame:
+    lookups = []
+    if rules is not None:
+        lookups.append(rules.select(F.col("key").alias("_rule_key"), F.col("rule_id").alias("_rule_id")))
+    if dictionary is not None:
+        lookups.append(dictionary.select(F.col("key").alias("_dict_key"), F.col("tags").alias("_tags")))
+    checked = broadcast_small_ones(lookups) if lookups else []
     out = events
     if rules is not None:
-        r = broadcast_if_small(rules.select(F.col("key").alias("_rule_key"), F.col("rule_id").alias("_rule_id")))
+        r = checked.pop(0)
         out = out.join(r, out[rule_key] == r["_rule_key"], "left")
     else:
         out = out.withColumn("_rule_id", F.lit(None).cast("string"))
     if dictionary is not None:
-        d = broadcast_if_small(dictionary.select(F.col("key").alias("_dict_key"), F.col("tags").alias("_tags")))
+        d = checked.pop(0)
         out = out.join(d, out[dict_key] == d["_dict_key"], "left")
     else:
         out = out.withColumn("_tags", F.lit(None).cast("array<string>"))
