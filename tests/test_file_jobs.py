@@ -88,6 +88,15 @@ def test_serving_files_check_out(spark, odd, scratch):
         assert (r.frames, r.bad_bytes, r.misplaced) == (report[k].commands, 0, 0)
         size = sum(len(gzip.decompress(p.read_bytes())) for p in _files(f"{out}/platform={k[0]}/partition_id={k[1]}"))
         assert size == report[k].bytes
+    def contents():
+        by_folder = {}
+        for f in _files(out):
+            by_folder.setdefault(str(f.parent.relative_to(out)), []).append(gzip.decompress(f.read_bytes()))
+        return {k: sorted(v) for k, v in by_folder.items()}
+
+    first = contents()
+    export.write_serving_export(spark, mob, pc, day, "whole", out, files_per_shard=2)
+    assert contents() == first
     with pytest.raises(ValueError):
         export.write_serving_export(spark, mob, pc, day, "full", out)
 
