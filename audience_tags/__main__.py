@@ -42,6 +42,14 @@ def _parser() -> argparse.ArgumentParser:
     w.add_argument("--out", required=True)
     w.add_argument("--max-files", type=int, default=whole.WHOLE_MAX_FILES)
 
+    wl = sub.add_parser("whole-log", help="stored profiles plus every day of the log into a new snapshot")
+    wl.add_argument("--profiles", nargs="+", required=True)
+    wl.add_argument("--log", required=True)
+    wl.add_argument("--rules", required=True)
+    wl.add_argument("--dict", required=True)
+    wl.add_argument("--out", required=True)
+    wl.add_argument("--max-files", type=int, default=whole.WHOLE_MAX_FILES)
+
     i = sub.add_parser("increment", help="daily lines of users present in the merged profiles")
     i.add_argument("--whole", nargs="+", required=True)
     i.add_argument("--daily", nargs="+", required=True)
@@ -67,6 +75,8 @@ def main(argv: list[str] | None = None) -> None:
         daily.run_daily_backfill(spark, args.log, args.rules, args.dict, args.out, args.max_files)
     elif args.job == "whole":
         whole.run_whole_profile_job(spark, args.profiles, args.out, args.max_files)
+    elif args.job == "whole-log":
+        whole.run_whole_from_event_log(spark, args.profiles, args.log, args.rules, args.dict, args.out, args.max_files)
     elif args.job == "increment":
         whole.run_incremental_profile_job(spark, args.whole, args.daily, args.out, args.max_files)
     else:

@@ -21,3 +21,20 @@ def test_daily_and_export_from_the_command_line(spark, odd, scratch):
     with pytest.raises(ValueError):
         main(["export", "--mobile", mob, "--pc", pc, "--date", "2025-6-30", "--mode", "incr", "--out", f"{scratch}/bad"])
     assert not Path(scratch, "bad").exists()
+
+
+def test_whole_from_log_on_the_command_line(spark, odd, scratch):
+    from audience_tags.operators.profiles import parsed_profiles
+    from audience_tags.plans import whole
+    from audience_tags.sources.tables import read_lines
+
+    out = f"{scratch}/whole"
+    main(["whole-log", "--profiles", table_path(odd, "profile_history"), table_path(odd, "profile_daily"),
+          "--log", table_path(odd, "ua_log"), "--rules", table_path(odd, "tag_rules"),
+          "--dict", table_path(odd, "group_dict"), "--out", out, "--max-files", "4"])
+    back = parsed_profiles(read_lines(spark, out, "text"))
+
+    def tax(df):
+        return sorted((r.uid, tuple((t.id, t.w, tuple(t.advs)) for t in r.tax)) for r in df.collect())
+
+    assert tax(back) == tax(whole.whole_from_event_log(spark, odd))
