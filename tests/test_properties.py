@@ -89,3 +89,28 @@ def test_applying_a_day_equals_merging_all(spark, stored, day, hot_copies):
     day_rows = day + [day[0]] * hot_copies
     updates = spark.createDataFrame(day_rows, PROFILE_TYPE)
     assert _as_set(apply_profiles(table, updates)) == _brute(stored + day_rows)
+
+
+text = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\n"), max_size=12)
+command = st.tuples(text, st.integers(0, 10**9), text)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(command, st.sampled_from(["", "junk", "*4\r\n", "$9\r\n"])), min_size=1, max_size=15))
+def test_command_checker_counts_frames_exactly(spark, items):
+    import gzip
+    import tempfile
+    from pathlib import Path
+
+    from audience_tags.plans.export import check_command_files
+
+    # Frames and junk made up for the test; the folder says shard 3.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = Path(root, "platform=pc", "partition_id=3")
+    folder.mkdir(parents=True)
+    data = "".join(B.frame(k, t, v) + "\r\n" + junk for (k, t, v), junk in items).encode()
+    folder.joinpath("part-0.txt.gz").write_bytes(gzip.compress(data))
+    row = check_command_files(spark, root).first()
+    bad = sum(len(junk.encode()) for _, junk in items)
+    misplaced = sum(1 for (k, _, _), _ in items if B.shard(k) != 3)
+    assert (row.frames, row.bad_bytes, row.misplaced) == (len(items), bad, misplaced)
