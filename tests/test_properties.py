@@ -114,3 +114,36 @@ def test_command_checker_counts_frames_exactly(spark, items):
     bad = sum(len(junk.encode()) for _, junk in items)
     misplaced = sum(1 for (k, _, _), _ in items if B.shard(k) != 3)
     assert (row.frames, row.bad_bytes, row.misplaced) == (len(items), bad, misplaced)
+
+
+json_value = st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(-(2**70), 2**70), st.text(max_size=6)),
+    lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.text(max_size=4), inner, max_size=3)),
+    max_leaves=6,
+)
+event_like = st.dictionaries(st.sampled_from(["uid", "sid", "type", "others", "Uid"]), json_value, max_size=4)
+edges = st.sampled_from(["", " ", "\t", "\r\n", "x", "}", "]", "{}", ",1]", "] {}", "]", "[", '"'])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(event_like, edges, edges, st.booleans()), min_size=1, max_size=25))
+def test_event_validity_matches_strict_json(spark, cases):
+    import datetime as dt
+    import json
+
+    from audience_tags.operators.events import bad_event_lines, extract_event_fields
+
+    lines = []
+    for obj, before, after, repeat_key in cases:
+        text = json.dumps(obj, ensure_ascii=False)
+        if repeat_key and obj:
+            # A made-up line that repeats its first key.
+            key = json.dumps(next(iter(obj)), ensure_ascii=False)
+            text = text[:-1] + ", " + key + ": 1}"
+        lines.append(before + text + after)
+    log = spark.createDataFrame([(dt.date(2024, 1, 1), l) for l in lines], "day_id date, line string")
+    got_bad = sorted(r.line for r in bad_event_lines(log).collect())
+    want_bad = sorted(l for l in lines if l and B.event_object(l) is None)
+    assert got_bad == want_bad
+    uids = sorted(r.uid for r in extract_event_fields(log).collect())
+    assert uids == sorted(B.get_string(B.event_object(l), "uid") for l in lines if B.event_object(l) is not None)
