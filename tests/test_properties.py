@@ -147,3 +147,38 @@ def test_event_validity_matches_strict_json(spark, cases):
     assert got_bad == want_bad
     uids = sorted(r.uid for r in extract_event_fields(log).collect())
     assert uids == sorted(B.get_string(B.event_object(l), "uid") for l in lines if B.event_object(l) is not None)
+
+
+weight = st.one_of(
+    st.integers(-(2**33), 2**33),
+    st.floats(-1e10, 1e10, allow_nan=False),
+    st.from_regex(r"[+-]?[0-9]{1,11}(\.[0-9]{1,3})?", fullmatch=True),
+    st.sampled_from(["abc", "", " 1", "1.", "1e3", None, True]),
+)
+tax_id = st.one_of(st.text(max_size=4), st.integers(-5, 10**20), st.sampled_from([1.5, None, True]))
+sites_list = st.one_of(st.lists(st.text(max_size=3), max_size=3), st.just([1, "a"]), st.just("s"))
+tax_entry = st.fixed_dictionaries({"w": weight, "id": tax_id, "advs": sites_list})
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.text(max_size=3), st.lists(tax_entry, max_size=3), st.booleans()), min_size=1, max_size=20))
+def test_profile_parsing_matches_plain_python(spark, cases):
+    import json
+
+    lines = []
+    for uid, entries, drop_field in cases:
+        uid = uid.replace("\x01", "")
+        body = json.dumps({"tax": entries}, ensure_ascii=False)
+        if drop_field and entries:
+            # A made-up entry missing its sites.
+            body = body.replace('"advs"', '"sites"', 1)
+        lines.append(f"{uid}\x01a\x03\x03b\x01{body}")
+    df = spark.createDataFrame([(l,) for l in lines], "line string")
+    got = sorted(
+        (r.uid, tuple(r.ids), tuple((t.id, t.w, tuple(t.advs)) for t in r.tax)) for r in P.parsed_profiles(df).collect()
+    )
+    want = sorted(
+        (p[0], tuple(p[1]), tuple(p[2])) for p in (B.parse_profile(l) for l in lines) if p is not None
+    )
+    assert got == want
+    assert P.bad_profile_lines(df).count() == len(lines) - len(want)
