@@ -6,10 +6,13 @@ and its companions, works on the whole table, and returns the full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .bpe import encode_texts
 from .exact_dedup import group_copies
 from .quality import judge_quality
 
@@ -33,3 +36,19 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
         "kept",
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Token count and digests of each document's ids and of the text decoded from them.
+
+    The tokenizer defaults to ``word_bpe_49k.json`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), path)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
