@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .bpe import encode_texts
 from .exact_dedup import group_copies
+from .near_dedup import group_near_copies
 from .quality import judge_quality
 
 
@@ -52,3 +53,9 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | N
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, the smallest doc_id that links of similar shingle sets reach."""
+    found = group_near_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.withColumnRenamed("id", "doc_id")
