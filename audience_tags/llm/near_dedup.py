@@ -168,7 +168,8 @@ def _links(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The group of near copies of each document: ``id, n_shingles, component_id, kept``.
+    """The group of near copies of each document: ``id, n_shingles, component_id,
+    kept, text_key``, the last being a hash that tells texts with one identifier apart.
 
     One row per input row. Words are runs without ASCII white space, A to Z read
     as a to z. Documents are linked if their shingle sets have a Jaccard
@@ -214,8 +215,18 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rooted = classes.join(roots, classes["set_key"] == roots["node"], "left").select("set_key", "first_id", F.coalesce("root", "set_key").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named_classes = rooted.join(smallest, "root").select("set_key", "component_id")
-    alone = marks.where("set_key is null").select("id", "n_shingles", F.col("id").alias("component_id"))
+    alone = marks.where("set_key is null").select("id", "n_shingles", F.col("id").alias("component_id"), "text_key")
     found = join_by_run(marks.where("set_key is not null").drop("sketch"), named_classes, ["set_key"])
-    return (
-        found.select("id", "n_shingles", "component_id").union(alone).withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
-    )
+    rows = found.select("id", "n_shingles", "component_id", "text_key").union(alone)
+    kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
+    return rows.select("id", "n_shingles", "component_id", kept, "text_key")
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group of :func:`group_near_copies`, with all its columns:
+    the one with the smallest identifier. Documents without shingles all stay.
+    Repeated rows stay or go together, so drop exact copies first."""
+    copies = group_near_copies(docs, id_col, text_col).where("not kept").select("id", "text_key").distinct()
+    rest = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_key"))
+    same = rest["id"].eqNullSafe(copies["id"]) & (rest["text_key"] == copies["text_key"])
+    return rest.join(copies, same, "left_anti").select("doc.*")

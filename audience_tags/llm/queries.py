@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .bpe import encode_texts
 from .exact_dedup import group_copies
+from .mixing import mix_sources
 from .near_dedup import group_near_copies
 from .quality import judge_quality
 
@@ -58,4 +59,15 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | N
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the smallest doc_id that links of similar shingle sets reach."""
     found = group_near_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return found.withColumnRenamed("id", "doc_id")
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+# One source holds over a third of the documents and gets a quarter of the mix;
+# the others share the rest evenly.
+MIX = {"src0": 24} | {f"src{n}": 4 for n in range(1, 20)}
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's slot and position in a mix that follows the target weights."""
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"), MIX)
+    return mixed.select("doc.doc_id", "doc.source", "stream", "slot", "position")
