@@ -65,8 +65,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK):
             part = batch.slice(start, BLOCK)
-            columns = [part.column("set_key"), _lists(list(shingle_sets(part.column("text"))))]
-            yield pa.RecordBatch.from_arrays(columns, names=["set_key", "shingles"])
+            columns = [part.column("class"), _lists(list(shingle_sets(part.column("text"))))]
+            yield pa.RecordBatch.from_arrays(columns, names=["class", "shingles"])
 
 
 def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -86,12 +86,17 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def _may_be_similar(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Which left sets share enough retained values with which right ones."""
+    least = [np.array([-(-min(len(s), SKETCH) * SHARED // SKETCH) for s in side]) for side in (left, right)]
+    return _shared([s[:SKETCH] for s in left], [s[:SKETCH] for s in right]) >= np.maximum.outer(*least)
+
+
 def similar(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Which left sets are similar to which right ones. The sketches, the first
     values of each set, rule out most pairs; full sets decide the others."""
     found = np.zeros((len(left), len(right)), bool)
-    least = [np.array([-(-min(len(s), SKETCH) * SHARED // SKETCH) for s in side]) for side in (left, right)]
-    may = _shared([s[:SKETCH] for s in left], [s[:SKETCH] for s in right]) >= np.maximum.outer(*least)
+    may = _may_be_similar(left, right)
     rows, cols = np.flatnonzero(may.any(1)), np.flatnonzero(may.any(0))
     if len(rows):
         both = _shared([left[i] for i in rows], [right[i] for i in cols])
@@ -111,60 +116,79 @@ def _joined(links: np.ndarray) -> np.ndarray:
         label = best
 
 
+def _members(block: pa.StructArray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Class numbers and value arrays of a block."""
+    values = block.field("values")
+    ends, flat = values.offsets.to_numpy(), values.values.to_numpy().view(np.uint64)
+    return block.field("class").to_numpy(), [flat[i:j] for i, j in zip(ends[:-1], ends[1:])]
+
+
+def _filter_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each list whose sketch lets another member be similar."""
+    for batch in batches:
+        value, kept = [], []
+        for key, members in zip(batch.column("value").to_pylist(), batch.column("members")):
+            classes, sketches = _members(members.values)
+            may = _may_be_similar(sketches, sketches)
+            np.fill_diagonal(may, False)
+            kept.append(classes[may.any(1)])
+            value += [key] * len(kept[-1])
+        classes = np.concatenate(kept) if kept else np.empty(0, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(value, pa.int64()), pa.array(classes)], names=["value", "class"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links ``a, b`` that join the similar members of a block with those of another."""
+    """Links ``a, b`` that join the similar members of one block with those of another."""
     for batch in batches:
-        a, b = [], []
-        for row in range(batch.num_rows):
-            keys, sets = [], []
-            sides = [batch.column(side)[row].values for side in ("left", "right")]
-            for side in sides:
-                values = side.field("shingles")
-                ends = values.offsets.to_numpy()
-                flat = values.values.to_numpy().view(np.uint64)
-                keys += side.field("set_key").to_pylist()
-                sets += [flat[i:j] for i, j in zip(ends[:-1], ends[1:])]
-            n = len(sides[0])
-            links = np.zeros((len(sets), len(sets)), bool)
-            links[:n, n:] = similar(sets[:n], sets[n:])
-            for node, to in enumerate(_joined(links | links.T)):
-                if to != node:
-                    a.append(keys[node])
-                    b.append(keys[to])
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for left, right in zip(batch.column("left"), batch.column("right")):
+            (keys, sets), (more_keys, more_sets) = _members(left.values), _members(right.values)
+            n, keys = len(keys), np.concatenate([keys, more_keys])
+            links = np.zeros((len(keys), len(keys)), bool)
+            links[:n, n:] = similar(sets, more_sets)
+            to = keys[_joined(links | links.T)]
+            a.append(keys[to != keys])
+            b.append(to[to != keys])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
 
 def _candidate_lists(classes: DataFrame) -> DataFrame:
-    """``value, set_key``: lists of classes that may hold similar ones.
+    """``value, class``: lists of classes that may hold similar ones.
 
     Similar sketches share at least ``SHARED`` of ``SKETCH`` values. So a class
     can leave out the most frequent values, one fewer than it must share, and
-    still meet each similar class in a list. Lists with equal members count once.
+    still meet each similar class in a list.
     """
-    held = classes.select("set_key", F.size("sketch").alias("n"), F.explode("sketch").alias("value"))
+    least = F.ceil(F.size("sketch") * SHARED / SKETCH).cast("int").alias("least")
+    held = classes.select("class", least, F.explode("sketch").alias("value"))
     shared = held.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    hits = held.join(shared, "value")
-    rarest = Window.partitionBy("set_key").orderBy("length", "value")
-    ranked = hits.withColumn("rank", F.row_number().over(rarest)).withColumn("hits", F.count("*").over(Window.partitionBy("set_key")))
-    lists = fixed(ranked.where(F.col("rank") <= F.col("hits") - F.ceil(F.col("n") * SHARED / SKETCH) + 1).select("value", "set_key"))
+    own = Window.partitionBy("class")
+    ranked = held.join(shared, "value").select(
+        "*", F.row_number().over(own.orderBy("length", "value")).alias("rank"), F.count("*").over(own).alias("hits")
+    )
+    return ranked.where("rank <= hits - least + 1").select("value", "class")
+
+
+def _once(lists: DataFrame) -> DataFrame:
+    """``lists`` without those that have the same members as another, or only one."""
     members = lists.groupBy("value").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "set_key")).alias("y")
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "class")).alias("y")
     )
-    once = members.where("n > 1").groupBy("n", "x", "y").agg(F.min("value").alias("value")).select("value")
-    return lists.join(once, "value")
+    return lists.join(members.where("n > 1").groupBy("n", "x", "y").agg(F.min("value").alias("value")).select("value"), "value")
 
 
-def _blocks(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each list cut into blocks ``value, block, members`` of at most ``BLOCK`` classes."""
-    order = Window.partitionBy("value").orderBy("set_key")
+def _blocks(lists: DataFrame, values: DataFrame) -> DataFrame:
+    """Each list cut into blocks ``value, block, members`` of at most ``BLOCK``
+    classes with their ``values``."""
+    order = Window.partitionBy("value").orderBy("class")
     placed = lists.withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK))
-    member = F.struct("set_key", "shingles")
-    return placed.join(sets, "set_key").groupBy("value", "block").agg(F.collect_list(member).alias("members"))
+    member = F.struct("class", "values")
+    return placed.join(values, "class").groupBy("value", "block").agg(F.collect_list(member).alias("members"))
 
 
 def _links(left: DataFrame, right: DataFrame) -> DataFrame:
     pairs = left.select("value", F.col("members").alias("left")).join(right.select("value", F.col("members").alias("right")), "value")
-    return pairs.select("left", "right").mapInArrow(_compare, "a binary, b binary")
+    return pairs.select("left", "right").mapInArrow(_compare, "a long, b long")
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -179,7 +203,8 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     without an identifier take part, but never name a component unless it has no
     other rows. Repeated rows get equal results; an empty table gives an empty one.
 
-    A list longer than a block is compared in two steps: its first block with all
+    A list that fits in a block is compared at once, after its members' sketches
+    have ruled out most. A longer list takes two steps: its first block with all
     its blocks, then the classes that this left outside the list's largest group
     with all its blocks. Pairs inside that group are joined already.
     """
@@ -190,33 +215,37 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     marks = fixed(
         named.mapInArrow(_sketch, f"id {id_type}, text_key long, run int, set_key binary, n_shingles long, sketch array<long>")
     )
-    classes = fixed(
-        marks.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first_id"), F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key", "sketch")).alias("one"))
-    )
-    lists = fixed(_candidate_lists(classes.select("set_key", "one.sketch")))
+    one = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key", "sketch")).alias("one")
+    classes = marks.where("set_key is not null").groupBy("set_key").agg(one)
+    classes = fixed(classes.select(F.monotonically_increasing_id().alias("class"), "set_key", "one.*"))
+
+    lists = fixed(_candidate_lists(classes))
+    long = lists.groupBy("value").count().where(F.col("count") > BLOCK).select("value")
+    long_lists = _once(lists.join(long, "value"))
+    short_lists = _blocks(_once(lists.join(long, "value", "left_anti")), classes.select("class", F.col("sketch").alias("values")))
+    short_lists = fixed(_once(short_lists.select("value", "members").mapInArrow(_filter_lists, "value long, class long")))
 
-    wanted = lists.select("set_key").distinct().join(classes, "set_key").select("set_key", "one.id", "one.text_key")
+    wanted = short_lists.union(long_lists).select("class").distinct().join(classes, "class").select("class", "id", "text_key")
     same = named["id"].eqNullSafe(wanted["id"]) & (named["text_key"] == wanted["text_key"])
-    texts = named.join(wanted, same).select("set_key", named["text"])
-    sets = texts.mapInArrow(_full_sets, "set_key binary, shingles array<long>").dropDuplicates(["set_key"])
-    blocks = fixed(_blocks(lists, sets))
-    links = fixed(_links(blocks.where("block = 0"), blocks))
+    texts = named.join(wanted, same).select("class", named["text"])
+    sets = fixed(texts.mapInArrow(_full_sets, "class long, shingles array<long>").toDF("class", "values").dropDuplicates(["class"]))
+
+    alike = _blocks(short_lists, sets).select(F.col("members").alias("left"), F.col("members").alias("right"))
+    links = alike.mapInArrow(_compare, "a long, b long")
+    blocks = fixed(_blocks(long_lists, sets))
+    links = fixed(links.union(_links(blocks.where("block = 0"), blocks)))
     roots = components(links)
 
-    long = lists.join(blocks.where("block > 0").select("value").distinct(), "value")
-    grouped = long.join(roots, long["set_key"] == roots["node"], "left").select("value", "set_key", F.coalesce("root", "set_key").alias("root"))
+    rooted = F.coalesce("root", "class").alias("root")
+    grouped = long_lists.join(roots, F.col("class") == F.col("node"), "left").select("value", "class", rooted)
     largest = grouped.groupBy("value", "root").count().groupBy("value").agg(F.max_by("root", "count").alias("largest"))
-    outside = grouped.join(largest, "value").where("root <> largest").select("value", "set_key")
-    members = blocks.select("value", F.explode("members").alias("m")).select("value", "m.set_key", "m.shingles")
-    rest = _blocks(outside, members.select("set_key", "shingles").dropDuplicates(["set_key"]))
-    more = _links(rest, blocks)
-    roots = components(links.union(more))
-
-    rooted = classes.join(roots, classes["set_key"] == roots["node"], "left").select("set_key", "first_id", F.coalesce("root", "set_key").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named_classes = rooted.join(smallest, "root").select("set_key", "component_id")
+    outside = grouped.join(largest, "value").where("root <> largest").select("value", "class")
+    roots = components(links.union(_links(_blocks(outside, sets), blocks)))
+
+    found = classes.join(roots, F.col("class") == F.col("node"), "left").select("set_key", "id", rooted)
+    smallest = found.groupBy("root").agg(F.min("id").alias("component_id"))
+    found = join_by_run(marks.where("set_key is not null").drop("sketch"), found.join(smallest, "root").select("set_key", "component_id"), ["set_key"])
     alone = marks.where("set_key is null").select("id", "n_shingles", F.col("id").alias("component_id"), "text_key")
-    found = join_by_run(marks.where("set_key is not null").drop("sketch"), named_classes, ["set_key"])
     rows = found.select("id", "n_shingles", "component_id", "text_key").union(alone)
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     return rows.select("id", "n_shingles", "component_id", kept, "text_key")
