@@ -61,14 +61,6 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["id", "text_key", "run", "set_key", "n_shingles", "sketch"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, BLOCK):
-            part = batch.slice(start, BLOCK)
-            columns = [part.column("class"), _lists(list(shingle_sets(part.column("text"))))]
-            yield pa.RecordBatch.from_arrays(columns, names=["class", "shingles"])
-
-
 def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many values each left set shares with each right one."""
     owner = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in (*left, *right)])
@@ -116,19 +108,14 @@ def _joined(links: np.ndarray) -> np.ndarray:
         label = best
 
 
-def _members(block: pa.StructArray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Class numbers and value arrays of a block."""
-    values = block.field("values")
-    ends, flat = values.offsets.to_numpy(), values.values.to_numpy().view(np.uint64)
-    return block.field("class").to_numpy(), [flat[i:j] for i, j in zip(ends[:-1], ends[1:])]
-
-
 def _filter_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The members of each list whose sketch lets another member be similar."""
     for batch in batches:
         value, kept = [], []
         for key, members in zip(batch.column("value").to_pylist(), batch.column("members")):
-            classes, sketches = _members(members.values)
+            values = members.values.field("values")
+            ends, flat = values.offsets.to_numpy(), values.values.to_numpy().view(np.uint64)
+            classes, sketches = members.values.field("class").to_numpy(), [flat[i:j] for i, j in zip(ends[:-1], ends[1:])]
             may = _may_be_similar(sketches, sketches)
             np.fill_diagonal(may, False)
             kept.append(classes[may.any(1)])
@@ -138,14 +125,16 @@ def _filter_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links ``a, b`` that join the similar members of one block with those of another."""
+    """Links ``a, b`` that join the similar members of one block with those of
+    another, or with each other where there is no other block."""
     for batch in batches:
         a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for left, right in zip(batch.column("left"), batch.column("right")):
-            (keys, sets), (more_keys, more_sets) = _members(left.values), _members(right.values)
-            n, keys = len(keys), np.concatenate([keys, more_keys])
+            sides = [side.values for side in (left, right) if side.is_valid]
+            keys = np.concatenate([side.field("class").to_numpy() for side in sides])
+            sets = [list(shingle_sets(side.field("values"))) for side in sides]
             links = np.zeros((len(keys), len(keys)), bool)
-            links[:n, n:] = similar(sets, more_sets)
+            links[: len(sets[0]), -len(sets[-1]) :] = similar(sets[0], sets[-1])
             to = keys[_joined(links | links.T)]
             a.append(keys[to != keys])
             b.append(to[to != keys])
@@ -227,12 +216,12 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     wanted = short_lists.union(long_lists).select("class").distinct().join(classes, "class").select("class", "id", "text_key")
     same = named["id"].eqNullSafe(wanted["id"]) & (named["text_key"] == wanted["text_key"])
-    texts = named.join(wanted, same).select("class", named["text"])
-    sets = fixed(texts.mapInArrow(_full_sets, "class long, shingles array<long>").toDF("class", "values").dropDuplicates(["class"]))
+    # Texts are smaller than their shingle sets, so texts travel to the comparisons.
+    texts = fixed(named.join(wanted, same).select("class", named["text"].alias("values")).dropDuplicates(["class"]))
 
-    alike = _blocks(short_lists, sets).select(F.col("members").alias("left"), F.col("members").alias("right"))
-    links = alike.mapInArrow(_compare, "a long, b long")
-    blocks = fixed(_blocks(long_lists, sets))
+    alone = _blocks(short_lists, texts).select(F.col("members").alias("left"))
+    links = alone.withColumn("right", F.when(F.lit(False), F.col("left"))).mapInArrow(_compare, "a long, b long")
+    blocks = fixed(_blocks(long_lists, texts))
     links = fixed(links.union(_links(blocks.where("block = 0"), blocks)))
     roots = components(links)
 
@@ -240,7 +229,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     grouped = long_lists.join(roots, F.col("class") == F.col("node"), "left").select("value", "class", rooted)
     largest = grouped.groupBy("value", "root").count().groupBy("value").agg(F.max_by("root", "count").alias("largest"))
     outside = grouped.join(largest, "value").where("root <> largest").select("value", "class")
-    roots = components(links.union(_links(_blocks(outside, sets), blocks)))
+    roots = components(links.union(_links(_blocks(outside, texts), blocks)))
 
     found = classes.join(roots, F.col("class") == F.col("node"), "left").select("set_key", "id", rooted)
     smallest = found.groupBy("root").agg(F.min("id").alias("component_id"))
