@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .bpe import encode_texts
+from .chats import rotate_perspectives
 from .exact_dedup import group_copies
 from .mixing import mix_sources
 from .near_dedup import group_near_copies
+from .personal_data import find_personal_data, written
 from .quality import judge_quality
+from .token_counts import context_limits, token_lengths
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +74,32 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's slot and position in a mix that follows the target weights."""
     mixed = mix_sources(read_table(spark, tables_dir, "documents"), MIX)
     return mixed.select("doc.doc_id", "doc.source", "stream", "slot", "position")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of each document's e-mail addresses, IP addresses, card
+    and phone numbers, and of the account numbers found besides."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    spans = F.col("personal_data")
+    counts = [
+        F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    base = F.sha2(written(F.filter(spans, lambda s: s["base"])), 256).alias("base_sha256")
+    scores = F.transform(spans, lambda s: s["score"]).alias("scores")
+    return found.select("doc_id", *counts, base, written(spans).alias("spans"), scores)
+
+
+def token_limits(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Documents and tokens that each context limit keeps, one row for each length.
+
+    The vocabulary defaults to ``byte_bpe_50k.tiktoken`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return context_limits(token_lengths(read_table(spark, tables_dir, "documents"), path))
+
+
+def rotated_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each conversation rendered once for each of its speakers."""
+    return rotate_perspectives(read_table(spark, tables_dir, "conversations"))
