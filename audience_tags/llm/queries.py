@@ -15,8 +15,10 @@ from ..sources.tables import read_table
 from .bpe import encode_texts
 from .chats import rotate_perspectives
 from .exact_dedup import group_copies
+from .line_dedup import find_recurring_lines
 from .mixing import mix_sources
 from .near_dedup import group_near_copies
+from .passage_dedup import remove_repeated_passages
 from .personal_data import find_personal_data, written
 from .quality import judge_quality
 from .token_counts import context_limits, token_lengths
@@ -103,3 +105,15 @@ def token_limits(spark: SparkSession, tables_dir: str, ranks_file: str | None =
 def rotated_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each conversation rendered once for each of its speakers."""
     return rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document loses to repeated passages, and a digest of the rest."""
+    kept = remove_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which lines each document loses because their template recurs across documents."""
+    found = find_recurring_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(F.col("id").alias("doc_id"), "n_lines", F.size("dropped").cast("long").alias("n_dropped"), "dropped")
