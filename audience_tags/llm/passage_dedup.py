@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import hashing
-from .skew import fixed
 from .text import text_of
 from .workers import share_package
 
@@ -84,9 +83,10 @@ def _to_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     column.append(values)
             row, runs, span, windows = (np.concatenate(c) if c else np.empty(0, np.int64) for c in out)
             ends = np.concatenate(([0], np.cumsum((runs & 255) + 1))).astype(np.int32)
-            columns = [*(pa.array(batch.column(k).to_numpy()[row]) for k in KEY), pa.array(runs), pa.array(span.view(np.int64))]
+            columns = [batch.column("id").take(pa.array(row)), *(pa.array(batch.column(k).to_numpy()[row]) for k in KEY)]
+            columns += [pa.array(runs), pa.array(span.view(np.int64))]
             columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(windows.view(np.int64))))
-            yield pa.RecordBatch.from_arrays(columns, names=[*KEY, "run", "span", "windows"])
+            yield pa.RecordBatch.from_arrays(columns, names=["id", *KEY, "run", "span", "windows"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,17 +131,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     runs = rows.select(*KEY, "text").mapInArrow(_to_sketch, "k1 long, k2 long, cell long, run long")
     cells = runs.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
     maybe = runs.join(cells, "cell").groupBy(*KEY).agg(F.collect_list("run").alias("runs"))
-    schema = "k1 long, k2 long, run long, span long, windows array<long>"
-    exact = fixed(rows.select(*KEY, "text").join(maybe, KEY).select(*KEY, "text", "runs").mapInArrow(_to_windows, schema))
+    # Both joins below deal out the same columns of ``rows`` by the same keys, so
+    # Spark shuffles the texts once and uses them twice.
+    id_type = rows.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, k1 long, k2 long, run long, span long, windows array<long>"
+    exact = rows.join(maybe, KEY).select("id", *KEY, "text", "runs").mapInArrow(_to_windows, schema)
 
     # Runs with equal words are counted once, with their number, before windows are.
+    # All windows of a run that occurs twice are repeated; others are looked up.
     spans = exact.groupBy("span").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
     windows = spans.select("span", "n", F.posexplode("windows").alias("place", "window"))
-    repeated = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
-    places = windows.join(repeated, "window").groupBy("span").agg(F.collect_list("place").alias("places"))
+    repeated = windows.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1").select("window")
+    single = windows.where("n = 1").join(repeated, "window").groupBy("span").agg(F.collect_list("place").alias("places"))
+    places = single.union(spans.where("n > 1").select("span", F.sequence(F.lit(0), F.size("windows") - 1)))
     starts = F.transform("places", lambda place: F.shiftright("run", 8) + place)
     found = exact.select(*KEY, "run", "span").join(places, "span").groupBy(*KEY).agg(F.flatten(F.collect_list(starts)).alias("found"))
-    id_type = rows.schema["id"].dataType.simpleString()
     return (
         rows.join(found, KEY, "left")
         .select("id", "text", "found")
