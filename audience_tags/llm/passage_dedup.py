@@ -22,7 +22,7 @@ from .text import text_of
 from .workers import share_package
 
 WINDOW = 35
-ANCHOR = 8
+ANCHOR = 6
 # Cells of the sketch: 2**CELL_BITS.
 CELL_BITS = 44
 KEY = ["k1", "k2"]
@@ -90,7 +90,8 @@ def _to_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the words' number, the number removed and the text that is left."""
+    """Add the words' number, the number removed and the text that is left. A run's
+    repeated windows are the bits set in ``repeats``."""
     for whole in batches:
         for start in range(0, whole.num_rows, BATCH):
             batch = whole.slice(start, BATCH)
@@ -98,9 +99,12 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text, found in zip(batch.column("text").to_pylist(), batch.column("found")):
                 words = text.encode().split()
                 gone = np.zeros(len(words) + 1, np.int64)
-                for window in found.values.to_numpy() if found.is_valid else ():
-                    gone[window] += 1
-                    gone[window + WINDOW] -= 1
+                if found.is_valid:
+                    runs, repeats = (found.values.field(k).to_numpy() for k in ("run", "repeats"))
+                    run, place = np.nonzero(repeats[:, None] >> np.arange(WINDOW) & 1)
+                    window = (runs[run] >> 8) + place
+                    np.add.at(gone, window, 1)
+                    np.subtract.at(gone, window + WINDOW, 1)
                 stays = np.cumsum(gone[:-1]) == 0
                 counts.append(len(words))
                 removed.append(len(words) - int(stays.sum()))
@@ -142,10 +146,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spans = exact.groupBy("span").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
     windows = spans.select("span", "n", F.posexplode("windows").alias("place", "window"))
     repeated = windows.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1").select("window")
-    single = windows.where("n = 1").join(repeated, "window").groupBy("span").agg(F.collect_list("place").alias("places"))
-    places = single.union(spans.where("n > 1").select("span", F.sequence(F.lit(0), F.size("windows") - 1)))
-    starts = F.transform("places", lambda place: F.shiftright("run", 8) + place)
-    found = exact.select(*KEY, "run", "span").join(places, "span").groupBy(*KEY).agg(F.flatten(F.collect_list(starts)).alias("found"))
+    single = windows.where("n = 1").join(repeated, "window").groupBy("span").agg(F.sum(F.expr("shiftleft(1L, place)")).alias("repeats"))
+    repeats = single.union(spans.where("n > 1").select("span", F.expr("shiftleft(1L, size(windows)) - 1")))
+    found = exact.select(*KEY, "run", "span").join(repeats, "span").groupBy(*KEY).agg(F.collect_list(F.struct("run", "repeats")).alias("found"))
     return (
         rows.join(found, KEY, "left")
         .select("id", "text", "found")
