@@ -130,15 +130,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     share_package(docs.sparkSession)
     text = text_of(text_col)
     rows = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(id_col, text).alias("k1"), F.xxhash64(F.lit(1), id_col, text).alias("k2"), text.alias("text")
+        F.col(id_col).alias("id"), F.xxhash64(id_col, text).alias("k1"), F.hash(id_col, text).alias("k2"), text.alias("text")
     )
-    runs = rows.select(*KEY, "text").mapInArrow(_to_sketch, "k1 long, k2 long, cell long, run long")
+    runs = rows.select(*KEY, "text").mapInArrow(_to_sketch, "k1 long, k2 int, cell long, run long")
     cells = runs.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
     maybe = runs.join(cells, "cell").groupBy(*KEY).agg(F.collect_list("run").alias("runs"))
     # Both joins below deal out the same columns of ``rows`` by the same keys, so
     # Spark shuffles the texts once and uses them twice.
     id_type = rows.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, k1 long, k2 long, run long, span long, windows array<long>"
+    schema = f"id {id_type}, k1 long, k2 int, run long, span long, windows array<long>"
     exact = rows.join(maybe, KEY).select("id", *KEY, "text", "runs").mapInArrow(_to_windows, schema)
 
     # Runs with equal words are counted once, with their number, before windows are.
