@@ -17,7 +17,7 @@ FIELD_SEP = "\x01"
 ID_SEP = "\x03"
 
 # A weight written as text: optional sign, digits, optionally '.' and digits.
-WEIGHT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+WEIGHT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 TAX_ENTRY_TYPE = "struct<w:bigint,id:string,advs:array<string>>"
 

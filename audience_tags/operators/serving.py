@@ -27,7 +27,7 @@ CREDIT_LOW = 50.0
 CREDIT_HIGH = 97.0
 DEVICE_ID_LENGTH = 32
 # A valid PC tag token: optional sign, digits, optionally '.' and more digits.
-TAG_TOKEN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+TAG_TOKEN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 MODES = ("incr", "whole")
 

@@ -86,6 +86,10 @@ def repeated_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Epoch seconds of the second day of year 1 and of the last but one of year 9999.
+SERVER_TIMES = (-62135510400, 253402214399)
+
+
 def late_event_lines(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
     """Valid events logged in a day folder later than the day of their
     ``serverTime`` (taken in ``time_zone``): ``day_id, server_day, days_late,
@@ -97,7 +101,9 @@ def late_event_lines(spark: SparkSession, tables_dir: str, time_zone: str = "UTC
     events = extract_event_fields(inputs.event_log(spark, tables_dir), fields)
     # Wall-clock time in the session zone (how Spark shows an instant), moved to time_zone.
     session_zone = spark.conf.get("spark.sql.session.timeZone")
-    wall = F.timestamp_seconds("server_time").cast("timestamp_ntz")
+    # A time outside the years 1 to 9999 has no day, so it is not late.
+    known = F.when(F.col("server_time").between(*SERVER_TIMES), F.col("server_time"))
+    wall = F.timestamp_seconds(known).cast("timestamp_ntz")
     server_day = F.to_date(F.convert_timezone(F.lit(session_zone), F.lit(time_zone), wall))
     return (
         events.where(F.col("server_time").isNotNull())

@@ -45,6 +45,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the first data file under ``path`` (a file, folder or glob) is a
+    Parquet file, told by its first bytes and not by its name."""
+    fs, p = _hadoop_path(spark, path)
+    for found in fs.globStatus(p) or []:
+        files = fs.listFiles(found.getPath(), True)
+        while files.hasNext():
+            status = files.next()
+            if status.getLen() >= 4 and not str(status.getPath().getName()).startswith(("_", ".")):
+                stream = fs.open(status.getPath())
+                try:
+                    return bytes(stream.read() for _ in range(4)) == b"PAR1"
+                finally:
+                    stream.close()
+    return False
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, replacing an older one."""
     fs, p = _hadoop_path(spark, path)

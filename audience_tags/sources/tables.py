@@ -8,12 +8,15 @@ collectors write. Text readers return the same ``line`` column as the tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.profile_codec import render_profile_line
 from ..operators.lookups import group_dict_entries, private_rule_table
 from ..operators.profiles import parsed_profiles
+from .files import holds_parquet
 
 EVENT_LOG = "ua_log"
 TAG_RULES = "tag_rules"
@@ -33,23 +36,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _parquet_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A table with a ``line`` column, or typed profiles rendered as lines."""
+    table = spark.read.parquet(path)
+    if "line" not in table.columns and {"uid", "ids", "tax"} <= set(table.columns):
+        return table.select(render_profile_line(F.col("uid"), F.col("ids"), F.col("tax")).alias("line"))
+    return table
 
 
 def read_lines(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
-    """Lines of a text source as column ``line`` (plus any partition columns).
+    """Lines of one or more sources as column ``line`` (plus any partition columns).
 
-    ``fmt`` is ``'text'`` or ``'parquet'``; by default a path ending in
-    ``.parquet`` is read as a table with a ``line`` column.
+    ``fmt`` is ``'text'`` or ``'parquet'``; by default each path's own files
+    tell, so text folders and Parquet tables can be mixed.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    fmt = fmt or ("parquet" if all(_is_parquet(p) for p in paths) else "text")
-    if fmt == "parquet":
-        return spark.read.parquet(*paths)
-    if fmt != "text":
+    if fmt not in (None, "text", "parquet"):
         raise ValueError(f"unknown line format {fmt!r}")
-    return spark.read.text(paths).withColumnRenamed("value", "line")
+    paths = [path] if isinstance(path, str) else list(path)
+    tables = [p for p in paths if (holds_parquet(spark, p) if fmt is None else fmt == "parquet")]
+    texts = [p for p in paths if p not in tables]
+    found = [_parquet_lines(spark, p) for p in tables]
+    if texts:
+        found.append(spark.read.text(texts).withColumnRenamed("value", "line"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
 
 
 def read_event_log(

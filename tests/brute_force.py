@@ -148,14 +148,14 @@ def profiles_of_hits(hit_rows, by_day=True):
     }
 
 
-WEIGHT_TEXT = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+WEIGHT_TEXT = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 
 
 def _weight(v):
     if isinstance(v, bool):
         return None
     if isinstance(v, str):
-        if not WEIGHT_TEXT.match(v):
+        if not WEIGHT_TEXT.fullmatch(v):
             return None
         w = int(v.split(".")[0])
     elif isinstance(v, int):
@@ -222,11 +222,11 @@ def base62(n, alphabet=ALPHABET):
             return s
 
 
-TOKEN = re.compile(r"^[+-]?[0-9]+(\.[0-9]*)?$")
+TOKEN = re.compile(r"[+-]?[0-9]+(\.[0-9]*)?")
 
 
 def token_tag(tok):
-    if not TOKEN.match(tok):
+    if not TOKEN.fullmatch(tok):
         return None
     v = int(tok.split(".")[0])
     return v if 1 <= v <= 2**31 - 1 else None

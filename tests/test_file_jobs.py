@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from audience_tags.operators import profiles as P
 from audience_tags.operators.lookups import merged_group_dict, private_rule_table
+from audience_tags.operators.serving import TAG_TOKEN
 from audience_tags.plans import daily, export, snapshots, whole
-from audience_tags.sources.tables import read_lines, table_path
+from audience_tags.sources.tables import read_lines, read_profiles, table_path
+from audience_tags.sources.writers import write_profile_lines
 from audience_tags.streaming import profiles as streams
 
 
@@ -198,3 +200,28 @@ def test_daily_job_reads_a_text_day_folder(spark, scratch):
     lines = [gzip.decompress(p.read_bytes()).decode() for p in _files(out)]
     text = "".join(lines).strip().split("\n")
     assert text == ['u1\x01100\x037\x038\x01{"tax":[{"w":1,"id":"100","advs":["s"]},{"w":2,"id":"7","advs":["s","t"]},{"w":2,"id":"8","advs":["s","t"]}]}']
+
+
+def test_mixed_folders_keep_every_profile(spark, scratch):
+    line = '{}\x017\x01{{"tax":[{{"w":1,"id":"7","advs":["s"]}}]}}'
+    for name, fmt in (("table.parquet", "parquet"), ("table", "parquet"), ("lines", "text")):
+        spark.createDataFrame([(line.format(f"user of {name}"),)], "line string").write.format(fmt).save(f"{scratch}/{name}")
+    typed = read_profiles(spark, f"{scratch}/lines")
+    write_profile_lines(typed, f"{scratch}/typed", 1, fmt="parquet")
+    paths = [f"{scratch}/{n}" for n in ("table.parquet", "table", "lines", "typed")]
+    users = {r.uid for r in read_profiles(spark, paths).collect()}
+    assert users == {"user of table.parquet", "user of table", "user of lines"}
+
+
+def test_profiles_that_no_line_holds_are_set_aside(spark, scratch):
+    tax = [(1, "7", ["s"])]
+    rows = [("b\nc", ["7"], tax), ("d", ["7\x03"], tax), ("e", ["7"], tax)]
+    profiles = spark.createDataFrame(rows, "uid string, ids array<string>, tax array<struct<w:bigint,id:string,advs:array<string>>>")
+    write_profile_lines(profiles, f"{scratch}/out", 2)
+    assert [r.uid for r in read_profiles(spark, f"{scratch}/out").collect()] == ["e"]
+    assert {r.uid for r in spark.read.parquet(f"{scratch}/out-rejected").collect()} == {"b\nc", "d"}
+
+
+def test_line_breaks_are_no_part_of_numbers(spark):
+    tokens = spark.createDataFrame([("7",), ("7\n",)], "t string")
+    assert [r[0] for r in tokens.select(F.col("t").rlike(TAG_TOKEN)).collect()] == [True, False]
