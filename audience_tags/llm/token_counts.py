@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .skew import fixed
 from .text import text_of
 from .workers import share_package
 
@@ -50,9 +51,9 @@ def context_limits(lengths: DataFrame) -> DataFrame:
     document is cut at the limit). A limit between two rows keeps the documents
     of the lower one. Empty input gives no rows.
 
-    Lengths are summed in parts, which are then shifted by the parts around them.
+    The histogram is kept, so that texts are encoded once. Its lengths are summed in parts, which are then shifted by the parts around them.
     """
-    histogram = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    histogram = fixed(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
     histogram = histogram.withColumn("part", F.floor(F.col("n_tokens") / PART)).withColumn("tokens", F.col("n_tokens") * F.col("n_docs"))
     parts = histogram.groupBy("part").agg(F.sum("n_docs").alias("docs"), F.sum("tokens").alias("sum"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
