@@ -208,11 +208,13 @@ def repeat_per_match(rows: DataFrame, keys: DataFrame, key: str = "uid") -> Data
 
 
 def uid_conflicts(lines: DataFrame) -> DataFrame:
-    """Users stored on two or more lines: ``uid, lines, distinct_lines``."""
+    """Users stored on two or more lines: ``uid, lines, distinct_lines``.
+    Lines are told apart by their SHA-256, so no line is shuffled as text."""
     return (
         with_line_uid(lines)
+        .select("uid", F.unhex(F.sha2("line", 256)).alias("digest"))
         .groupBy("uid")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("line").alias("distinct_lines"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("digest").alias("distinct_lines"))
         .where(F.col("lines") >= 2)
     )
 
@@ -257,22 +259,17 @@ def apply_profiles(
 
     The updates are folded per key first (map-side combined, so a user
     holding a large share of the new rows stays cheap) unless ``folded``
-    says they already hold one merged row per key; then one shuffle on the
-    keys brings at most two rows per key together: the stored one and the
-    new one. Keys without new rows pass through unchanged, new keys are
-    inserted, and only keys with both are merged.
+    says they already hold one merged row per key; then a full outer join
+    brings the stored row and the new row of each key together. Keys without
+    new rows pass through unchanged, new keys are inserted, and only keys with
+    both are merged. Keys are never null.
     """
     k = list(keys)
     new_rows = updates.select(*k, "ids", "tax")
     if not folded:
         new_rows = merge_profiles(new_rows, keys=keys)
-    rows = table.select(*k, F.struct("ids", "tax").alias("_p"), F.lit(False).alias("_new")).unionByName(
-        new_rows.select(*k, F.struct("ids", "tax").alias("_p"), F.lit(True).alias("_new"))
-    )
-    grouped = rows.groupBy(*k).agg(
-        F.first(F.when(~F.col("_new"), F.col("_p")), ignorenulls=True).alias("_old"),
-        F.first(F.when(F.col("_new"), F.col("_p")), ignorenulls=True).alias("_day"),
-    )
-    old, new = F.col("_old"), F.col("_day")
+    stored = table.select(*k, F.struct("ids", "tax").alias("_old"))
+    joined = stored.join(new_rows.select(*k, F.struct("ids", "tax").alias("_new")), k, "full_outer")
+    old, new = F.col("_old"), F.col("_new")
     merged = F.when(new.isNull(), old).when(old.isNull(), new).otherwise(merge_two_profiles(old, new))
-    return grouped.select(*k, merged.alias("_m")).select(*k, "_m.ids", "_m.tax")
+    return joined.select(*k, merged.alias("_m")).select(*k, "_m.ids", "_m.tax")
