@@ -57,8 +57,8 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--max-files", type=int, default=whole.INCREMENT_MAX_FILES)
 
     e = sub.add_parser("export", help="serving command files for a date and mode")
-    e.add_argument("--mobile", required=True)
-    e.add_argument("--pc", required=True)
+    e.add_argument("--mobile", required=True, help="catalog table or Parquet path")
+    e.add_argument("--pc", required=True, help="catalog table or Parquet path")
     e.add_argument("--date", required=True)
     e.add_argument("--mode", required=True)
     e.add_argument("--out", required=True)

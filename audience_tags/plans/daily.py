@@ -23,7 +23,7 @@ from ..operators.lookups import rule_key_conflicts as _rule_conflicts
 from ..operators.profiles import profiles_from_hits
 from ..operators.profiles import user_tag_weights as _weights
 from ..operators.tagging import packed_event_hits, tag_events
-from ..sources.files import check_no_overlap
+from ..sources.files import check_no_overlap, list_names
 from ..sources.tables import GROUP_DICT, TAG_RULES, latest_day, read_event_log, read_lines, table_path
 from ..sources.writers import write_profile_lines
 from . import inputs
@@ -247,9 +247,17 @@ def run_daily_backfill(
     max_files: int = DAILY_MAX_FILES,
 ) -> None:
     """Write every day's profiles under ``out_path/day_id=…``; a rerun replaces
-    the folders of the days it computes and leaves other days alone."""
+    the folders of the days it computes and leaves other days alone. A logged day
+    that lost all its profiles since an earlier run is refused before anything is
+    written, because its old folder would stay."""
     check_no_overlap(spark, out_path, [log_path, rules_path, dict_path])
     log = read_event_log(spark, log_path)
     rules = _rule_table(read_lines(spark, rules_path))
     dictionary = _merged_dict(read_lines(spark, dict_path))
-    write_profile_lines(daily_profiles(log, rules, dictionary), out_path, max_files, partition_by="day_id")
+    profiles = daily_profiles(log, rules, dictionary).persist()
+    logged, filled = ({f"day_id={r.day_id}" for r in df.select("day_id").distinct().collect()} for df in (log, profiles))
+    stale = sorted((logged - filled) & set(list_names(spark, out_path)))
+    if stale:
+        profiles.unpersist()
+        raise ValueError(f"{out_path} holds profiles of days that have none any more; remove them first: {stale}")
+    write_profile_lines(profiles, out_path, max_files, partition_by="day_id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import BASE62_ALPHABET, DEFAULT_SHARDS
 from ..operators import serving as S
 from ..sources.files import check_no_overlap, new_run_dir
-from ..sources.tables import MOBILE_TAGS, PC_TAGS, day_slice, latest_day, parse_day, read_table, table_path
+from ..sources.tables import MOBILE_TAGS, PC_TAGS, day_slice, latest_day, open_table, parse_day, read_table, table_location, table_path
 from ..sources.writers import write_command_shards
 from .duckdb_sql import VALID_TAG_TOKENS_SQL, base62_sql, command_columns_sql
 
@@ -237,8 +237,8 @@ def files_per_shard_for(mobile: DataFrame, pc: DataFrame, day: dt.date, shards:
 
 def write_serving_export(
     spark: SparkSession,
-    mobile_path: str,
-    pc_path: str,
+    mobile_table: str,
+    pc_table: str,
     date: str,
     mode: str,
     out_path: str,
@@ -246,12 +246,13 @@ def write_serving_export(
     shards: int = DEFAULT_SHARDS,
 ) -> None:
     """Validate ``date`` and ``mode``, then replace ``out_path`` with gzip
-    command files under ``platform=…/partition_id=…`` folders
+    command files under ``platform=…/partition_id=…`` folders. Both tag tables
+    are given by catalog name or by Parquet path
     (``files_per_shard`` by default from :func:`files_per_shard_for`)."""
     day = parse_day(date)
     mode = S.check_mode(mode)
-    check_no_overlap(spark, out_path, [mobile_path, pc_path])
-    mobile, pc = spark.read.parquet(mobile_path), spark.read.parquet(pc_path)
+    check_no_overlap(spark, out_path, [p for p in (table_location(spark, t) for t in (mobile_table, pc_table)) if p])
+    mobile, pc = open_table(spark, mobile_table), open_table(spark, pc_table)
     if files_per_shard is None:
         files_per_shard = files_per_shard_for(mobile, pc, day, shards)
     commands = export_commands(mobile, pc, str(day), mode, shards)
@@ -260,60 +261,63 @@ def write_serving_export(
 
 # Checking written files ------------------------------------------------------------
 
-# A complete frame at the start of a text: header, then key, ttl and value as
-# bulk strings (byte length line, payload), then the CR LF that ends it.
-_FRAME = (
-    r"^\*4\r\n\$5\r\nsetex\r\n"
-    r"\$([0-9]+)\r\n([^\r\n]*)\r\n"
-    r"\$([0-9]+)\r\n([0-9]+)\r\n"
-    r"\$([0-9]+)\r\n([^\r\n]*)\r\n"
-)
-# Zero-width split point before every frame header.
-_BEFORE_HEADER = r"(?=\*4\r\n\$5\r\nsetex\r\n)"
+# The bytes every command begins with.
+_HEADER = "*4\r\n$5\r\nsetex\r\n"
+
+
+def _cut_bulk_string(frames: DataFrame, name: str) -> DataFrame:
+    """Moves the bulk string at the start of the bytes in ``rest`` to column
+    ``name``: ``$``, its length, CR LF, that many bytes, CR LF. Both columns are
+    NULL where ``rest`` begins otherwise."""
+    digits = F.regexp_extract(F.substring("rest", 1, 13).cast("string"), r"^\$([0-9]+)\r\n", 1)
+    sized = frames.withColumns({"_start": F.length(digits) + 4, "_size": digits.try_cast("int")})
+    end = F.col("_start") + F.col("_size")
+    ends_well = F.substring("rest", end, F.lit(2)) == F.lit("\r\n").cast("binary")
+    return sized.withColumns(
+        {
+            name: F.when(ends_well, F.substring("rest", F.col("_start"), F.col("_size"))),
+            "rest": F.when(ends_well, F.substring("rest", end + 2, F.octet_length("rest"))),
+        }
+    ).drop("_start", "_size")
 
 
 def check_command_files(spark: SparkSession, path: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """Per platform and shard folder of written command files: complete
+    """Per platform and shard folder of written gzip command files: complete
     frames, bytes outside complete frames, and frames in the wrong shard.
 
-    Each file is decompressed by the text reader as one value (gzip cannot
-    be split, so a file is one task anyway), cut before every frame header,
-    and each piece is checked: declared lengths must equal the UTF-8 byte
-    lengths of key, ttl and value. Bytes after a frame in its piece are bad.
+    The text reader cuts each file at the header of a command, so a row holds
+    one frame. Key, ttl and value are read by their declared byte lengths and
+    may hold line breaks; bytes after them are bad. A folder without command
+    files gives no rows.
     """
-    files = spark.read.text(path, wholetext=True)
-    pieces = files.select(
-        "platform", F.col("partition_id").cast("int"), F.explode(F.split("value", _BEFORE_HEADER, -1)).alias("piece")
-    )
-    # One regex per piece; the matched frame then splits exactly at CR LF
-    # into *4, $5, setex, $Lk, key, $Lt, ttl, $Lv, value and a final "".
-    frames = pieces.select(
-        "platform", "partition_id", F.octet_length("piece").alias("size"), F.regexp_extract("piece", _FRAME, 0).alias("frame")
+    reader = spark.read.schema("value string").option("lineSep", _HEADER).option("recursiveFileLookup", "true")
+    file = F.col("_metadata.file_path")
+    frames = reader.text(path).select(
+        file.alias("file"),
+        F.regexp_extract(file, "platform=([^/]*)/", 1).alias("platform"),
+        F.regexp_extract(file, "partition_id=([0-9]+)/", 1).cast("int").alias("partition_id"),
+        F.monotonically_increasing_id().alias("row"),
+        F.octet_length("value").cast("bigint").alias("size"),
+        F.col("value").cast("binary").alias("rest"),
     )
-    parts = frames.select("platform", "partition_id", "size", "frame", F.split("frame", "\r\n", -1).alias("p"))
-
-    def declared(i: int):
-        return F.substring(F.get("p", i), 2, 20).try_cast("int")
-
-    key = F.get("p", 4)
-    complete = (
-        (F.col("frame") != "")
-        & (F.octet_length(key) == declared(3))
-        & (F.octet_length(F.get("p", 6)) == declared(5))
-        & (F.octet_length(F.get("p", 8)) == declared(7))
+    for part in ("key", "ttl", "value"):
+        frames = _cut_bulk_string(frames, part)
+    complete = F.col("value").isNotNull() & F.col("ttl").cast("string").rlike(r"\A[0-9]+\z")
+    misplaced = S.shard_of(F.col("key").cast("string"), shards) != F.col("partition_id")
+    checked = frames.select(
+        *["file", "platform", "partition_id", "row", "size"],
+        F.when(complete, 1).otherwise(0).alias("frames"),
+        F.when(complete, F.octet_length("rest")).otherwise(F.col("size") + len(_HEADER)).alias("bad_bytes"),
+        F.when(complete & misplaced, 1).otherwise(0).alias("misplaced"),
     )
-    checked = parts.select(
-        "platform",
-        "partition_id",
-        complete.alias("complete"),
-        "size",
-        F.octet_length("frame").alias("frame_size"),
-        (S.shard_of(key, shards) != F.col("partition_id")).alias("wrong_shard"),
+    # One task reads a gzip file from its start. Its first row is what stands
+    # before the first header, so it is no frame, whatever it looks like.
+    counts = ["frames", "bad_bytes", "misplaced"]
+    files = checked.groupBy("platform", "partition_id", "file").agg(
+        F.min_by("size", "row").alias("before"), *[(F.sum(c) - F.min_by(c, "row")).alias(c) for c in counts]
     )
-    return checked.groupBy("platform", "partition_id").agg(
-        F.count(F.when(F.col("complete"), 1)).alias("frames"),
-        F.sum(F.when(F.col("complete"), F.col("size") - F.col("frame_size")).otherwise(F.col("size"))).cast("bigint").alias("bad_bytes"),
-        F.count(F.when(F.col("complete") & F.col("wrong_shard"), 1)).alias("misplaced"),
+    return files.withColumn("bad_bytes", F.col("bad_bytes") + F.col("before")).groupBy("platform", "partition_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in counts]
     )
 
 

@@ -14,6 +14,7 @@ that finished.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.profiles import apply_profiles, merge_profiles, parsed_profiles
 from ..sources.files import exists, list_names, new_run_dir, read_marker, rename, write_marker
-from ..sources.tables import latest_day, parse_day
+from ..sources.tables import PROFILE_DAILY, latest_day, parse_day, read_table
 from . import inputs
 
 PROFILE_SCHEMA = "uid string, ids array<string>, tax array<struct<w:bigint,id:string,advs:array<string>>>"
@@ -119,32 +120,31 @@ def upsert_daily_into_whole(
     return store.table()
 
 
-def rolling_snapshots(spark: SparkSession, root: str, start: DataFrame, daily: DataFrame) -> DataFrame:
-    """Merged snapshot after each day of ``daily`` (ascending), one folder per day.
+def rolling_snapshots(
+    spark: SparkSession, root: str, start: DataFrame, daily: DataFrame, days: list[dt.date]
+) -> DataFrame:
+    """Merged snapshot after each of ``days``, oldest first, one folder per snapshot.
 
-    ``daily`` (``day_id, uid, ids, tax``) is first folded to one row per day
-    and user and written once under ``root/daily`` partitioned by day, so
-    each step reads only its day's merged rows. A day
-    whose snapshot folder was committed by an earlier run is not recomputed,
-    so a stopped run resumes after the last finished day.
+    Each step reads only its day of ``daily`` (``day_id, uid, ids, tax``); a day
+    without profiles repeats the snapshot before it. A folder is named by its day
+    and by a digest of all days replayed so far. A stopped run therefore resumes
+    after the last finished day, a later run adds the days that are new, and a
+    day that arrives late gives all days after it new snapshots.
     """
-    root = root.rstrip("/")
-    by_day = f"{root}/daily"
-    if not exists(spark, f"{by_day}/_SUCCESS"):
-        folded = merge_profiles(daily.select("day_id", "uid", "ids", "tax"), keys=("day_id", "uid"))
-        folded.write.mode("overwrite").partitionBy("day_id").parquet(by_day)
-    days = sorted(name.split("=", 1)[1] for name in list_names(spark, by_day) if name.startswith("day_id="))
-    snapshots = f"{root}/snapshots"
-    previous = start.select("uid", "ids", "tax")
-    for day in days:
-        folder = f"{snapshots}/day_id={day}"
+    snapshots = f"{root.rstrip('/')}/snapshots"
+    previous, folders, replayed = start.select("uid", "ids", "tax"), [], hashlib.sha256()
+    for day in sorted(days):
+        replayed.update(str(day).encode())
+        folder = f"{snapshots}/day_id={day}/replayed={replayed.hexdigest()[:16]}"
         if not exists(spark, f"{folder}/_SUCCESS"):
-            updates = spark.read.parquet(f"{by_day}/day_id={day}").select("uid", "ids", "tax")
-            apply_profiles(previous, updates, folded=True).write.mode("overwrite").parquet(folder)
+            updates = daily.where(F.col("day_id") == F.lit(day))
+            apply_profiles(previous, updates).write.mode("overwrite").parquet(folder)
         previous = spark.read.parquet(folder)
-    if not days:
+        folders.append(folder)
+    if not folders:
         return spark.createDataFrame([], f"day_id date, {PROFILE_SCHEMA}")
-    return spark.read.parquet(snapshots).select(F.col("day_id").cast("date"), "uid", "ids", "tax")
+    found = spark.read.option("basePath", snapshots).parquet(*folders)
+    return found.select(F.col("day_id").cast("date"), "uid", "ids", "tax")
 
 
 def rolling_whole_snapshots(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -154,4 +154,5 @@ def rolling_whole_snapshots(spark: SparkSession, tables_dir: str, root: str | No
     start_path = f"{root}/start"
     if not exists(spark, f"{start_path}/_SUCCESS"):
         _history_profiles(spark, tables_dir).write.mode("overwrite").parquet(start_path)
-    return rolling_snapshots(spark, root, spark.read.parquet(start_path), _daily_profiles_of(spark, tables_dir))
+    days = [r.day_id for r in read_table(spark, tables_dir, PROFILE_DAILY).select("day_id").distinct().collect()]
+    return rolling_snapshots(spark, root, spark.read.parquet(start_path), _daily_profiles_of(spark, tables_dir), days)

@@ -8,6 +8,7 @@ collectors write. Text readers return the same ``line`` column as the tables.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def open_table(spark: SparkSession, source: str) -> DataFrame:
+    """A catalog table given by its name, or else the Parquet table at a path."""
+    return spark.table(source) if is_catalog_table(spark, source) else spark.read.parquet(source)
+
+
+def is_catalog_table(spark: SparkSession, source: str) -> bool:
+    return re.fullmatch(r"\w+(\.\w+)*", source) is not None and spark.catalog.tableExists(source)
+
+
+def table_location(spark: SparkSession, source: str) -> str | None:
+    """Where the files of a catalog table or path lie; None for a view."""
+    if not is_catalog_table(spark, source):
+        return source
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {source}").where("col_name = 'Location'").collect()
+    return rows[-1].data_type if rows else None
+
+
 def _parquet_lines(spark: SparkSession, path: str) -> DataFrame:
     """A table with a ``line`` column, or typed profiles rendered as lines."""
     table = spark.read.parquet(path)

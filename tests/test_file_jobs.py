@@ -1,5 +1,6 @@
 """Jobs that read and write files: round trips, reruns, refusals, recovery."""
 
+import datetime as dt
 import gzip
 import os
 from collections import Counter
@@ -225,3 +226,57 @@ def test_profiles_that_no_line_holds_are_set_aside(spark, scratch):
 def test_line_breaks_are_no_part_of_numbers(spark):
     tokens = spark.createDataFrame([("7",), ("7\n",)], "t string")
     assert [r[0] for r in tokens.select(F.col("t").rlike(TAG_TOKEN)).collect()] == [True, False]
+
+
+def test_snapshots_cover_invalid_new_and_late_days(spark, scratch):
+    line = 'u{0}\x017\x01{{"tax":[{{"w":1,"id":"7","advs":["s"]}}]}}'
+    spark.createDataFrame([(line.format(0),)], "line string").write.parquet(table_path(scratch, "profile_history"))
+
+    def users_after(*new_lines):
+        rows = [(dt.date(2024, 1, day), text) for day, text in new_lines]
+        spark.createDataFrame(rows, "day_id date, line string").write.mode("append").parquet(table_path(scratch, "profile_daily"))
+        found = {}
+        for r in snapshots.rolling_whole_snapshots(spark, scratch, f"{scratch}/rolling").collect():
+            found.setdefault(r.day_id.day, set()).add(r.uid)
+        return found
+
+    # The line of day 4 is broken on purpose.
+    assert users_after((2, line.format(2)), (4, "broken")) == {2: {"u0", "u2"}, 4: {"u0", "u2"}}
+    assert users_after((5, line.format(5))) == {2: {"u0", "u2"}, 4: {"u0", "u2"}, 5: {"u0", "u2", "u5"}}
+    late = users_after((3, line.format(3)))
+    assert late == {2: {"u0", "u2"}, 3: {"u0", "u2", "u3"}, 4: {"u0", "u2", "u3"}, 5: {"u0", "u2", "u3", "u5"}}
+
+
+def test_backfill_refuses_to_keep_stale_days(spark, scratch):
+    # Made-up log lines; the second log no longer has a tagged event on day 2.
+    def log(name, site):
+        rows = [(dt.date(2024, 1, 1), '{"uid":"u","sid":"s"}'), (dt.date(2024, 1, 2), f'{{"uid":"u","sid":"{site}"}}')]
+        spark.createDataFrame(rows, "day_id date, line string").write.parquet(f"{scratch}/{name}")
+        return f"{scratch}/{name}"
+
+    for name, text in (("rules", "s\t100\n"), ("words", "title\t7\n")):
+        Path(scratch, name).write_text(text)
+    lookups_and_out = [f"{scratch}/rules", f"{scratch}/words", f"{scratch}/out"]
+    daily.run_daily_backfill(spark, log("before", "s"), *lookups_and_out)
+    with pytest.raises(ValueError, match="day_id=2024-01-02"):
+        daily.run_daily_backfill(spark, log("after", "x"), *lookups_and_out)
+
+
+def test_export_takes_named_tables_and_tags_with_line_breaks(spark, scratch):
+    day = dt.date(2024, 1, 1)
+    mobile = [("a" * 32, ["1\r\n2", "é"], day, 10.0, day)]
+    spark.createDataFrame(mobile, "zuid string, tags array<string>, updtime date, credit double, day_id date").write.parquet(
+        f"{scratch}/mobile"
+    )
+    spark.sql(f"CREATE TABLE named_mobile_tags USING parquet LOCATION '{scratch}/mobile'")
+    spark.createDataFrame([("u", "7", day, day)], "uid string, tags string, updtime date, day_id date").createOrReplaceTempView("named_pc_tags")
+    try:
+        with pytest.raises(ValueError):
+            export.write_serving_export(spark, "named_mobile_tags", "named_pc_tags", "2024-01-01", "incr", f"{scratch}/mobile/out")
+        export.write_serving_export(spark, "named_mobile_tags", "named_pc_tags", "2024-01-01", "incr", f"{scratch}/full")
+        export.write_serving_export(spark, "named_mobile_tags", "named_pc_tags", "2024-01-02", "incr", f"{scratch}/none")
+    finally:
+        spark.sql("DROP TABLE named_mobile_tags")
+    found = export.check_command_files(spark, f"{scratch}/full").collect()
+    assert sorted((r.platform, r.frames, r.bad_bytes, r.misplaced) for r in found) == [("mobile", 1, 0, 0), ("pc", 1, 0, 0)]
+    assert export.check_command_files(spark, f"{scratch}/none").collect() == []
