@@ -139,7 +139,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # Spark shuffles the texts once and uses them twice.
     id_type = rows.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, k1 long, k2 int, run long, span long, windows array<long>"
-    exact = rows.join(maybe, KEY).select("id", *KEY, "text", "runs").mapInArrow(_to_windows, schema)
+    # Joins on ``span`` would put the null check on some branches only; with it on
+    # all of them, they share one shuffle of the windows.
+    exact = rows.join(maybe, KEY).select("id", *KEY, "text", "runs").mapInArrow(_to_windows, schema).where("span IS NOT NULL")
 
     # Runs with equal words are counted once, with their number, before windows are.
     # All windows of a run that occurs twice are repeated; others are looked up.
