@@ -243,3 +243,24 @@ def key_conflicts(commands: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("commands"), F.min("ttl").alias("min_ttl"), F.max("ttl").alias("max_ttl"))
         .where(F.col("commands") >= 2)
     )
+
+
+def tag_membership(mobile: DataFrame, pc: DataFrame) -> DataFrame:
+    """From when to when each device or user carried each tag: ``platform, key,
+    tag, from_day, to_day``, one row per unbroken run of calendar days.
+
+    Rows are combined to a set of days per tag before they shuffle; a set holds
+    at most the days the tables cover.
+    """
+    tags = F.explode(F.filter("tags", lambda t: t.isNotNull()))
+    devices = valid_mobile_devices(mobile).select(F.lit("mobile").alias("platform"), F.col("zuid").alias("key"), tags.alias("tag"), "day_id")
+    users = pc_valid_tags(pc).select(F.lit("pc").alias("platform"), F.col("uid").alias("key"), F.col("tag").cast("string"), "day_id")
+    carrier = ["platform", "key", "tag"]
+    days = devices.unionByName(users).groupBy(*carrier).agg(F.array_sort(F.collect_set("day_id")).alias("days"))
+    # In an unbroken run, a day less its place in the list stays the same.
+    return (
+        days.select(*carrier, F.posexplode("days").alias("place", "day"))
+        .groupBy(*carrier, F.date_sub("day", F.col("place")).alias("run"))
+        .agg(F.min("day").alias("from_day"), F.max("day").alias("to_day"))
+        .drop("run")
+    )

@@ -8,6 +8,8 @@ private and public hits are built side by side and exploded together.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,36 +17,22 @@ from pyspark.sql import functions as F
 HIT_SEP = "\x02"
 PART_SEP = "\x03"
 
-# Lookup tables up to this many rows and bytes are broadcast; above it they shuffle.
-BROADCAST_MAX_ROWS = 200_000
+# Lookup tables up to this size are broadcast; above it they shuffle.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows
-    whose JSON text adds up to at most ``max_bytes`` bytes.
+def broadcast_small_ones(frames: list[DataFrame], max_bytes: int | None = None) -> list[DataFrame]:
+    """``frames``, those with a broadcast hint whose rows' JSON text adds up to at
+    most ``max_bytes`` bytes.
 
-    The check reads at most ``max_rows + 1`` rows, so checking a large table
-    stays cheap. Without the hint Spark plans a shuffle join, and adaptive
-    execution may still broadcast it when runtime sizes are small.
+    One job computes all frames and adds up their sizes. Without the hint Spark
+    plans a shuffle join, and adaptive execution may still broadcast it when
+    runtime sizes are small.
     """
-    return broadcast_small_ones([df], max_rows, max_bytes)[0]
-
-
-def broadcast_small_ones(
-    frames: list[DataFrame], max_rows: int | None = None, max_bytes: int | None = None
-) -> list[DataFrame]:
-    """:func:`broadcast_if_small` for several lookups, checked in one job."""
-    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     max_bytes = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
-    stats = None
-    for i, df in enumerate(frames):
-        size = F.octet_length(F.to_json(F.struct(*df.columns)))
-        one = df.limit(max_rows + 1).agg(
-            F.lit(i).alias("i"), F.count(F.lit(1)).alias("rows"), F.sum(size).cast("bigint").alias("bytes")
-        )
-        stats = one if stats is None else stats.unionByName(one)
-    small = {r.i: r.rows <= max_rows and (r.bytes or 0) <= max_bytes for r in stats.collect()}
+    size = [F.octet_length(F.to_json(F.struct(*df.columns))) for df in frames]
+    sums = [df.agg(F.lit(i).alias("i"), F.sum(size[i]).cast("bigint").alias("bytes")) for i, df in enumerate(frames)]
+    small = {r.i: (r.bytes or 0) <= max_bytes for r in reduce(DataFrame.unionByName, sums).collect()}
     return [F.broadcast(df) if small[i] else df for i, df in enumerate(frames)]
 
 
@@ -107,6 +95,25 @@ def tag_events(
     )
 
 
+def tag_coverage(events: DataFrame, rules: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """How much of the traffic the lookups tag: per day and site, and per day with
+    ``sid`` NULL for all sites together.
+
+    Counts events, those tagged by a rule, by the dictionary and by either, the
+    users, and the users with a tagged event. Events are first counted per
+    user, so a busy user or site shuffles few rows.
+    """
+    by_rule, by_dict = F.col("_rule_id").isNotNull(), F.coalesce(F.size("_tags") > 0, F.lit(False))
+    counts = {"events": F.lit(True), "rule_events": by_rule, "dict_events": by_dict, "tagged_events": by_rule | by_dict}
+    joined = _with_lookups(events, rules, dictionary, "sid", "title")
+    per_user = joined.groupBy("day_id", "sid", "uid").agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    sums = [F.sum(n).alias(n) for n in counts]
+    users = [F.count("*").alias("users"), F.count_if(F.col("tagged_events") > 0).alias("tagged_users")]
+    sites = per_user.groupBy("day_id", "sid").agg(*sums, *users)
+    days = per_user.groupBy("day_id", "uid").agg(*sums).groupBy("day_id").agg(*sums, *users)
+    return sites.unionByName(days.withColumn("sid", F.lit(None).cast("string")))
+
+
 def packed_event_hits(
     events: DataFrame,
     rules: DataFrame,

@@ -22,7 +22,7 @@ from ..operators.lookups import private_rule_table as _rule_table
 from ..operators.lookups import rule_key_conflicts as _rule_conflicts
 from ..operators.profiles import profiles_from_hits
 from ..operators.profiles import user_tag_weights as _weights
-from ..operators.tagging import packed_event_hits, tag_events
+from ..operators.tagging import packed_event_hits, tag_coverage, tag_events
 from ..sources.files import check_no_overlap, list_names
 from ..sources.tables import GROUP_DICT, TAG_RULES, latest_day, read_event_log, read_lines, table_path
 from ..sources.writers import write_profile_lines
@@ -210,6 +210,15 @@ def daily_profile_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tag_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each day's and site's traffic the site rules and the title
+    dictionary tag, to show where rules are missing."""
+    events = inputs.tagging_events(inputs.event_log(spark, tables_dir))
+    report = tag_coverage(events, inputs.rule_table(spark, tables_dir), inputs.dictionary(spark, tables_dir))
+    counts = ["events", "rule_events", "dict_events", "tagged_events", "users", "tagged_users"]
+    return report.select("day_id", "sid", *counts)
+
+
 # File jobs -------------------------------------------------------------------------
 
 

@@ -153,6 +153,12 @@ def base62_tag_codes(spark: SparkSession, tables_dir: str, alphabet: str = BASE6
     return S.base62_tag_codes(S.pc_valid_tags(_pc(spark, tables_dir)), alphabet)
 
 
+def tag_membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The runs of days on which each device or user carried each tag, which the
+    day-by-day tables don't show."""
+    return S.tag_membership(_mobile(spark, tables_dir), _pc(spark, tables_dir))
+
+
 # Commands ------------------------------------------------------------------------
 
 
