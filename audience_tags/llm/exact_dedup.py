@@ -58,15 +58,15 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     missing = F.col("id").isNull() if keep == "smallest" else F.col("id").isNotNull()
     rank = F.struct(missing.alias("missing"), "id", "place")
     runs = rows.groupBy("run", *text_key).agg(_best(keep, rank).alias("best"), F.count("*").alias("copies"))
-    merged, left = runs, rows.rdd.getNumPartitions()
+    merged, last_run = runs, rows.rdd.getNumPartitions() - 1
     while True:
         merged = (
             merged.withColumn("run", F.shiftright("run", RADIX_BITS))
             .groupBy("run", *text_key)
             .agg(_best(keep, F.col("best")).alias("best"), F.sum("copies").alias("copies"))
         )
-        left = (left - 1) >> RADIX_BITS
-        if left <= 0:
+        last_run >>= RADIX_BITS
+        if last_run <= 0:
             break
     winners = runs.select("run", *text_key).join(merged.drop("run"), text_key)
     return rows.join(winners, ["run", *text_key]).select(

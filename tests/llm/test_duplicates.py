@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
@@ -51,6 +52,13 @@ def test_exact_copies(spark, keep, kept):
     assert sorted(r.doc_id for r in stays.collect()) == sorted([kept, 6 if keep == "largest" else 5, 8, 9])
 
 
+def test_exact_copies_in_the_first_and_last_of_many_partitions(spark):
+    text = F.when(F.col("id") % 1024 == 0, "same text").otherwise(F.col("id").cast("string")).alias("text")
+    docs = spark.range(0, 1025, 1, 1025).select(F.col("id").alias("doc_id"), text)
+    pair = group_copies(docs).where("id % 1024 = 0").collect()
+    assert sorted((r.id, r.keep_id, r.group_size, r.kept) for r in pair) == [(0, 0, 2, True), (1024, 0, 2, False)]
+
+
 def test_near_copies_match_all_pairs(spark):
     rows = [*varied(1, 400), (1000, None), (1001, ""), (1002, "One two"), (1003, "one TWO"), (1004, "one É"), (1005, "one é")]
     assert len(rows) > 2 * BLOCK
