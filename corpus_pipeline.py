@@ -39,15 +39,17 @@ def near_dedup_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents in the order of a mix that follows the target weights."""
-    return mix_sources(docs, MIX).orderBy("position").select("doc.*")
+    """All documents with their ``position`` in a mix that follows the target weights.
+
+    The place is a column because files don't keep the order of rows when read."""
+    return mix_sources(docs, MIX).select("doc.*", "position")
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' token ids with their count, ready for training."""
-    coded = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The documents' token ids with their count, in the order of the mix."""
+    coded = encode_texts(docs.orderBy("position"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     n_tokens = (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")
-    return coded.select("doc_id", "lang", "source", n_tokens, "token_ids")
+    return coded.select("position", "doc_id", "lang", "source", n_tokens, "token_ids")
 
 
 STAGES = [
@@ -60,10 +62,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages applied to the documents of a folder of tables."""
+    """All stages applied to the documents of a folder of tables, ordered by ``position``."""
     docs, folder = read_table(spark, tables_dir, "documents"), new_run_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return docs.orderBy("position")

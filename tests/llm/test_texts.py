@@ -126,3 +126,12 @@ def test_pipeline(spark, data_dir):
     result = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert 0 < result.count() <= first.count()
     assert result.where("n_tokens * 4 <> octet_length(token_ids)").count() == 0
+
+
+def test_pipeline_keeps_the_order_of_the_mix(spark, data_dir, monkeypatch):
+    """Also when each stage writes many files, which are read in another order."""
+    many = [(name, lambda s, docs, d, f=f: f(s, docs, d).repartition(7)) for name, f in corpus_pipeline.STAGES[3:]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", many)
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    mix = [r.doc.doc_id for r in mix_sources(docs, corpus_pipeline.MIX).orderBy("position").collect()]
+    assert [r.doc_id for r in corpus_pipeline.run(spark, f"{data_dir}/sf0.001").collect()] == mix
