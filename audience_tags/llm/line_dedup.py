@@ -21,15 +21,13 @@ from .text import text_of
 from .workers import share_package
 
 DEPTH = 3
-# Shorter lines say too little to be called boilerplate.
-MIN_WORDS = 4
 ALIKE_PERCENT = 60
 KEY = ["k1", "k2"]
 VARIABLE = np.uint64(1)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line of at least ``MIN_WORDS`` words: its number in the text, its leaf,
+    """Each line with a word: its number in the text, its leaf,
     a hash of its words, one byte for each word, and whether the text has an
     earlier equal line."""
     for batch in batches:
@@ -41,10 +39,9 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             line_of = breaks[starts]
             first = np.flatnonzero(np.diff(line_of, prepend=-1))
             last = np.append(first[1:], len(words))[: len(first)]
-            first, last = first[last - first >= MIN_WORDS], last[last - first >= MIN_WORDS]
-            size = last - first
+            size, head = last - first, np.minimum(first + DEPTH, last)
             row = np.searchsorted(begins, starts[first], "right") - 1
-            leaf = hashing.mix(hashing.runs(words, first, first + DEPTH) + size.astype(np.uint64))
+            leaf = hashing.mix(hashing.runs(words, first, head) + size.astype(np.uint64))
             line = hashing.runs(words, first, last)
             again = np.ones(len(first), np.int64)
             again[np.unique(np.stack([row.astype(np.uint64), line]), axis=1, return_index=True)[1]] = 0
@@ -73,8 +70,8 @@ def find_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The lines to drop from each document: ``id, n_lines, dropped``, the numbers of
     the lines, from 0, whose template occurs in at least ``min_docs`` documents.
 
-    One row per input row. Lines end at line breaks; those of fewer than four
-    words stay. A line counts for its own text and, if it fits, for its leaf's
+    One row per input row. Lines end at line breaks; those without a word stay.
+    A line counts for its own text and, if it fits, for its leaf's
     template, once for each document. A null or empty text has one empty line.
     Repeated rows count as documents of their own and lose the same lines. An
     empty table gives an empty one; other columns are ignored.

@@ -88,6 +88,11 @@ def test_recurring_lines(spark):
     assert all(r.dropped == [] for r in few)
 
 
+def test_short_lines_recur(spark):
+    rows = [(i, f"All rights reserved.\n\nword{'abcdefghij'[i]}\nTop") for i in range(10)]
+    assert [r.dropped for r in find_recurring_lines(table(spark, rows)).collect()] == [[0, 3]] * 10
+
+
 @pytest.mark.parametrize("operator", [group_copies, drop_copies, group_near_copies, drop_near_copies, remove_repeated_passages, find_recurring_lines])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
