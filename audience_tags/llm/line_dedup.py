@@ -2,8 +2,8 @@
 
 Lines are parsed down a tree of fixed depth: first by their number of words,
 then by their leading words, words with digits counting as variable. The most
-common line of a leaf is its template. Lines that agree with it in most places
-are instances, and the places where they differ are variable fields. Templates
+common line of a leaf is its template. Lines that agree with it in most of the
+other places are instances, and the places where they differ are variable fields. Templates
 that recur across documents are boilerplate, whatever their fields hold.
 """
 
@@ -28,7 +28,7 @@ VARIABLE = np.uint64(1)
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each line with a word: its number in the text, its leaf,
-    a hash of its words, one byte for each word, and whether the text has an
+    a hash of its words, one byte for each word after the leading ones, and whether the text has an
     earlier equal line."""
     for batch in batches:
         for first_row, data, begins in hashing.chunks(batch.column("text")):
@@ -45,9 +45,10 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             line = hashing.runs(words, first, last)
             again = np.ones(len(first), np.int64)
             again[np.unique(np.stack([row.astype(np.uint64), line]), axis=1, return_index=True)[1]] = 0
-            inside = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            rest = last - head
+            inside = np.repeat(head - np.cumsum(rest) + rest, rest) + np.arange(rest.sum())
             places = pa.py_buffer((words[inside] >> np.uint64(56)).astype(np.uint8))
-            offsets = pa.py_buffer(np.concatenate(([0], np.cumsum(size))).astype(np.int32))
+            offsets = pa.py_buffer(np.concatenate(([0], np.cumsum(rest))).astype(np.int32))
             columns = [pa.array(batch.column(k).to_numpy()[first_row + row]) for k in KEY]
             columns += [pa.array((line_of[first] - breaks[begins[row]]).astype(np.int32)), pa.array(leaf.view(np.int64))]
             columns += [pa.array(line.view(np.int64)), pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, places]), pa.array(1 - again)]

@@ -93,6 +93,11 @@ def test_short_lines_recur(spark):
     assert [r.dropped for r in find_recurring_lines(table(spark, rows)).collect()] == [[0, 3]] * 10
 
 
+def test_a_common_opening_is_no_template(spark):
+    rows = [(i, f"How to bake {a} {b}") for i, (a, b) in enumerate(zip("abcdefghij", "klmnopqrst"))]
+    assert all(r.dropped == [] for r in find_recurring_lines(table(spark, rows)).collect())
+
+
 @pytest.mark.parametrize("operator", [group_copies, drop_copies, group_near_copies, drop_near_copies, remove_repeated_passages, find_recurring_lines])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
