@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.files import scratch_root
 from . import hashing
 from .text import text_of
 from .workers import share_package
@@ -49,10 +50,10 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             inside = np.repeat(head - np.cumsum(rest) + rest, rest) + np.arange(rest.sum())
             places = pa.py_buffer((words[inside] >> np.uint64(56)).astype(np.uint8))
             offsets = pa.py_buffer(np.concatenate(([0], np.cumsum(rest))).astype(np.int32))
-            columns = [pa.array(batch.column(k).to_numpy()[first_row + row]) for k in KEY]
+            columns = [pa.array(batch.column(k).to_numpy()[first_row + row]) for k in [*KEY, "place"]]
             columns += [pa.array((line_of[first] - breaks[begins[row]]).astype(np.int32)), pa.array(leaf.view(np.int64))]
             columns += [pa.array(line.view(np.int64)), pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, places]), pa.array(1 - again)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*KEY, "number", "leaf", "line", "places", "docs"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*KEY, "place", "number", "leaf", "line", "places", "docs"])
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,24 +73,25 @@ def find_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     the lines, from 0, whose template occurs in at least ``min_docs`` documents.
 
     One row per input row. Lines end at line breaks; those without a word stay.
-    A line counts for its own text and, if it fits, for its leaf's
-    template, once for each document. A null or empty text has one empty line.
+    A document counts once for a template, however many of its lines fit. A null or empty text has one empty line.
     Repeated rows count as documents of their own and lose the same lines. An
-    empty table gives an empty one; other columns are ignored.
+    empty table gives an empty one; other columns are ignored. Lines that may recur
+    are kept by ``checkpoint`` in the session's checkpoint folder.
     """
     share_package(docs.sparkSession)
+    scratch_root(docs.sparkSession)
     text = text_of(text_col)
     keys = [F.xxhash64(id_col, text).alias("k1"), F.xxhash64(F.lit(1), id_col, text).alias("k2")]
-    schema = "k1 long, k2 long, number int, leaf long, line long, places binary, docs long"
-    lines = docs.select(*keys, text.alias("text")).mapInArrow(_parse, schema)
+    schema = "k1 long, k2 long, place long, number int, leaf long, line long, places binary, docs long"
+    lines = docs.select(*keys, F.monotonically_increasing_id().alias("place"), text.alias("text")).mapInArrow(_parse, schema)
     seen = lines.groupBy("leaf", "line").agg(F.sum("docs").alias("docs"), F.first("places").alias("places"))
     leaves = seen.groupBy("leaf").agg(F.max_by("places", F.struct("docs", "line")).alias("template"), F.sum("docs").alias("all"))
     matched = seen.join(leaves.where(F.col("all") >= min_docs), "leaf").select("leaf", "line", "docs", "places", "template")
     matched = matched.mapInArrow(_match, "leaf long, line long, docs long, fits boolean")
-    templates = matched.where("fits").groupBy("leaf").agg(F.sum("docs").alias("instances"))
-    recurs = (F.col("docs") >= min_docs) | (F.col("fits") & (F.col("instances") >= min_docs))
-    recurring = matched.join(templates, "leaf", "left").where(recurs).select("line")
-    dropped = lines.select(*KEY, "number", "line").join(recurring, "line").groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("dropped"))
+    groups = matched.select("line", F.when("fits", F.col("leaf")).otherwise(F.col("line")).alias("template"))
+    hits = lines.join(groups, "line").select(*KEY, "place", "number", "template").checkpoint()
+    recurring = hits.groupBy("template").agg(F.count_distinct("place").alias("docs")).where(F.col("docs") >= min_docs)
+    dropped = hits.join(recurring, "template", "left_semi").groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("dropped"))
     n_lines = (F.regexp_count(text, F.lit("\n")) + 1).cast("long").alias("n_lines")
     rows = docs.select(F.col(id_col).alias("id"), *keys, n_lines)
     none = F.array().cast("array<int>")

@@ -98,6 +98,12 @@ def test_a_common_opening_is_no_template(spark):
     assert all(r.dropped == [] for r in find_recurring_lines(table(spark, rows)).collect())
 
 
+def test_a_list_in_one_document_is_no_boilerplate(spark):
+    rows = [(1, "\n".join(f"The list has {c} as item" for c in "abcdefghijkl")), (2, "The list has z as item")]
+    assert all(r.dropped == [] for r in find_recurring_lines(table(spark, rows)).collect())
+    assert all(r.dropped == [0] for r in find_recurring_lines(table(spark, [(1, "equal row")] * 10)).collect())
+
+
 @pytest.mark.parametrize("operator", [group_copies, drop_copies, group_near_copies, drop_near_copies, remove_repeated_passages, find_recurring_lines])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
