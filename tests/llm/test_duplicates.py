@@ -104,6 +104,12 @@ def test_a_list_in_one_document_is_no_boilerplate(spark):
     assert all(r.dropped == [0] for r in find_recurring_lines(table(spark, [(1, "equal row")] * 10)).collect())
 
 
+def test_a_leaf_holds_several_templates(spark):
+    second = [(i, f"Posted in the {c} forum by readers") for i, c in enumerate("abcdefghij")]
+    rows = second + [(20 + i, "Posted in the news archive of today") for i in range(12)] + [(40, "Posted in the end with no reply")]
+    assert {r.id: r.dropped for r in find_recurring_lines(table(spark, rows)).collect()} == {i: [0] * (i < 40) for i, _ in rows}
+
+
 @pytest.mark.parametrize("operator", [group_copies, drop_copies, group_near_copies, drop_near_copies, remove_repeated_passages, find_recurring_lines])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
