@@ -14,12 +14,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.files import scratch_root
 from . import hashing
-from .text import text_of
+from .text import let, text_of
 from .workers import share_package
 
 DEPTH = 3
@@ -105,9 +105,25 @@ def _group(min_docs: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return group
 
 
+def _without(text: Column, dropped: Column) -> Column:
+    """The text's lines but for those with the given numbers, which are sorted."""
+
+    def kept(lines: Column) -> Column:
+        ends = F.concat(F.array(F.lit(-1)), dropped, F.array(F.size(lines)))
+        return let(ends, lambda e: F.flatten(F.transform(F.sequence(F.lit(0), F.size(e) - 2), lambda k: F.slice(lines, e[k] + 2, e[k + 1] - e[k] - 1))))
+
+    return F.when(F.size(dropped) == 0, text).otherwise(F.array_join(let(F.split(text, "\n"), kept), "\n"))
+
+
 def find_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10) -> DataFrame:
-    """The lines to drop from each document: ``id, n_lines, dropped``, the numbers of
-    the lines, from 0, whose template occurs in at least ``min_docs`` documents.
+    """What :func:`remove_recurring_lines` returns, without the texts."""
+    return remove_recurring_lines(docs, id_col, text_col, min_docs).drop("kept_text")
+
+
+def remove_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10) -> DataFrame:
+    """Each document without its recurring lines: ``id, n_lines, dropped, kept_text``.
+    ``dropped`` has the numbers of the lines, from 0, whose template occurs in at
+    least ``min_docs`` documents.
 
     One row per input row. Lines end at line breaks; those without a word stay.
     A document counts once for a template, however many of its lines fit. A null
@@ -129,6 +145,7 @@ def find_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     recurring = hits.groupBy("template").agg(F.count_distinct("place").alias("docs")).where(F.col("docs") >= min_docs)
     dropped = hits.join(recurring, "template", "left_semi").groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("dropped"))
     n_lines = (F.regexp_count(text, F.lit("\n")) + 1).cast("long").alias("n_lines")
-    rows = docs.select(F.col(id_col).alias("id"), *keys, n_lines)
+    rows = docs.select(F.col(id_col).alias("id"), *keys, n_lines, text.alias("text"))
     none = F.array().cast("array<int>")
-    return rows.join(dropped, KEY, "left").select("id", "n_lines", F.coalesce("dropped", none).alias("dropped"))
+    found = rows.join(dropped, KEY, "left").withColumn("dropped", F.coalesce("dropped", none))
+    return found.select("id", "n_lines", "dropped", _without(F.col("text"), F.col("dropped")).alias("kept_text"))

@@ -15,7 +15,7 @@ from ..sources.tables import read_table
 from .bpe import encode_texts
 from .chats import rotate_perspectives
 from .exact_dedup import group_copies
-from .line_dedup import find_recurring_lines
+from .line_dedup import remove_recurring_lines
 from .mixing import mix_sources
 from .near_dedup import group_near_copies
 from .passage_dedup import remove_repeated_passages
@@ -114,6 +114,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which lines each document loses because their template recurs across documents."""
-    found = find_recurring_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return found.select(F.col("id").alias("doc_id"), "n_lines", F.size("dropped").cast("long").alias("n_dropped"), "dropped")
+    """Which lines each document loses because their template recurs across documents,
+    and a digest of the rest."""
+    found = remove_recurring_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_dropped = F.size("dropped").cast("long").alias("n_dropped")
+    return found.select(F.col("id").alias("doc_id"), "n_lines", n_dropped, "dropped", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -13,7 +13,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 import plain
 
 from audience_tags.llm.exact_dedup import drop_copies, group_copies
-from audience_tags.llm.line_dedup import find_recurring_lines
+from audience_tags.llm.line_dedup import find_recurring_lines, remove_recurring_lines
 from audience_tags.llm.near_dedup import BLOCK, drop_near_copies, group_near_copies
 from audience_tags.llm.passage_dedup import remove_repeated_passages
 
@@ -110,6 +110,12 @@ def test_a_leaf_holds_several_templates(spark):
     assert {r.id: r.dropped for r in find_recurring_lines(table(spark, rows)).collect()} == {i: [0] * (i < 40) for i, _ in rows}
 
 
+def test_texts_without_recurring_lines(spark):
+    rows = [(i, f"Top\n\nown{c}\nMenu\nMenu\nlast{c}\n") for i, c in enumerate("abcdefghij")] + [(10, "Top\nMenu"), (11, "a\n\n"), (12, None)]
+    found = {r.id: r.kept_text for r in remove_recurring_lines(table(spark, rows)).collect()}
+    assert found == {i: f"\nown{c}\nlast{c}\n" for i, c in enumerate("abcdefghij")} | {10: "", 11: "a\n\n", 12: ""}
+
+
 @pytest.mark.parametrize("operator", [group_copies, drop_copies, group_near_copies, drop_near_copies, remove_repeated_passages, find_recurring_lines])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
