@@ -57,9 +57,10 @@ def parse_event_lines(log: DataFrame) -> DataFrame:
 
 
 def extract_event_fields(
-    log: DataFrame, fields: dict[str, tuple[str, str]] | None = None
+    log: DataFrame, fields: dict[str, tuple[str, str]] | None = None, keep: tuple[str, ...] = ("day_id",)
 ) -> DataFrame:
-    """Typed events of a log: one row per valid line, ``day_id`` then ``fields``.
+    """Typed events of a log: one row per valid line, ``keep`` (of ``day_id`` and
+    ``line``) then ``fields``.
 
     Strings default to ``''`` when the value at the path is not a JSON string;
     integers are NULL unless the value is a JSON integer within 64 bits.
@@ -74,9 +75,9 @@ def extract_event_fields(
     top = list(dict.fromkeys(p[0] for p in paths.values()))
     parents = list(dict.fromkeys(p[0] for p in paths.values() if len(p) == 2))
     events = parse_event_lines(log).where(F.col("event").isNotNull())
-    level1 = events.select("day_id", variant_fields(F.col("event"), top).alias("_top"))
+    level1 = events.select(*keep, variant_fields(F.col("event"), top).alias("_top"))
     level2 = level1.select(
-        "day_id",
+        *keep,
         "_top",
         *[
             variant_fields(F.col("_top")[parent], list(dict.fromkeys(p[1] for p in paths.values() if len(p) == 2 and p[0] == parent))).alias(f"_sub{i}")
@@ -90,7 +91,7 @@ def extract_event_fields(
         return F.col(f"_sub{parents.index(path[0])}")[path[1]]
 
     return level2.select(
-        "day_id", *[_typed(value(paths[name]), kind).alias(name) for name, (_, kind) in fields.items()]
+        *keep, *[_typed(value(paths[name]), kind).alias(name) for name, (_, kind) in fields.items()]
     )
 
 

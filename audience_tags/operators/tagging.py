@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.weights import truncated_weight
+
 # Separators of the packed hit form: hits joined by U+0002, parts by U+0003.
 HIT_SEP = "\x02"
 PART_SEP = "\x03"
@@ -46,7 +48,7 @@ def _public_hits(tags: Column, site: Column) -> Column:
     return F.transform(F.coalesce(tags, empty), lambda t: F.struct(t.alias("id"), site.alias("adv")))
 
 
-def _with_lookups(
+def with_lookups(
     events: DataFrame, rules: DataFrame | None, dictionary: DataFrame | None, rule_key: str, dict_key: str
 ) -> DataFrame:
     lookups = []
@@ -69,7 +71,7 @@ def _with_lookups(
     return out
 
 
-def _event_hits() -> Column:
+def event_hits() -> Column:
     site = F.col("sid")
     return F.concat(_private_hit(F.col("_rule_id"), site), _public_hits(F.col("_tags"), site))
 
@@ -88,9 +90,9 @@ def tag_events(
     hit per tag of the key. ``adv`` is the event's site and ``w`` is 1.
     Events matching nothing give no row. Pass ``None`` to skip a lookup.
     """
-    joined = _with_lookups(events, rules, dictionary, rule_key, dict_key)
+    joined = with_lookups(events, rules, dictionary, rule_key, dict_key)
     return (
-        joined.select("day_id", "uid", F.explode(_event_hits()).alias("hit"))
+        joined.select("day_id", "uid", F.explode(event_hits()).alias("hit"))
         .select("day_id", "uid", F.col("hit.id").alias("id"), F.col("hit.adv").alias("adv"), F.lit(1).cast("bigint").alias("w"))
     )
 
@@ -105,7 +107,7 @@ def tag_coverage(events: DataFrame, rules: DataFrame, dictionary: DataFrame) ->
     """
     by_rule, by_dict = F.col("_rule_id").isNotNull(), F.coalesce(F.size("_tags") > 0, F.lit(False))
     counts = {"events": F.lit(True), "rule_events": by_rule, "dict_events": by_dict, "tagged_events": by_rule | by_dict}
-    joined = _with_lookups(events, rules, dictionary, "sid", "title")
+    joined = with_lookups(events, rules, dictionary, "sid", "title")
     per_user = joined.groupBy("day_id", "sid", "uid").agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
     sums = [F.sum(n).alias(n) for n in counts]
     users = [F.count("*").alias("users"), F.count_if(F.col("tagged_events") > 0).alias("tagged_users")]
@@ -114,24 +116,6 @@ def tag_coverage(events: DataFrame, rules: DataFrame, dictionary: DataFrame) ->
     return sites.unionByName(days.withColumn("sid", F.lit(None).cast("string")))
 
 
-def packed_event_hits(
-    events: DataFrame,
-    rules: DataFrame,
-    dictionary: DataFrame,
-    rule_key: str = "sid",
-    dict_key: str = "title",
-) -> DataFrame:
-    """The event parser's own output form: one row per tagged event with
-    ``day_id, uid, hits``, where ``hits`` packs ``id␃site␃1`` items joined
-    by U+0002. Events without a hit are dropped."""
-    joined = _with_lookups(events, rules, dictionary, rule_key, dict_key)
-    packed = F.array_join(
-        F.transform(_event_hits(), lambda h: F.concat_ws(PART_SEP, h["id"], h["adv"], F.lit("1"))),
-        HIT_SEP,
-    )
-    return drop_untagged(joined.select("day_id", "uid", packed.alias("hits")), "hits")
-
-
 def drop_untagged(df: DataFrame, column: str = "hits") -> DataFrame:
     """Rows whose packed hit string is not empty."""
     return df.where(F.col(column) != "")
@@ -141,10 +125,10 @@ def parse_hits(df: DataFrame, column: str = "hits") -> DataFrame:
     """Unpack packed hit strings into ``day_id, uid, id, adv, w`` rows.
 
     Trailing separators are ignored, a hit needs three parts, and the weight
-    is truncated toward zero; hits with an unreadable weight are dropped.
+    is truncated toward zero, so ``.5`` gives 0 and ``1e1`` gives 10; hits with an
+    unreadable weight are dropped.
     """
     item = F.regexp_replace(F.col("item"), PART_SEP + "+$", "")
-    weight = F.regexp_extract(F.get("parts", 2), r"^([+-]?[0-9]+)(\.[0-9]*)?$", 1)
     return (
         df.select("day_id", "uid", F.explode(F.split(column, HIT_SEP, -1)).alias("item"))
         .select("day_id", "uid", F.split(item, PART_SEP, -1).alias("parts"))
@@ -154,7 +138,7 @@ def parse_hits(df: DataFrame, column: str = "hits") -> DataFrame:
             "uid",
             F.get("parts", 0).alias("id"),
             F.get("parts", 1).alias("adv"),
-            weight.try_cast("int").cast("bigint").alias("w"),
+            truncated_weight(F.get("parts", 2)).alias("w"),
         )
         .where(F.col("w").isNotNull())
     )

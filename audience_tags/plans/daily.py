@@ -22,7 +22,8 @@ from ..operators.lookups import private_rule_table as _rule_table
 from ..operators.lookups import rule_key_conflicts as _rule_conflicts
 from ..operators.profiles import profiles_from_hits
 from ..operators.profiles import user_tag_weights as _weights
-from ..operators.tagging import packed_event_hits, tag_coverage, tag_events
+from ..operators.event_parser import packed_event_hits, parse_events
+from ..operators.tagging import tag_coverage, tag_events
 from ..sources.files import check_no_overlap, list_names
 from ..sources.tables import GROUP_DICT, TAG_RULES, latest_day, read_event_log, read_lines, table_path
 from ..sources.writers import write_profile_lines
@@ -161,10 +162,14 @@ def tag_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ua_parser_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The event parser's output: per tagged event, its packed hit string."""
-    return packed_event_hits(
-        _events(spark, tables_dir), inputs.rule_table(spark, tables_dir), inputs.dictionary(spark, tables_dir)
-    )
+    """All hits of the log: those of ``tag_hits`` and those of the rules on event
+    fields, each with its rule's weight."""
+    return parse_events(*inputs.parser_inputs(spark, tables_dir))
+
+
+def packed_parser_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same hits as one packed text for each tagged event."""
+    return packed_event_hits(*inputs.parser_inputs(spark, tables_dir))
 
 
 def user_tag_weights(spark: SparkSession, tables_dir: str) -> DataFrame:

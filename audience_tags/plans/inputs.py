@@ -11,6 +11,7 @@ from ..operators.events import extract_event_fields
 from ..operators.lookups import merged_group_dict, private_rule_table
 from ..sources.tables import (
     EVENT_LOG,
+    EVENT_RULES,
     GROUP_DICT,
     TAG_RULES,
     PROFILE_DAILY,
@@ -29,6 +30,13 @@ HIT_FIELDS = {
     "title": ("others.title", "string"),
 }
 
+# The fields that rules can look at besides.
+RULE_FIELDS = HIT_FIELDS | {
+    "url": ("url", "string"),
+    "ref": ("others.ref", "string"),
+    "user_agent": ("userAgent", "string"),
+}
+
 
 def event_log(spark: SparkSession, tables_dir: str, day: str | dt.date | None = None) -> DataFrame:
     return read_event_log(spark, table_path(tables_dir, EVENT_LOG), day)
@@ -47,6 +55,13 @@ def dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_group_dict(read_lines(spark, table_path(tables_dir, GROUP_DICT)))
 
 
+def parser_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """What the event parser reads: events, site rules, title dictionary and event rules."""
+    events = extract_event_fields(event_log(spark, tables_dir), RULE_FIELDS)
+    rules = read_table(spark, tables_dir, EVENT_RULES)
+    return events, rule_table(spark, tables_dir), dictionary(spark, tables_dir), rules
+
+
 def history_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored merged profile lines; spread over all cores when the scan is
     small, since parsing them is CPU-bound."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARS = "*?[{"
 
@@ -136,3 +136,10 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run has used, under :func:`scratch_root`."""
     return f"{scratch_root(spark)}/audience-tags/{name}-{uuid.uuid4().hex}"
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept under the checkpoint folder, for a table that
+    several jobs or several parts of one plan read. It outlives lost executors."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint()

@@ -22,6 +22,7 @@ from .files import holds_parquet
 EVENT_LOG = "ua_log"
 TAG_RULES = "tag_rules"
 GROUP_DICT = "group_dict"
+EVENT_RULES = "event_rules"
 PROFILE_HISTORY = "profile_history"
 PROFILE_DAILY = "profile_daily"
 MOBILE_TAGS = "mobile_tags"
