@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import BASE62_ALPHABET, DEFAULT_SHARDS
 from ..operators import serving as S
+from ..operators.serving_state import load_onto, loaded_keys
 from ..sources.files import check_no_overlap, new_run_dir
 from ..sources.tables import MOBILE_TAGS, PC_TAGS, day_slice, latest_day, open_table, parse_day, read_table, table_location, table_path
 from ..sources.writers import write_command_shards
@@ -159,6 +160,33 @@ def tag_membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.tag_membership(_mobile(spark, tables_dir), _pc(spark, tables_dir))
 
 
+def serving_store_state(spark: SparkSession, tables_dir: str, day: str | dt.date | None = None) -> DataFrame:
+    """What the serving store holds on ``day`` (default: the latest of both tables) after
+    all incremental exports up to it: each live key's value and expiry."""
+    mobile, pc = _mobile(spark, tables_dir), _pc(spark, tables_dir)
+    day = latest_day(mobile.select("day_id").union(pc.select("day_id"))) if day is None else day
+    return loaded_keys(mobile, pc, day)
+
+
+def run_serving_state_update(
+    spark: SparkSession, mobile_table: str, pc_table: str, day: str, out_path: str, state_path: str | None = None, since: str | None = None
+) -> None:
+    """Write the store's state on ``day`` as a Parquet table that replaces ``out_path``.
+
+    With ``state_path``, a state written on the day ``since``, only the days after it are
+    read and loaded onto it; the result is the same as from all days.
+    """
+    if (state_path is None) != (since is None):
+        raise ValueError("an earlier state needs the day it was written for, and that day its state")
+    day = parse_day(day)
+    sources = [p for p in (table_location(spark, t) for t in (mobile_table, pc_table)) if p]
+    check_no_overlap(spark, out_path, [*sources, *([state_path] if state_path else [])])
+    state = loaded_keys(open_table(spark, mobile_table), open_table(spark, pc_table), day, since)
+    if state_path:
+        state = load_onto(spark.read.parquet(state_path), state, day)
+    state.write.mode("overwrite").parquet(out_path)
+
+
 # Commands ------------------------------------------------------------------------
 
 
