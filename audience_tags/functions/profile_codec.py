@@ -40,11 +40,22 @@ def _entry_fields(entry: Column) -> Column:
     )
 
 
-def _entry_id(raw: Column) -> Column:
+def _number_texts(body: Column, entries: Column) -> Column:
+    """The ids of all tax entries as text, or NULL if none is a number beyond 64 bits.
+
+    A variant doesn't tell such an integer from a fraction, but Spark's JSON reader
+    gives an integer of any length as its digits, and a fraction with its point.
+    """
+    kinds = F.transform(entries, lambda e: variant_type(F.try_variant_get(e, "$.id", "variant")))
+    wide = F.exists(kinds, lambda k: k.startswith("DECIMAL") | (k == "DOUBLE"))
+    return F.when(wide, F.from_json(body, "tax array<struct<id:string>>")["tax"]["id"])
+
+
+def _entry_id(raw: Column, number_text: Column) -> Column:
     kind = raw["id_t"]
-    # Integers beyond 64 bits are stored as DECIMAL(p,0) with p >= 19.
-    integral = (kind == "BIGINT") | kind.rlike(r"^DECIMAL\((19|[2-9][0-9]|1[0-9][0-9]),0\)$")
-    return F.when((kind == "STRING") | integral, F.try_variant_get(raw["id_v"], "$", "string"))
+    plain = F.when((kind == "STRING") | (kind == "BIGINT"), F.try_variant_get(raw["id_v"], "$", "string"))
+    wide = kind.startswith("DECIMAL") | (kind == "DOUBLE")
+    return F.when(wide & number_text.rlike(r"^-?[0-9]+\z"), number_text).otherwise(plain)
 
 
 def _entry_weight(raw: Column) -> Column:
@@ -83,14 +94,16 @@ def with_parsed_profile(lines: DataFrame, name: str, *keep: str) -> DataFrame:
     bodies = with_strict_json(
         fields.select(*cols, "_f", F.get("_f", 2).alias("_body_text")), "_body_text", "_body", *cols, "_f"
     )
-    entries = bodies.select(*cols, "_f", F.try_variant_get("_body", "$.tax", "array<variant>").alias("_entries"))
-    raw = entries.select(*cols, "_f", "_entries", F.transform("_entries", _entry_fields).alias("_raw"))
+    entries = bodies.select(*cols, "_f", "_body_text", F.try_variant_get("_body", "$.tax", "array<variant>").alias("_entries"))
+    texts = _number_texts(F.col("_body_text"), F.col("_entries")).alias("_texts")
+    raw = entries.select(*cols, "_f", "_entries", texts, F.transform("_entries", _entry_fields).alias("_raw"))
     typed = raw.select(
         *cols,
         "_f",
         "_entries",
         F.transform(
-            "_raw", lambda r: F.struct(_entry_weight(r).alias("w"), _entry_id(r).alias("id"), _entry_sites(r).alias("advs"))
+            "_raw",
+            lambda r, i: F.struct(_entry_weight(r).alias("w"), _entry_id(r, F.get("_texts", i)).alias("id"), _entry_sites(r).alias("advs")),
         ).alias("_tax"),
     )
     complete = F.forall("_tax", lambda t: t["w"].isNotNull() & t["id"].isNotNull() & t["advs"].isNotNull())

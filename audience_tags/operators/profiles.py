@@ -193,7 +193,7 @@ def with_line_uid(lines: DataFrame) -> DataFrame:
 
 
 def repeat_per_match(rows: DataFrame, keys: DataFrame, key: str = "uid") -> DataFrame:
-    """Each row of ``rows`` once per row of ``keys`` with an equal ``key``.
+    """Each row of ``rows`` once per row of ``keys`` with an equal ``key``, numbered by ``copy``.
 
     ``keys`` is first reduced to one count per key (combined map-side), so
     the join ships counts rather than whole rows and a hot key stays small;
@@ -202,8 +202,8 @@ def repeat_per_match(rows: DataFrame, keys: DataFrame, key: str = "uid") -> Data
     counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return (
         rows.join(counts, key, "inner")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-        .drop("_n", "_copy")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+        .drop("_n")
     )
 
 

@@ -26,7 +26,7 @@ from ..operators.event_parser import packed_event_hits, parse_events
 from ..operators.tagging import tag_coverage, tag_events
 from ..sources.files import check_no_overlap, list_names
 from ..sources.tables import GROUP_DICT, TAG_RULES, latest_day, read_event_log, read_lines, table_path
-from ..sources.writers import write_profile_lines
+from ..sources.writers import empty_partitions, fits_a_line, rejected_path, write_profile_lines
 from . import inputs
 
 # Most files a daily profile folder is written as.
@@ -261,17 +261,17 @@ def run_daily_backfill(
     max_files: int = DAILY_MAX_FILES,
 ) -> None:
     """Write every day's profiles under ``out_path/day_id=…``; a rerun replaces
-    the folders of the days it computes and leaves other days alone. A logged day
-    that lost all its profiles since an earlier run is refused before anything is
-    written, because its old folder would stay."""
+    the folders of all days of the log, empty ones included, and leaves other days
+    alone."""
     check_no_overlap(spark, out_path, [log_path, rules_path, dict_path])
     log = read_event_log(spark, log_path)
     rules = _rule_table(read_lines(spark, rules_path))
     dictionary = _merged_dict(read_lines(spark, dict_path))
     profiles = daily_profiles(log, rules, dictionary).persist()
-    logged, filled = ({f"day_id={r.day_id}" for r in df.select("day_id").distinct().collect()} for df in (log, profiles))
-    stale = sorted((logged - filled) & set(list_names(spark, out_path)))
-    if stale:
-        profiles.unpersist()
-        raise ValueError(f"{out_path} holds profiles of days that have none any more; remove them first: {stale}")
+    fits = fits_a_line(F.col("uid"), F.col("ids"), F.col("tax"))
+    filled = [(f"day_id={r.day_id}", r.fits) for r in profiles.select("day_id", fits.alias("fits")).distinct().collect()]
+    days = {f"day_id={r.day_id}" for r in log.select("day_id").distinct().collect()}
     write_profile_lines(profiles, out_path, max_files, partition_by="day_id")
+    for path, in_lines in ((out_path, True), (rejected_path(out_path), False)):
+        old = days - {day for day, fit in filled if fit == in_lines}
+        empty_partitions(spark, path, sorted(old & set(list_names(spark, path))), "text" if in_lines else "parquet")

@@ -13,14 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.profile_codec import render_profile_line
 from ..operators import profiles as P
 from ..operators.lookups import merged_group_dict, private_rule_table
 from ..operators.tagging import tag_events
 from ..sources.files import check_no_overlap
-from ..sources.tables import latest_day, parse_day, read_event_log, read_lines
-from ..sources.writers import write_lines, write_profile_lines
+from ..sources.tables import latest_day, parse_day, read_event_log, read_lines, read_profile_rows, read_profiles
+from ..sources.writers import fits_a_line, rejected_path, write_lines, write_profile_lines
 from . import inputs
-from .daily import daily_profile_job, daily_profiles
+from .daily import daily_profile_job
 
 # Most files a merged profile folder and an increment folder are written as.
 WHOLE_MAX_FILES = 60
@@ -116,24 +117,30 @@ def profile_uid_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_whole_profile_job(
     spark: SparkSession, profile_paths: list[str], out_path: str, max_files: int = WHOLE_MAX_FILES
 ) -> None:
-    """Merge stored profile lines from several folders into ``out_path``.
+    """Merge stored profiles from several folders, lines or typed tables, into ``out_path``.
 
     Invalid lines are skipped. The output may not overlap an input; write
     each merged snapshot to a new folder.
     """
     check_no_overlap(spark, out_path, profile_paths)
-    lines = read_lines(spark, profile_paths).select("line")
-    write_profile_lines(P.merge_profiles(P.parsed_profiles(lines)), out_path, max_files)
+    write_profile_lines(P.merge_profiles(read_profiles(spark, profile_paths)), out_path, max_files)
 
 
 def run_incremental_profile_job(
     spark: SparkSession, whole_paths: list[str], daily_paths: list[str], out_path: str, max_files: int = INCREMENT_MAX_FILES
 ) -> None:
-    """Copy the daily lines of users present in the merged profiles to ``out_path``."""
+    """Copy the daily lines of users present in the merged profiles to ``out_path``.
+
+    Lines are copied unread. Typed daily profiles are rendered as lines; those that no
+    line can hold go to ``<out_path>-rejected``, typed.
+    """
     check_no_overlap(spark, out_path, [*whole_paths, *daily_paths])
-    whole = P.with_line_uid(read_lines(spark, whole_paths).select("line")).select("uid")
-    daily = P.with_line_uid(read_lines(spark, daily_paths).select("line"))
-    write_lines(P.repeat_per_match(daily, whole), out_path, max_files, key="uid")
+    rows = P.repeat_per_match(read_profile_rows(spark, daily_paths), read_profile_rows(spark, whole_paths).select("uid"))
+    ids, tax = F.col("profile.ids"), F.col("profile.tax")
+    fits = F.col("profile").isNull() | fits_a_line(F.col("uid"), ids, tax)
+    line = F.coalesce("line", render_profile_line(F.col("uid"), ids, tax)).alias("line")
+    rows.where(~fits).select("uid", "profile.*").write.mode("overwrite").parquet(rejected_path(out_path))
+    write_lines(rows.where(fits).select("uid", line, "copy"), out_path, max_files, ["uid", "line", "copy"])
 
 
 def run_whole_from_event_log(
@@ -147,9 +154,6 @@ def run_whole_from_event_log(
 ) -> None:
     """Write a new merged snapshot: stored profiles plus every day of the log."""
     check_no_overlap(spark, out_path, [*profile_paths, log_path, rules_path, dict_path])
-    stored = P.parsed_profiles(read_lines(spark, profile_paths).select("line"))
-    log = read_event_log(spark, log_path)
-    days = daily_profiles(
-        log, private_rule_table(read_lines(spark, rules_path)), merged_group_dict(read_lines(spark, dict_path))
-    ).select("uid", "ids", "tax")
-    write_profile_lines(P.merge_profiles(stored, days), out_path, max_files)
+    rules, dictionary = private_rule_table(read_lines(spark, rules_path)), merged_group_dict(read_lines(spark, dict_path))
+    hits = tag_events(inputs.tagging_events(read_event_log(spark, log_path)), rules, dictionary).select("uid", "id", "adv", "w")
+    write_profile_lines(P.merge_profiles(read_profiles(spark, profile_paths), hits), out_path, max_files)

@@ -45,21 +45,37 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the first data file under ``path`` (a file, folder or glob) is a
-    Parquet file, told by its first bytes and not by its name."""
+def _starts_like_parquet(fs, path) -> bool:
+    stream = fs.open(path)
+    try:
+        return bytes(stream.read() for _ in range(4)) == b"PAR1"
+    finally:
+        stream.close()
+
+
+def paths_by_format(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """What ``path`` (a file, folder or glob) matches, under ``parquet`` and ``text``.
+
+    Files are told by their first bytes, one of each folder and file ending; empty ones
+    count as text. If all are alike the path itself is returned. A single folder that
+    holds both is refused, because half of it would be lost.
+    """
     fs, p = _hadoop_path(spark, path)
-    for found in fs.globStatus(p) or []:
-        files = fs.listFiles(found.getPath(), True)
+    found: dict[str, list[str]] = {"parquet": [], "text": []}
+    for match in fs.globStatus(p) or []:
+        formats, files = {}, fs.listFiles(match.getPath(), True)
         while files.hasNext():
             status = files.next()
-            if status.getLen() >= 4 and not str(status.getPath().getName()).startswith(("_", ".")):
-                stream = fs.open(status.getPath())
-                try:
-                    return bytes(stream.read() for _ in range(4)) == b"PAR1"
-                finally:
-                    stream.close()
-    return False
+            name, folder = str(status.getPath().getName()), str(status.getPath().getParent())
+            kind = (folder, name.partition(".")[2])
+            if status.getLen() >= 4 and kind not in formats and not name.startswith(("_", ".")):
+                formats[kind] = "parquet" if _starts_like_parquet(fs, status.getPath()) else "text"
+        if len(set(formats.values())) > 1:
+            raise ValueError(f"{match.getPath()} holds both Parquet and text files; give their folders one by one")
+        found[next(iter(formats.values()), "text")].append(str(match.getPath()))
+    if not found["parquet"] or not found["text"]:
+        return {"parquet" if found["parquet"] else "text": [path]}
+    return found
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:

@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.profile_codec import render_profile_line
+from ..functions.profile_codec import TAX_ENTRY_TYPE
 from ..operators.lookups import group_dict_entries, private_rule_table
-from ..operators.profiles import parsed_profiles
-from .files import holds_parquet
+from ..operators.profiles import parsed_profiles, with_line_uid
+from .files import paths_by_format
 
 EVENT_LOG = "ua_log"
 TAG_RULES = "tag_rules"
@@ -55,29 +55,49 @@ def table_location(spark: SparkSession, source: str) -> str | None:
     return rows[-1].data_type if rows else None
 
 
-def _parquet_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A table with a ``line`` column, or typed profiles rendered as lines."""
-    table = spark.read.parquet(path)
-    if "line" not in table.columns and {"uid", "ids", "tax"} <= set(table.columns):
-        return table.select(render_profile_line(F.col("uid"), F.col("ids"), F.col("tax")).alias("line"))
-    return table
+def _tables_and_texts(
+    spark: SparkSession, path: str | list[str], fmt: str | None, merge: bool = False
+) -> tuple[list[DataFrame], list[str]]:
+    """The Parquet tables among some paths, and the paths of text files. ``fmt`` is
+    ``'text'`` or ``'parquet'``; by default the files of each path tell. With ``merge``
+    a table has the columns of all its files, not only of the first."""
+    if fmt not in (None, "text", "parquet"):
+        raise ValueError(f"unknown line format {fmt!r}")
+    tables, texts = [], []
+    for p in [path] if isinstance(path, str) else path:
+        found = {fmt: [p]} if fmt else paths_by_format(spark, p)
+        tables += [spark.read.option("mergeSchema", merge).parquet(t) for t in found.get("parquet", [])]
+        texts += found.get("text", [])
+    return tables, texts
+
+
+def _all_of(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def read_lines(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
     """Lines of one or more sources as column ``line`` (plus any partition columns).
-
-    ``fmt`` is ``'text'`` or ``'parquet'``; by default each path's own files
-    tell, so text folders and Parquet tables can be mixed.
-    """
-    if fmt not in (None, "text", "parquet"):
-        raise ValueError(f"unknown line format {fmt!r}")
-    paths = [path] if isinstance(path, str) else list(path)
-    tables = [p for p in paths if (holds_parquet(spark, p) if fmt is None else fmt == "parquet")]
-    texts = [p for p in paths if p not in tables]
-    found = [_parquet_lines(spark, p) for p in tables]
+    Text folders and Parquet tables can be mixed, also under one glob."""
+    tables, texts = _tables_and_texts(spark, path, fmt)
     if texts:
-        found.append(spark.read.text(texts).withColumnRenamed("value", "line"))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+        tables.append(spark.read.text(texts).withColumnRenamed("value", "line"))
+    return _all_of(tables)
+
+
+def _typed_and_lines(spark: SparkSession, paths: str | list[str], fmt: str | None) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Stored profiles as typed frames ``uid, ids, tax`` and as frames of a ``line``. A glob
+    can match tables of both kinds; then the rows without a line are the typed ones."""
+    tables, texts = _tables_and_texts(spark, paths, fmt, merge=True)
+    typed, lines = [], [spark.read.text(texts).select(F.col("value").alias("line"))] if texts else []
+    for table in tables:
+        has_lines = "line" in table.columns
+        if {"uid", "ids", "tax"} <= set(table.columns):
+            rows = table.where(F.col("line").isNull()) if has_lines else table
+            typed.append(rows.select("uid", "ids", F.col("tax").cast(f"array<{TAX_ENTRY_TYPE}>")))
+            table = table.where(F.col("line").isNotNull()) if has_lines else table
+        if has_lines:
+            lines.append(table.select("line"))
+    return typed, lines
 
 
 def read_event_log(
@@ -164,8 +184,25 @@ def read_group_dict(spark: SparkSession, path: str, fmt: str | None = None) -> D
 
 
 def read_profiles(spark: SparkSession, paths: str | list[str], fmt: str | None = None) -> DataFrame:
-    """Valid stored profile lines of one or more folders as ``uid, ids, tax``."""
-    return parsed_profiles(spread(read_lines(spark, paths, fmt).select("line")))
+    """Stored profiles of one or more folders as ``uid, ids, tax``.
+
+    Lines are parsed, and invalid ones skipped. Typed tables are taken as they are, so
+    weights of 64 bits and any character in a uid or id survive.
+    """
+    typed, lines = _typed_and_lines(spark, paths, fmt)
+    if lines:
+        typed.append(parsed_profiles(spread(_all_of(lines))))
+    return _all_of(typed)
+
+
+def read_profile_rows(spark: SparkSession, paths: str | list[str], fmt: str | None = None) -> DataFrame:
+    """Stored profiles without parsing them: ``uid, line, profile``. A line gives its uid
+    and itself, a row of a typed table its uid and ``profile``; the other column is NULL."""
+    typed, lines = _typed_and_lines(spark, paths, fmt)
+    kind = f"struct<ids:array<string>,tax:array<{TAX_ENTRY_TYPE}>>"
+    found = [with_line_uid(t).select("uid", "line", F.lit(None).cast(kind).alias("profile")) for t in lines]
+    found += [t.select("uid", F.lit(None).cast("string").alias("line"), F.struct("ids", "tax").cast(kind).alias("profile")) for t in typed]
+    return _all_of(found)
 
 
 def read_day(spark: SparkSession, path: str, day: str | dt.date) -> DataFrame:

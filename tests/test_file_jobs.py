@@ -6,13 +6,14 @@ import os
 from collections import Counter
 from pathlib import Path
 
+import brute_force as B
 import pytest
 from pyspark.sql import functions as F
 
 from audience_tags.operators import profiles as P
 from audience_tags.operators.lookups import merged_group_dict, private_rule_table
 from audience_tags.operators.serving import TAG_TOKEN
-from audience_tags.plans import daily, export, snapshots, whole
+from audience_tags.plans import daily, export, inputs, migration, snapshots, whole
 from audience_tags.sources.tables import read_lines, read_profiles, table_path
 from audience_tags.sources.writers import write_profile_lines
 from audience_tags.streaming import profiles as streams
@@ -212,15 +213,36 @@ def test_mixed_folders_keep_every_profile(spark, scratch):
     paths = [f"{scratch}/{n}" for n in ("table.parquet", "table", "lines", "typed")]
     users = {r.uid for r in read_profiles(spark, paths).collect()}
     assert users == {"user of table.parquet", "user of table", "user of lines"}
+    assert len(read_profiles(spark, f"{scratch}/t*").collect()) == 3
+    assert {r.uid for r in read_profiles(spark, f"{scratch}/[lt]*").collect()} == users
+    typed.select(F.lit("x\x01y\x01z").alias("line")).write.mode("append").text(f"{scratch}/table")
+    with pytest.raises(ValueError, match="both Parquet and text"):
+        read_profiles(spark, f"{scratch}/ta*")
 
 
 def test_profiles_that_no_line_holds_are_set_aside(spark, scratch):
     tax = [(1, "7", ["s"])]
-    rows = [("b\nc", ["7"], tax), ("d", ["7\x03"], tax), ("e", ["7"], tax)]
+    rows = [("b\nc", ["7"], tax), ("d", ["7\x03"], tax), ("e", ["7"], tax), ("f", ["7"], [(3 * 10**9, "7", ["s"])])]
     profiles = spark.createDataFrame(rows, "uid string, ids array<string>, tax array<struct<w:bigint,id:string,advs:array<string>>>")
     write_profile_lines(profiles, f"{scratch}/out", 2)
     assert [r.uid for r in read_profiles(spark, f"{scratch}/out").collect()] == ["e"]
-    assert {r.uid for r in spark.read.parquet(f"{scratch}/out-rejected").collect()} == {"b\nc", "d"}
+    assert {r.uid for r in spark.read.parquet(f"{scratch}/out-rejected").collect()} == {"b\nc", "d", "f"}
+    # Nothing is lost when both folders are merged again, nor when typed profiles are.
+    whole.run_whole_profile_job(spark, [f"{scratch}/out", f"{scratch}/out-rejected"], f"{scratch}/again")
+    write_profile_lines(profiles, f"{scratch}/typed", 1, fmt="parquet")
+    for paths in ([f"{scratch}/again", f"{scratch}/again-rejected"], [f"{scratch}/typed"]):
+        assert sorted(map(tuple, read_profiles(spark, paths).collect())) == sorted(map(tuple, profiles.collect()))
+    whole.run_incremental_profile_job(spark, [f"{scratch}/typed"] * 2, [f"{scratch}/typed", f"{scratch}/out"], f"{scratch}/incr")
+    users = Counter(r.uid for r in read_profiles(spark, [f"{scratch}/incr", f"{scratch}/incr-rejected"]).collect())
+    assert users == {"b\nc": 2, "d": 2, "e": 4, "f": 2}
+
+
+def test_integer_ids_of_any_length(spark):
+    ids = ["1" * 40, "-" + "2" * 25, "9223372036854775808", "5"]
+    line = 'u\x01\x01{{"tax":[{{"w":1,"id":{},"advs":[]}}]}}'
+    lines = [line.format(i) for i in [*ids, "12345678901234567890.0", "1e30", "1.0"]]
+    found = P.parsed_profiles(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert sorted(r.tax[0].id for r in found) == sorted(ids)
 
 
 def test_line_breaks_are_no_part_of_numbers(spark):
@@ -247,7 +269,7 @@ def test_snapshots_cover_invalid_new_and_late_days(spark, scratch):
     assert late == {2: {"u0", "u2"}, 3: {"u0", "u2", "u3"}, 4: {"u0", "u2", "u3"}, 5: {"u0", "u2", "u3", "u5"}}
 
 
-def test_backfill_refuses_to_keep_stale_days(spark, scratch):
+def test_backfill_empties_days_that_lost_their_profiles(spark, scratch):
     # Made-up log lines; the second log no longer has a tagged event on day 2.
     def log(name, site):
         rows = [(dt.date(2024, 1, 1), '{"uid":"u","sid":"s"}'), (dt.date(2024, 1, 2), f'{{"uid":"u","sid":"{site}"}}')]
@@ -258,8 +280,13 @@ def test_backfill_refuses_to_keep_stale_days(spark, scratch):
         Path(scratch, name).write_text(text)
     lookups_and_out = [f"{scratch}/rules", f"{scratch}/words", f"{scratch}/out"]
     daily.run_daily_backfill(spark, log("before", "s"), *lookups_and_out)
-    with pytest.raises(ValueError, match="day_id=2024-01-02"):
-        daily.run_daily_backfill(spark, log("after", "x"), *lookups_and_out)
+
+    def days():
+        return sorted(r.day_id.day for r in spark.read.text(f"{scratch}/out").collect())
+
+    assert days() == [1, 2]
+    daily.run_daily_backfill(spark, log("after", "x"), *lookups_and_out)
+    assert days() == [1]
 
 
 def test_export_takes_named_tables_and_tags_with_line_breaks(spark, scratch):
@@ -280,3 +307,27 @@ def test_export_takes_named_tables_and_tags_with_line_breaks(spark, scratch):
     found = export.check_command_files(spark, f"{scratch}/full").collect()
     assert sorted((r.platform, r.frames, r.bad_bytes, r.misplaced) for r in found) == [("mobile", 1, 0, 0), ("pc", 1, 0, 0)]
     assert export.check_command_files(spark, f"{scratch}/none").collect() == []
+
+
+def test_migration_accounts_for_every_line(spark, odd, scratch):
+    for _ in range(2):
+        account = migration.profile_store_migration(spark, odd, f"{scratch}/typed").collect()
+    want = {}
+    for r in inputs.stored_profile_lines(spark, odd).collect():
+        row = want.setdefault((r.source, r.day_id), [0, 0, set(), 0, 0])
+        profile = B.parse_profile(r.line)
+        row[profile is None] += 1
+        if profile:
+            row[2].add(profile[0])
+            row[3] += len(profile[2])
+            row[4] += sum(w for _, w, _ in profile[2])
+    assert {(r.source, r.day_id): list(r)[2:] for r in account} == {k: [*v[:2], len(v[2]), *v[3:]] for k, v in want.items()}
+    assert sum(r.rejects for r in account) == whole.bad_profile_lines(spark, odd).count() > 0
+
+    # A typed history merges with days that are still text.
+    typed = spark.read.parquet(f"{scratch}/typed/profiles")
+    typed.where("source = 'history'").write.parquet(f"{scratch}/history")
+    inputs.daily_lines(spark, odd).select("line").write.text(f"{scratch}/days")
+    merged = P.merge_profiles(read_profiles(spark, [f"{scratch}/history", f"{scratch}/days"]))
+    same = whole.whole_profile_job(spark, odd)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, same.collect()))
