@@ -43,14 +43,18 @@ def runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return mix((sums[ends] - sums[starts]) * _powers(UNBASE, len(values) + 1)[starts])
 
 
+def byte_codes(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit value for each byte, from which :func:`runs` makes hashes."""
+    return mix(np.arange(1, 257, dtype=np.uint64) * BASE)[_lower[data] if lower else data]
+
+
 def words(data: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and hashes of the words in UTF-8 bytes: runs without ASCII
     white space. ``lower`` reads A to Z as a to z."""
     inside = np.concatenate(([False], ~_space[data], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    codes = mix(np.arange(1, 257, dtype=np.uint64) * BASE)[_lower[data] if lower else data]
-    return starts, ends, runs(codes, starts, ends)
+    return starts, ends, runs(byte_codes(data, lower), starts, ends)
 
 
 def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -22,6 +22,7 @@ from .passage_dedup import remove_repeated_passages
 from .personal_data import find_personal_data, written
 from .quality import judge_quality
 from .token_counts import context_limits, token_lengths
+from .toxicity import fit_toxicity, score_toxicity
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,3 +120,13 @@ def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = remove_recurring_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     n_dropped = F.size("dropped").cast("long").alias("n_dropped")
     return found.select(F.col("id").alias("doc_id"), "n_lines", n_dropped, "dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score. A fifth of all documents is held out: their labels
+    are never read, so they can measure the scores."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id"))).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
