@@ -29,3 +29,12 @@ def words_of(text: Column) -> Column:
     for space in SPACES[1:]:
         text = F.replace(text, F.lit(space), F.lit(" "))
     return F.array_remove(F.split(text, " "), "")
+
+
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z as a to z and all else unchanged. Texts of ASCII alone, whose
+    characters are bytes, take Spark's faster way."""
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
