@@ -28,8 +28,10 @@ SKETCH = 32
 # Two similar documents share fewer retained values than this with a chance of
 # about one in a million, at the threshold itself; further above it, far less.
 SHARED = 12
-# Documents of a list compared at once, and columns of a comparison's matrix.
+# Documents of a list compared at once, their shingles at most (one document can have
+# more), and columns of a comparison's matrix.
 BLOCK = 128
+BLOCK_SHINGLES = 1 << 21
 COLUMNS = 1 << 14
 
 
@@ -108,33 +110,44 @@ def _joined(links: np.ndarray) -> np.ndarray:
         label = best
 
 
-def _filter_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members of each list whose sketch lets another member be similar."""
+def _values(members: pa.StructArray, name: str) -> list[np.ndarray]:
+    lists = members.field(name)
+    ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
+    return [flat[i:j] for i, j in zip(ends[:-1], ends[1:])]
+
+
+def _still_to_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of two blocks of a list that the list has to compare: ``value, class``,
+    and whether the class is on the ``left``.
+
+    A pair is compared if it isn't joined yet, if its sketches let it be similar, and in
+    the first of all lists that hold both.
+    """
     for batch in batches:
-        value, kept = [], []
-        for key, members in zip(batch.column("value").to_pylist(), batch.column("members")):
-            values = members.values.field("values")
-            ends, flat = values.offsets.to_numpy(), values.values.to_numpy().view(np.uint64)
-            classes, sketches = members.values.field("class").to_numpy(), [flat[i:j] for i, j in zip(ends[:-1], ends[1:])]
-            may = _may_be_similar(sketches, sketches)
-            np.fill_diagonal(may, False)
-            kept.append(classes[may.any(1)])
-            value += [key] * len(kept[-1])
-        classes = np.concatenate(kept) if kept else np.empty(0, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(value, pa.int64()), pa.array(classes)], names=["value", "class"])
+        found = []
+        for value, *sides in zip(batch.column("value").to_pylist(), batch.column("left"), batch.column("right")):
+            left, right = (side.values for side in sides)
+            may = _may_be_similar(*([v.view(np.uint64) for v in _values(side, "sketch")] for side in (left, right)))
+            may &= _shared(*([v[v < value] for v in _values(side, "lists")] for side in (left, right))) == 0
+            may &= np.not_equal.outer(left.field("root").to_numpy(), right.field("root").to_numpy())
+            found += [(value, c, True) for c in left.field("class").to_numpy()[may.any(1)]]
+            found += [(value, c, False) for c in right.field("class").to_numpy()[may.any(0)]]
+        columns = zip(*found) if found else [()] * 3
+        types = (pa.int64(), pa.int64(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["value", "class", "left"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links ``a, b`` that join the similar members of one block with those of
-    another, or with each other where there is no other block."""
+    """Links ``a, b`` that join the similar members of two blocks."""
     for batch in batches:
         a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for left, right in zip(batch.column("left"), batch.column("right")):
-            sides = [side.values for side in (left, right) if side.is_valid]
-            keys = np.concatenate([side.field("class").to_numpy() for side in sides])
-            sets = [list(shingle_sets(side.field("values"))) for side in sides]
+            sides = [side.values for side in (left, right)]
+            keys, node = np.unique(np.concatenate([side.field("class").to_numpy() for side in sides]), return_inverse=True)
+            sets = [list(shingle_sets(side.field("text"))) for side in sides]
             links = np.zeros((len(keys), len(keys)), bool)
-            links[: len(sets[0]), -len(sets[-1]) :] = similar(sets[0], sets[-1])
+            rows, columns = np.nonzero(similar(*sets))
+            links[node[rows], node[len(sets[0]) + columns]] = True
             to = keys[_joined(links | links.T)]
             a.append(keys[to != keys])
             b.append(to[to != keys])
@@ -142,42 +155,47 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidate_lists(classes: DataFrame) -> DataFrame:
-    """``value, class``: lists of classes that may hold similar ones.
+    """``value, class, n_shingles``: lists of classes that may hold similar ones.
 
     Similar sketches share at least ``SHARED`` of ``SKETCH`` values. So a class
     can leave out the most frequent values, one fewer than it must share, and
     still meet each similar class in a list.
     """
     least = F.ceil(F.size("sketch") * SHARED / SKETCH).cast("int").alias("least")
-    held = classes.select("class", least, F.explode("sketch").alias("value"))
+    held = classes.select("class", "n_shingles", least, F.explode("sketch").alias("value"))
     shared = held.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
     own = Window.partitionBy("class")
     ranked = held.join(shared, "value").select(
         "*", F.row_number().over(own.orderBy("length", "value")).alias("rank"), F.count("*").over(own).alias("hits")
     )
-    return ranked.where("rank <= hits - least + 1").select("value", "class")
+    return ranked.where("rank <= hits - least + 1").select("value", "class", "n_shingles")
 
 
 def _once(lists: DataFrame) -> DataFrame:
-    """``lists`` without those that have the same members as another, or only one."""
+    """``lists`` without those that have the same members as another, or only one, and with
+    their ``length``."""
     members = lists.groupBy("value").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "class")).alias("y")
     )
-    return lists.join(members.where("n > 1").groupBy("n", "x", "y").agg(F.min("value").alias("value")).select("value"), "value")
+    return lists.join(members.where("n > 1").groupBy(F.col("n").alias("length"), "x", "y").agg(F.min("value").alias("value")).select("value", "length"), "value")
 
 
-def _blocks(lists: DataFrame, values: DataFrame) -> DataFrame:
-    """Each list cut into blocks ``value, block, members`` of at most ``BLOCK``
-    classes with their ``values``."""
-    order = Window.partitionBy("value").orderBy("class")
-    placed = lists.withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK))
-    member = F.struct("class", "values")
-    return placed.join(values, "class").groupBy("value", "block").agg(F.collect_list(member).alias("members"))
+def _blocks(lists: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
+    """Each list cut into blocks ``value, block, members`` of bounded size, with the
+    classes' ``columns`` of ``members``."""
+    order = Window.partitionBy("value").orderBy("class").rowsBetween(Window.unboundedPreceding, -1)
+    share = F.greatest(F.lit(1 / BLOCK), F.col("n_shingles") / BLOCK_SHINGLES)
+    placed = lists.select("value", "class", F.floor(F.coalesce(F.sum(share).over(order), F.lit(0.0))).alias("block"))
+    member = F.struct("class", *columns)
+    return placed.join(members.select("class", *columns), "class").groupBy("value", "block").agg(F.collect_list(member).alias("members"))
+
+
+def _block_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.select("value", F.col("members").alias("left")).join(right.select("value", F.col("members").alias("right")), "value")
 
 
 def _links(left: DataFrame, right: DataFrame) -> DataFrame:
-    pairs = left.select("value", F.col("members").alias("left")).join(right.select("value", F.col("members").alias("right")), "value")
-    return pairs.select("left", "right").mapInArrow(_compare, "a long, b long")
+    return _block_pairs(left, right).select("left", "right").mapInArrow(_compare, "a long, b long")
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,10 +210,10 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     without an identifier take part, but never name a component unless it has no
     other rows. Repeated rows get equal results; an empty table gives an empty one.
 
-    A list that fits in a block is compared at once, after its members' sketches
-    have ruled out most. A longer list takes two steps: its first block with all
-    its blocks, then the classes that this left outside the list's largest group
-    with all its blocks. Pairs inside that group are joined already.
+    Each class first travels to its longest list only, whose first block is compared with
+    all its blocks; that joins most of a large group. Then lists whose members are all
+    joined are done. In the others sketches tell which members of different groups may be
+    similar, and each such pair meets in one list, so a text travels a few times at most.
     """
     share_package(docs.sparkSession)
     text = text_of(text_col)
@@ -204,32 +222,34 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     marks = fixed(
         named.mapInArrow(_sketch, f"id {id_type}, text_key long, run int, set_key binary, n_shingles long, sketch array<long>")
     )
-    one = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key", "sketch")).alias("one")
+    one = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key", "sketch", "n_shingles")).alias("one")
     classes = marks.where("set_key is not null").groupBy("set_key").agg(one)
     classes = fixed(classes.select(F.monotonically_increasing_id().alias("class"), "set_key", "one.*"))
 
-    lists = fixed(_candidate_lists(classes))
-    long = lists.groupBy("value").count().where(F.col("count") > BLOCK).select("value")
-    long_lists = _once(lists.join(long, "value"))
-    short_lists = _blocks(_once(lists.join(long, "value", "left_anti")), classes.select("class", F.col("sketch").alias("values")))
-    short_lists = fixed(_once(short_lists.select("value", "members").mapInArrow(_filter_lists, "value long, class long")))
-
-    wanted = short_lists.union(long_lists).select("class").distinct().join(classes, "class").select("class", "id", "text_key")
+    lists = fixed(_once(_candidate_lists(classes)))
+    wanted = lists.select("class").distinct().join(classes, "class").select("class", "id", "text_key")
     same = named["id"].eqNullSafe(wanted["id"]) & (named["text_key"] == wanted["text_key"])
     # Texts are smaller than their shingle sets, so texts travel to the comparisons.
-    texts = fixed(named.join(wanted, same).select("class", named["text"].alias("values")).dropDuplicates(["class"]))
+    texts = fixed(named.join(wanted, same).select("class", named["text"]).dropDuplicates(["class"]))
 
-    alone = _blocks(short_lists, texts).select(F.col("members").alias("left"))
-    links = alone.withColumn("right", F.when(F.lit(False), F.col("left"))).mapInArrow(_compare, "a long, b long")
-    blocks = fixed(_blocks(long_lists, texts))
-    links = fixed(links.union(_links(blocks.where("block = 0"), blocks)))
+    longest = lists.groupBy("class").agg(F.max(F.struct("length", "value", "n_shingles")).alias("of")).select("class", "of.value", "of.n_shingles")
+    blocks = fixed(_blocks(longest, texts, "text"))
+    links = fixed(_links(blocks.where("block = 0"), blocks))
     roots = components(links)
 
     rooted = F.coalesce("root", "class").alias("root")
-    grouped = long_lists.join(roots, F.col("class") == F.col("node"), "left").select("value", "class", rooted)
-    largest = grouped.groupBy("value", "root").count().groupBy("value").agg(F.max_by("root", "count").alias("largest"))
-    outside = grouped.join(largest, "value").where("root <> largest").select("value", "class")
-    roots = components(links.union(_links(_blocks(outside, texts), blocks)))
+    grouped = lists.join(roots, F.col("class") == F.col("node"), "left").select("value", "class", "n_shingles", rooted)
+    sizes = grouped.groupBy("value", "root").agg(F.count("*").alias("n")).groupBy("value").agg(F.max_by("root", "n").alias("largest"), F.count("*").alias("groups"))
+    open_lists = fixed(grouped.join(sizes.where("groups > 1"), "value"))
+    held = open_lists.groupBy("class", "root").agg(F.collect_list("value").alias("lists"))
+    sketches = fixed(held.join(classes.select("class", "sketch"), "class"))
+    columns = ["root", "sketch", "lists"]
+    small = open_lists.withColumn("n_shingles", F.lit(0))
+    pairs = _block_pairs(_blocks(small.where("root <> largest"), sketches, *columns), _blocks(small, sketches, *columns))
+    left_over = pairs.mapInArrow(_still_to_compare, "value long, class long, left boolean").distinct()
+    left_over = fixed(left_over.join(classes.select("class", "n_shingles"), "class"))
+    sides = [_blocks(left_over.where(side), texts, "text") for side in ("left", "not left")]
+    roots = components(links.union(_links(*sides)))
 
     found = classes.join(roots, F.col("class") == F.col("node"), "left").select("set_key", "id", rooted)
     smallest = found.groupBy("root").agg(F.min("id").alias("component_id"))

@@ -14,6 +14,7 @@ import plain
 
 from audience_tags.llm.exact_dedup import drop_copies, group_copies
 from audience_tags.llm.line_dedup import find_recurring_lines, remove_recurring_lines
+from audience_tags.llm import near_dedup
 from audience_tags.llm.near_dedup import BLOCK, drop_near_copies, group_near_copies
 from audience_tags.llm.passage_dedup import remove_repeated_passages
 
@@ -119,3 +120,25 @@ def test_texts_without_recurring_lines(spark):
 @pytest.mark.parametrize("operator", [group_copies, drop_copies, group_near_copies, drop_near_copies, remove_repeated_passages, find_recurring_lines])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_of_a_large_group_travel_a_few_times(spark, monkeypatch):
+    r = random.Random(7)
+    base = [f"w{k}" for k in range(120)]
+    rows = []
+    for i in range(700):
+        w = list(base)
+        for _ in range(r.randrange(1, 3)):
+            w[r.randrange(len(w))] = f"edit{i}"
+        rows.append((i, " ".join(w)))
+    sent, blocks = [], near_dedup._blocks
+
+    def counted(lists, members, *columns):
+        if columns == ("text",):
+            sent.append(lists.count())
+        return blocks(lists, members, *columns)
+
+    monkeypatch.setattr(near_dedup, "_blocks", counted)
+    found = {r.id: (r.n_shingles, r.component_id) for r in group_near_copies(table(spark, rows)).collect()}
+    assert found == plain.near_components(rows)
+    assert sum(sent) <= 3 * len(rows)
