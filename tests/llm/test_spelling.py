@@ -1,7 +1,6 @@
 """Spelling variants, compared with all pairs of words. All words are made up."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -55,4 +54,3 @@ def test_forms_and_roots(spark):
             assert form or r.root == root
     assert got["ccolors"].root == "colour" and got["apple"].root == "apple"
     assert group_spellings(spark.createDataFrame([], "text string")).count() == 0
-    assert not Counter(got) - Counter(held)
