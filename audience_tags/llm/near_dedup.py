@@ -28,6 +28,10 @@ SKETCH = 32
 # Two similar documents share fewer retained values than this with a chance of
 # about one in a million, at the threshold itself; further above it, far less.
 SHARED = 12
+# Retained values by which pairs are told apart before their texts are sent.
+MEASURE = 256
+# Standard deviations that an estimated similarity may lie below the threshold.
+DEVIATIONS = 5
 # Documents of a list compared at once, their shingles at most (one document can have
 # more), and columns of a comparison's matrix.
 BLOCK = 128
@@ -63,6 +67,16 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["id", "text_key", "run", "set_key", "n_shingles", "sketch"])
 
 
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each text the upper halves of its smallest ``MEASURE`` shingle hashes."""
+    for batch in batches:
+        halves = [(s[:MEASURE] >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in shingle_sets(batch.column("text"))]
+        ends = pa.array(np.cumsum([0, *map(len, halves)], dtype=np.int32))
+        values = pa.array(np.concatenate(halves) if halves else np.empty(0, np.int32))
+        columns = [*batch.columns, pa.ListArray.from_arrays(ends, values)]
+        yield pa.RecordBatch.from_arrays(columns, names=["class", "text", "measure"])
+
+
 def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many values each left set shares with each right one."""
     owner = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in (*left, *right)])
@@ -80,17 +94,31 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _may_be_similar(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Which left sets share enough retained values with which right ones."""
-    least = [np.array([-(-min(len(s), SKETCH) * SHARED // SKETCH) for s in side]) for side in (left, right)]
-    return _shared([s[:SKETCH] for s in left], [s[:SKETCH] for s in right]) >= np.maximum.outer(*least)
+def _may_be_similar(left: list[np.ndarray], right: list[np.ndarray], size: int) -> np.ndarray:
+    """Which left sets may be similar to which right ones, given the ``size`` smallest
+    values of each set.
+
+    Up to the smaller of their last values, two sketches hold everything of both sets:
+    the sketch of the union. The share of common values in it estimates the similarity.
+    Two complete sets need no estimate, only room for two hashes that collide.
+    """
+    shared = _shared(left, right)
+    whole = np.iinfo(left[0].dtype).max
+    last = [np.array([s[-1] if len(s) == size else whole for s in side]) for side in (left, right)]
+    upto = np.minimum.outer(*last)
+    in_left = np.stack([np.searchsorted(s, row, "right") for s, row in zip(left, upto)])
+    in_right = np.stack([np.searchsorted(s, row, "right") for s, row in zip(right, upto.T)], axis=1)
+    union = in_left + in_right - shared
+    least = SIMILAR_PERCENT / 100
+    slack = np.where(upto == whole, 2, DEVIATIONS * np.sqrt(least * (1 - least) * union))
+    return shared >= least * union - slack
 
 
 def similar(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Which left sets are similar to which right ones. The sketches, the first
     values of each set, rule out most pairs; full sets decide the others."""
     found = np.zeros((len(left), len(right)), bool)
-    may = _may_be_similar(left, right)
+    may = _may_be_similar([s[:SKETCH] for s in left], [s[:SKETCH] for s in right], SKETCH)
     rows, cols = np.flatnonzero(may.any(1)), np.flatnonzero(may.any(0))
     if len(rows):
         both = _shared([left[i] for i in rows], [right[i] for i in cols])
@@ -127,7 +155,7 @@ def _still_to_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         found = []
         for value, *sides in zip(batch.column("value").to_pylist(), batch.column("left"), batch.column("right")):
             left, right = (side.values for side in sides)
-            may = _may_be_similar(*([v.view(np.uint64) for v in _values(side, "sketch")] for side in (left, right)))
+            may = _may_be_similar(*([v.view(np.uint32) for v in _values(side, "measure")] for side in (left, right)), MEASURE)
             may &= _shared(*([v[v < value] for v in _values(side, "lists")] for side in (left, right))) == 0
             may &= np.not_equal.outer(left.field("root").to_numpy(), right.field("root").to_numpy())
             found += [(value, c, True) for c in left.field("class").to_numpy()[may.any(1)]]
@@ -212,7 +240,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Each class first travels to its longest list only, whose first block is compared with
     all its blocks; that joins most of a large group. Then lists whose members are all
-    joined are done. In the others sketches tell which members of different groups may be
+    joined are done. In the others longer sketches tell which members of different groups may be
     similar, and each such pair meets in one list, so a text travels a few times at most.
     """
     share_package(docs.sparkSession)
@@ -230,7 +258,8 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     wanted = lists.select("class").distinct().join(classes, "class").select("class", "id", "text_key")
     same = named["id"].eqNullSafe(wanted["id"]) & (named["text_key"] == wanted["text_key"])
     # Texts are smaller than their shingle sets, so texts travel to the comparisons.
-    texts = fixed(named.join(wanted, same).select("class", named["text"]).dropDuplicates(["class"]))
+    texts = named.join(wanted, same).select("class", named["text"]).dropDuplicates(["class"])
+    texts = fixed(texts.mapInArrow(_measure, "class long, text string, measure array<int>"))
 
     longest = lists.groupBy("class").agg(F.max(F.struct("length", "value", "n_shingles")).alias("of")).select("class", "of.value", "of.n_shingles")
     blocks = fixed(_blocks(longest, texts, "text"))
@@ -242,8 +271,8 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sizes = grouped.groupBy("value", "root").agg(F.count("*").alias("n")).groupBy("value").agg(F.max_by("root", "n").alias("largest"), F.count("*").alias("groups"))
     open_lists = fixed(grouped.join(sizes.where("groups > 1"), "value"))
     held = open_lists.groupBy("class", "root").agg(F.collect_list("value").alias("lists"))
-    sketches = fixed(held.join(classes.select("class", "sketch"), "class"))
-    columns = ["root", "sketch", "lists"]
+    sketches = fixed(held.join(texts.select("class", "measure"), "class"))
+    columns = ["root", "measure", "lists"]
     small = open_lists.withColumn("n_shingles", F.lit(0))
     pairs = _block_pairs(_blocks(small.where("root <> largest"), sketches, *columns), _blocks(small, sketches, *columns))
     left_over = pairs.mapInArrow(_still_to_compare, "value long, class long, left boolean").distinct()

@@ -5,6 +5,7 @@ import sys
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +143,13 @@ def test_texts_of_a_large_group_travel_a_few_times(spark, monkeypatch):
     found = {r.id: (r.n_shingles, r.component_id) for r in group_near_copies(table(spark, rows)).collect()}
     assert found == plain.near_components(rows)
     assert sum(sent) <= 3 * len(rows)
+
+
+def test_sketches_of_unions_tell_half_alike_from_similar():
+    r = np.random.default_rng(4)
+    common, apart = r.integers(0, 2**32, 3000, np.uint32), r.integers(0, 2**32, (40, 900), np.uint32)
+    near = [np.unique(np.concatenate([common, own[:450]]))[: near_dedup.MEASURE] for own in apart]
+    half = [np.unique(np.concatenate([common[:1200], own]))[: near_dedup.MEASURE] for own in apart]
+    unlike = ~np.eye(40, dtype=bool)
+    assert near_dedup._may_be_similar(near, near, near_dedup.MEASURE).all()
+    assert near_dedup._may_be_similar(half, half, near_dedup.MEASURE)[unlike].mean() < 0.01
