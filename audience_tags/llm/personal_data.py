@@ -19,6 +19,8 @@ LOCAL = "[A-Za-z0-9._%+-]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Characters before and after a span in which context words count.
 NEARBY = 40
+# Neighbouring matches that context may reach across: none has fewer than 5 characters.
+ACROSS = NEARBY // 5 + 1
 
 
 def _digits(value: Column) -> Column:
@@ -77,7 +79,7 @@ KINDS = (
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
         lambda v: F.length(_digits(v)).between(10, 15),
-        "phone|call|mobile|tel|fax",
+        "phone|telephone|telefon|call|mobile|tel|fax",
         0.6,
     ),
     Kind(
@@ -91,26 +93,46 @@ KINDS = (
 )
 
 
+def _running_sums(numbers: Column) -> Column:
+    """The sum of each number and all before it. Each step adds the sums twice as far
+    back as the step before did, so a long array takes few steps."""
+
+    def add(sums: Column, step: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda s, i: s + F.coalesce(F.get(sums, i - back), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(numbers))) - 1), numbers, add)
+
+
+def _has_context(words: str, found: Column, gaps: Column, i: Column) -> Column:
+    """Whether one of ``words``, or its plural, stands whole near match ``i``. Other
+    matches count as text."""
+
+    def text(first: Column, last: Column, piece: Callable[[Column], Column]) -> Column:
+        return F.array_join(F.flatten(F.transform(F.sequence(first, last), piece)), "")
+
+    before = text(i - ACROSS, i, lambda j: F.array(F.get(found, j - 1), F.get(gaps, j)))
+    after = text(i + 1, i + 1 + ACROSS, lambda j: F.array(F.get(gaps, j), F.get(found, j)))
+    # One more character on each side tells whether the outermost word is whole.
+    reach = F.lit(NEARBY + 1)
+    near = F.concat(F.right(F.concat(F.lit(" "), before), reach), F.lit(" "), F.left(F.concat(after, F.lit(" ")), reach))
+    return F.lower(near).rlike(rf"[^\p{{L}}\p{{N}}](?:{words})(?:e?s)?[^\p{{L}}\p{{N}}]")
+
+
 def _spans(text: Column, number: int, kind: Kind) -> Column:
     """Confirmed spans of one kind: ``start, number, end, kind, base, score``."""
 
     def place(found: Column, gaps: Column) -> Column:
-        def step(acc: Column, i: Column) -> Column:
-            start = acc["at"] + F.length(F.get(gaps, i))
-            return let(start, lambda s: move(acc, i, s, s + F.length(F.get(found, i))))
-
-        def move(acc: Column, i: Column, start: Column, end: Column) -> Column:
-            near = F.concat_ws(" ", F.right(F.get(gaps, i), F.lit(NEARBY)), F.left(F.get(gaps, i + 1), F.lit(NEARBY)))
-            score = F.when(F.lower(near).rlike(rf"\b(?:{kind.context})"), kind.score + 0.3).otherwise(kind.score)
-            span = F.struct(
-                start.alias("start"), F.lit(number).alias("number"), end.alias("end"),
+        def span(ends: Column, i: Column) -> Column:
+            score = F.when(_has_context(kind.context, found, gaps, i), kind.score + 0.3).otherwise(kind.score)
+            return F.struct(
+                (F.get(ends, i) - F.length(F.get(found, i))).alias("start"), F.lit(number).alias("number"), F.get(ends, i).alias("end"),
                 F.lit(kind.name).alias("kind"), F.lit(kind.base).alias("base"), score.cast("double").alias("score"),
             )
-            more = F.when(kind.confirm(F.get(found, i)), F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"])
-            return F.struct(end.alias("at"), more.alias("spans"))
 
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda acc: acc["spans"])
+        confirmed = F.filter(F.sequence(F.lit(0), F.size(found) - 1), lambda i: kind.confirm(F.get(found, i)))
+        sizes = F.transform(found, lambda f, i: F.length(F.get(gaps, i)) + F.length(f))
+        return let(let(sizes, _running_sums), lambda ends: F.transform(confirmed, lambda i: span(ends, i)))
 
     none = F.array().cast("array<struct<start:int,number:int,end:int,kind:string,base:boolean,score:double>>")
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
