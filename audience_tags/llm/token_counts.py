@@ -7,6 +7,7 @@ then answer what any limit keeps, without reading a text again.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,13 +21,34 @@ from .workers import share_package
 
 # How the byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space of Unicode. The pattern tries a run of it at every length, so long runs are
+# taken out first.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = 10_000
 # Lengths summed in one task.
 PART = 4096
 
 
+def count_tokens(text: str, encoding) -> int:
+    """How many tokens a text has. Of a run of white space, the last character belongs
+    to what follows and the others are one piece."""
+    if len(text) < LONG_RUN:
+        return len(encoding.encode_ordinary(text))
+    total, carried = 0, ""
+    parts = re.split(rf"(?<![{WHITE}])([{WHITE}]{{{LONG_RUN},}}+)", text)
+    for k, part in enumerate(parts):
+        if k % 2:
+            carried = part[-1] if parts[k + 1] else ""
+            total += len(encoding._encode_single_piece(part[: len(part) - len(carried)]))
+        else:
+            total += len(encoding.encode_ordinary(carried + part))
+    return total
+
+
 def token_lengths(docs: DataFrame, ranks_file: str, text_col: str = "text") -> DataFrame:
     """``n_tokens`` of each text under the vocabulary of a ``.tiktoken`` rank file.
-    A null text is empty and has no tokens."""
+    A null text is empty and has no tokens. Repeated rows count alike, an empty table
+    gives an empty one, and other columns are left out."""
     share_package(docs.sparkSession)
     lines = Path(ranks_file).read_bytes().splitlines()
 
@@ -34,9 +56,9 @@ def token_lengths(docs: DataFrame, ranks_file: str, text_col: str = "text") -> D
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encode = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
-            counts = [len(encode(text.as_py())) for text in batch.column(0)]
+            counts = [count_tokens(text.as_py(), encoding) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64())], names=["n_tokens"])
 
     return docs.select(text_of(text_col).alias("text")).mapInArrow(count, "n_tokens long")
