@@ -18,31 +18,34 @@ SYMBOLS = "[#*$%&|<>]"
 WINDOW = 3
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the", "be", "to", "of", "and", "that", "have", "with", "in", "is", "it", "for", "was", "on", "are", "a",
-    "der", "die", "das", "und", "ist", "nicht", "mit", "ein", "eine", "zu", "von", "den",
-    "le", "la", "les", "et", "des", "est", "un", "une", "que", "pour", "dans", "du", "de",
-    "el", "los", "las", "y", "en", "es", "por", "con", "para", "del", "una",
-)
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": ("the", "be", "to", "of", "and", "that", "have", "with", "in", "is", "it", "for", "was", "on", "are", "a"),
+    "de": ("der", "die", "das", "und", "ist", "nicht", "mit", "ein", "eine", "zu", "von", "den"),
+    "fr": ("le", "la", "les", "et", "des", "est", "un", "une", "que", "pour", "dans", "du", "de"),
+    "es": ("el", "los", "las", "y", "en", "es", "por", "con", "para", "del", "una"),
+}
+ALL_STOP_WORDS = sorted({word for words in STOP_WORDS.values() for word in words})
 
 
 @dataclass(frozen=True)
 class Rule:
     """A document breaks the rule if ``part`` for each 100 of ``whole`` is below
-    ``low`` or above ``high``. With nothing to divide by, it doesn't."""
+    ``low`` or above ``high``. With nothing to divide by, it doesn't. A rule with
+    ``languages`` judges only documents in one of them."""
 
     name: str
     part: str
     whole: str
     low: float | None = None
     high: float | None = None
+    languages: tuple[str, ...] | None = None
 
 
 RULES = (
     Rule("word_length", "word_chars", "n_words", low=200, high=1500),
     Rule("symbols", "n_symbols", "n_words", high=10),
-    Rule("stop_words", "n_stop_words", "n_words", low=2),
+    Rule("stop_words", "n_stop_words", "n_words", low=2, languages=tuple(STOP_WORDS)),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=50),
 )
 
@@ -85,23 +88,25 @@ def _measures(text: Column) -> Column:
             n_lines.alias("n_lines"),
             (n_lines - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(*ALL_STOP_WORDS))).cast("long").alias("n_stop_words"),
         )
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return let(words_of(text), lambda words: let(lines, lambda found: measure(words, found)))
 
 
-def _breaks(rule: Rule, measures: Column) -> Column:
+def _breaks(rule: Rule, measures: Column, language: Column) -> Column:
     value = F.try_divide(100 * measures[rule.part], measures[rule.whole])
     low = value < rule.low if rule.low is not None else F.lit(False)
     high = value > rule.high if rule.high is not None else F.lit(False)
-    return F.coalesce(low | high, F.lit(False))
+    judged = language.isin(*rule.languages) if rule.languages is not None else F.lit(True)
+    return F.coalesce((low | high) & judged, F.lit(False))
 
 
 def judge_quality(
     docs: DataFrame,
     text_col: str = "text",
+    lang_col: str = "lang",
     rules: Sequence[Rule] = RULES,
     min_words: int = 50,
     max_repeat_percent: int = 50,
@@ -114,14 +119,20 @@ def judge_quality(
     short, or too many repeated words), ``broken`` (names of the rules that
     the text breaks) and ``kept`` (neither).
 
+    ``lang_col`` holds language codes such as ``en`` or ``en-GB``. Where it is null or
+    missing, or the language has no list of stop words, their share isn't judged.
+
     A null or empty text has no words and fails the base check. Repeated rows
     are judged alike, an empty table gives an empty one, and other columns
     stay as they are, except that a column named ``quality`` is replaced.
     """
 
+    known = F.col(lang_col).cast("string") if lang_col in docs.columns else F.lit(None).cast("string")
+    language = F.lower(F.substring_index(known, "-", 1))
+
     def verdict(m: Column) -> Column:
         base_failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
-        broken = F.array_compact(F.array(*[F.when(_breaks(r, m), F.lit(r.name)) for r in rules], F.lit(None).cast("string")))
+        broken = F.array_compact(F.array(*[F.when(_breaks(r, m, language), F.lit(r.name)) for r in rules], F.lit(None).cast("string")))
         return F.struct(
             *[m[n].alias(n) for n in MEASURES],
             base_failed.alias("base_failed"),

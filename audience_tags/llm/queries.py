@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .bpe import encode_texts
+from .bpe import decode_ids, encode_texts
 from .chats import rotate_perspectives
 from .exact_dedup import group_copies
 from .line_dedup import remove_recurring_lines
@@ -29,7 +29,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's measures, whether it fails the base check, and whether it is kept."""
     q = F.col("quality")
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken"]
-    return judge_quality(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+    return judge_quality(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")).select(
         "doc_id", *[q[n].alias(n) for n in names]
     )
 
@@ -54,6 +54,7 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | N
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     coded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), path)
+    coded = decode_ids(coded.drop("text"), path)
     return coded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
