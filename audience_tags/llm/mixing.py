@@ -39,7 +39,9 @@ def _numbered(docs: DataFrame, stream: Column) -> DataFrame:
     """``stream`` and ``number``, from 0 within each stream, in an order that mixes
     its documents. Parts of a stream are numbered on their own and then shifted
     by the rows before them, so a large source is no single task."""
-    rows = docs.select(F.struct("*").alias("doc"), stream.alias("stream"), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("h"))
+    # Maps can't be hashed, but their text can.
+    hashed = [F.to_json(F.struct(f"`{c}`")) if "map<" in t else F.col(f"`{c}`") for c, t in docs.dtypes]
+    rows = docs.select(F.struct("*").alias("doc"), stream.alias("stream"), F.xxhash64(*hashed).alias("h"))
     rows = rows.withColumn("part", F.pmod("h", F.lit(PARTS)))
     sizes = rows.groupBy("stream", "part").count()
     before = Window.partitionBy("stream").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
