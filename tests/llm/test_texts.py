@@ -15,12 +15,12 @@ import corpus_pipeline
 import plain
 from pyspark.sql import functions as F
 
-from audience_tags.llm.bpe import encode_texts
+from audience_tags.llm.bpe import decode_ids, encode_texts
 from audience_tags.llm.chats import PART_TURNS, rotate_perspectives
 from audience_tags.llm.mixing import fair_cycle, mix_sources
 from audience_tags.llm.personal_data import find_personal_data, written
 from audience_tags.llm.quality import judge_quality
-from audience_tags.llm.token_counts import context_limits, token_lengths
+from audience_tags.llm.token_counts import PATTERN, context_limits, count_tokens, token_lengths
 
 PIECES = [
     "ann@mail.example", "a", "@", ".", "1", "22", ".1", "255", "256", " ", "-", "+", "+49 30 1234567", "4111 1111 1111 1111",
@@ -47,6 +47,13 @@ def test_quality_measures(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_stop_words_count_only_in_languages_with_a_list(spark):
+    text = " ".join(f"słowo{chr(97 + i % 26)}{i}" for i in range(60))
+    docs = spark.createDataFrame([("pl", text), (None, text), ("en-GB", text), ("de", text)], "lang string, text string")
+    assert {r.lang: r.quality.broken for r in judge_quality(docs).collect()} == {"pl": [], None: [], "en-GB": ["stop_words"], "de": ["stop_words"]}
+    assert judge_quality(docs.drop("lang")).where("quality.kept").count() == 4
+
+
 def test_personal_data(spark):
     docs = documents(spark, made_up(3000))
     found = find_personal_data(docs).select("text", written(F.filter("personal_data", lambda s: s["base"])).alias("spans"))
@@ -59,17 +66,62 @@ def test_personal_data(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_context_of_personal_data(spark):
+    def scores(text):
+        return [s.score for s in find_personal_data(documents(spark, [(1, text)])).first().personal_data if s.kind in ("card", "ip")]
+
+    assert scores("My card: 4111 1111 1111 1111, 4111 1111 1111 1111") == [1.0, 1.0]
+    assert scores("Lorem ipsum 1.2.3.4 ships") == [0.5]
+    assert scores("IP 1.2.3.4") == scores("1.2.3.4 hosts") == [0.8]
+    assert scores("ip" + " " * 41 + "1.2.3.4") == [0.5]
+
+
+def test_many_addresses_in_one_text(spark):
+    text = ", ".join(["10.0.0.1"] * 100_000)
+    spans = find_personal_data(documents(spark, [(1, text)])).first().personal_data
+    assert [(s.start, s.end) for s in spans] == [(i * 10, i * 10 + 8) for i in range(100_000)]
+
+
 def test_encoding_equals_the_library(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     docs = documents(spark, made_up(2000))
-    for row in encode_texts(docs, path).collect():
+    for row in decode_ids(encode_texts(docs, path), path).collect():
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.token_ids == b"".join(i.to_bytes(4, "little") for i in ids), row.text
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
-    assert encode_texts(docs.limit(0), path).columns == ["doc_id", "text", "quality", "token_ids", "decoded"]
+    empty = decode_ids(encode_texts(docs.limit(0), path), path)
+    assert empty.columns == ["doc_id", "text", "quality", "token_ids", "decoded"] and empty.count() == 0
+
+
+def test_long_texts_are_encoded_like_the_library(spark):
+    """Runs without white space, made up of letters and digits that no token joins."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    r = random.Random(5)
+    texts = ["a1" * 500_000, "中" * 200_000, "".join(r.choices("abcjkqvwxzéß", k=300_000)), " " * 1_000_000, "Qz" * 9 + "'s"]
+    for row in encode_texts(documents(spark, [*enumerate(texts)]), path).collect():
+        ids = library.encode(row.text, add_special_tokens=False).ids
+        assert row.token_ids == b"".join(i.to_bytes(4, "little") for i in ids), row.text[:20]
+
+
+def test_long_white_space_is_counted(spark):
+    """A run of white space is one piece, save for its last character before a word."""
+    import base64
+
+    import tiktoken
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in Path(path).read_bytes().splitlines())}
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text in ["x" + " " * 20_000 + "y", "\n" * 15_000 + "\t.", "a b" + "\u3000 " * 9000, " " * 12_000 + "é" + "\n " * 7000 + "1"]:
+        assert count_tokens(text, library) == len(library.encode_ordinary(text)), text[:3]
+    rows = token_lengths(documents(spark, [(1, "x" + " " * 1_000_000 + "y"), (2, " " * 1_000_000)]), path).collect()
+    assert sorted(r.n_tokens for r in rows)[0] > 1
 
 
 def test_context_limits(spark):
@@ -105,6 +157,7 @@ def test_mix_keeps_every_row(spark):
     assert len({r.position for r in mixed}) == len(rows)
     assert Counter(r.stream for r in mixed[:100]) == {"a": 50, "b": 25, "other": 25}
     assert mix_sources(docs.limit(0), {"a": 1}).count() == 0
+    assert mix_sources(docs.withColumn("tags", F.create_map(F.lit("x"), "doc_id")), {"a": 1}).count() == len(rows)
     with pytest.raises(ValueError):
         mix_sources(docs, {"a": 0})
 
@@ -128,6 +181,16 @@ def test_pipeline(spark, data_dir):
     assert result.where("n_tokens * 4 <> octet_length(token_ids)").count() == 0
 
 
+def test_pipeline_keeps_other_columns(spark, data_dir, scratch):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(60)
+    extra = {"position": F.lit("here"), "quality": F.col("doc_id") * 2, "slot": F.lit(None).cast("int"), "mix_position": F.lit(-1)}
+    docs.withColumns(extra).write.parquet(f"{scratch}/full/documents.parquet")
+    rows = corpus_pipeline.run(spark, f"{scratch}/full").collect()
+    assert rows and all((r.position, r.quality, r.slot) == ("here", r.doc_id * 2, None) and r.mix_position >= 0 for r in rows)
+    docs.limit(0).write.parquet(f"{scratch}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
+
+
 def test_pipeline_keeps_the_order_of_the_mix(spark, data_dir, monkeypatch):
     """Also when each stage writes many files, which are read in another order."""
     many = [(name, lambda s, docs, d, f=f: f(s, docs, d).repartition(7)) for name, f in corpus_pipeline.STAGES[3:]]
